@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -53,3 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/basketrank/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the checkpoint folder and returns it with its lineage cut.
+
+    Used where a result feeds several jobs (ids, model fitting, scoring); the
+    copy is on the shared filesystem, so losing an executor costs no recompute.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
