@@ -20,14 +20,14 @@ def running_offsets(df: DataFrame, order_by: Sequence[str], size: str,
     if partitions is None:
         partitions = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = df.repartitionByRange(partitions, *order_by).withColumn(
-        "_range", F.spark_partition_id())
-    before_in_range = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(
+        "_ro_range", F.spark_partition_id())
+    before_in_range = Window.partitionBy("_ro_range").orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(size).over(before_in_range), F.lit(0)))
-    totals = ranged.groupBy("_range").agg(F.sum(size).alias("_range_size"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("_range", F.coalesce(F.sum("_range_size").over(earlier),
-                                                F.lit(0)).alias("_start"))
-    return (local.join(F.broadcast(starts), "_range")
-            .withColumn(out, (F.col("_start") + F.col("_local")).cast("bigint"))
-            .drop("_range", "_start", "_local"))
+    local = ranged.withColumn("_ro_local", F.coalesce(F.sum(size).over(before_in_range), F.lit(0)))
+    totals = ranged.groupBy("_ro_range").agg(F.sum(size).alias("_ro_size"))
+    earlier = Window.orderBy("_ro_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_ro_range", F.coalesce(F.sum("_ro_size").over(earlier),
+                                                F.lit(0)).alias("_ro_start"))
+    return (local.join(F.broadcast(starts), "_ro_range")
+            .withColumn(out, (F.col("_ro_start") + F.col("_ro_local")).cast("bigint"))
+            .drop("_ro_range", "_ro_start", "_ro_local"))

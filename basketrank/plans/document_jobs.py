@@ -10,7 +10,7 @@ from basketrank.plans.model_jobs import publish_family
 from basketrank.plans.rating_jobs import rated_order_events
 from basketrank.schema import DOCUMENT_COLUMNS, GENERAL_COLLECTION
 from basketrank.session import materialize, work_dir
-from basketrank.sources.documents import read_collection
+from basketrank.sources.documents import read_collection, write_recommendations
 from basketrank.sources.tables import read_table
 
 
@@ -97,8 +97,8 @@ def publish_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Appends a new general run to the stored general collection and returns the collection."""
     target = work_dir(spark, "store")
     stored = _docs(spark, folder)
-    (stored.where(F.col("collection") == GENERAL_COLLECTION)
-     .write.mode("append").parquet(f"{target}/recommendationDB/{GENERAL_COLLECTION}"))
+    write_recommendations(stored.where(F.col("collection") == GENERAL_COLLECTION),
+                          GENERAL_COLLECTION, target, run_id="stored")
     rated = materialize(rated_order_events(spark, folder))
     publish_family(rated, None, target)
     return read_collection(spark, target, GENERAL_COLLECTION).select(*DOCUMENT_COLUMNS)

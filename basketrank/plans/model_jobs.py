@@ -17,17 +17,19 @@ from basketrank.sources.rated_log import decode_lines, parse_rated_lines
 from basketrank.sources.tables import read_table
 
 log = logging.getLogger(__name__)
+FAMILY_ORDER = ("weekDay", "timeOfDay", "organizationId", None)
 
 
 def publish_family(rated: DataFrame, family: str | None, target: str, run_ts: str | None = None,
                    k: int = TOP_K, settings: M.AlsSettings = M.AlsSettings(),
-                   format: str = "parquet") -> DataFrame:
+                   format: str = "parquet", run_id: str | None = None) -> DataFrame:
     """Fits one family's models, appends its documents and returns what was appended."""
     started = time.time()
     collection = GENERAL_COLLECTION if family is None else FAMILIES[family][2]
-    docs = M.to_documents(M.recommend_family(rated, family, k, settings), family, run_ts)
-    write_recommendations(docs, collection, target, format)
-    stored = materialize(docs)
+    docs = materialize(M.to_documents(M.recommend_family(rated, family, k, settings), family,
+                                      run_ts))
+    write_recommendations(docs, collection, target, format, run_id=run_id)
+    stored = docs
     n_docs = stored.count()
     if family is None:
         log.info("%s: %d documents in %.1f s", collection, n_docs, time.time() - started)
@@ -138,7 +140,7 @@ def _rated_log_rows(spark: SparkSession, folder: str, file_name: str = "2312rati
 
 def build_models(rated: DataFrame, target: str, run_ts: str | None = None,
                  k: int = TOP_K, settings: M.AlsSettings = M.AlsSettings(),
-                 format: str = "parquet") -> DataFrame:
+                 format: str = "parquet", run_id: str | None = None) -> DataFrame:
     """The model stage: four families fitted and appended; returns all published rows.
 
     ``rated`` holds rated order events whose stored ratings are used as they are;
@@ -149,8 +151,8 @@ def build_models(rated: DataFrame, target: str, run_ts: str | None = None,
     ts = format_run_ts(run_ts)
     usable = materialize(filter_valid(rated).select(
         "baseConsumer", "eventDateBlock", "organizationId", "productId"))
-    published = [publish_family(usable, family, target, ts, k, settings, format)
-                 for family in ("weekDay", "timeOfDay", "organizationId", None)]
+    published = [publish_family(usable, family, target, ts, k, settings, format, run_id)
+                 for family in FAMILY_ORDER]
     out = published[0]
     for docs in published[1:]:
         out = out.unionByName(docs)
@@ -162,7 +164,21 @@ def build_month_models(spark: SparkSession, folder: str) -> DataFrame:
     return build_models(_rated_log_rows(spark, folder), work_dir(spark, "published"))
 
 
-__all__ = ["publish_family", "recommend_general", "recommend_by_weekday",
+def publish_to_document_store(spark: SparkSession, folder: str, format: str = "json",
+                              target: str | None = None) -> DataFrame:
+    """One run's four families inserted into the document store ``recommendationDB``.
+
+    ``format="mongodb"`` inserts through the MongoDB Spark connector with write
+    concern ``majority`` (connection from ``spark.mongodb.write.connection.uri``);
+    the default writes the same documents as JSON-lines
+    collections under ``target`` (a work folder when not given).
+    """
+    rated = materialize(rated_order_events(spark, folder))
+    target = target or work_dir(spark, "document-store")
+    return build_models(rated, target, format=format)
+
+
+__all__ = ["publish_to_document_store", "publish_family", "recommend_general", "recommend_by_weekday",
            "recommend_by_time_of_day", "recommend_by_organization", "fit_als",
            "recommend_top_k", "explode_recommendations", "holdout_rmse", "build_models",
            "build_month_models"]

@@ -9,7 +9,9 @@ concern ``majority``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from basketrank.schema import DATABASE, DOCUMENT_COLUMNS, RECOMMENDATION_SCHEMA
 
@@ -27,20 +29,32 @@ def mongodb_options(collection: str, uri: str | None = None) -> dict[str, str]:
 
 
 def write_recommendations(docs: DataFrame, collection: str, target: str,
-                          format: str = "parquet", uri: str | None = None) -> None:
-    """Appends ``docs`` to ``collection`` (all document columns, one row per document)."""
+                          format: str = "parquet", uri: str | None = None,
+                          run_id: str | None = None) -> str:
+    """Appends ``docs`` to ``collection`` as one generation and returns its run id.
+
+    File collections keep each generation in ``run=<run_id>``; writing the same
+    run id again replaces that generation only, so a retried run never stores a
+    document twice while earlier runs stay untouched.
+    """
+    run_id = run_id or uuid.uuid4().hex[:16]
     rows = docs.select(*[c for c in DOCUMENT_COLUMNS if c in docs.columns])
     if format == "mongodb":
         (rows.write.format("mongodb").mode("append")
          .options(**mongodb_options(collection, uri)).save())
-        return
+        return run_id
     if format not in ("parquet", "json"):
         raise ValueError(f"format must be parquet, json or mongodb, not {format!r}")
-    rows.write.mode("append").format(format).save(collection_path(target, collection))
+    (rows.write.mode("overwrite").format(format)
+     .save(f"{collection_path(target, collection)}/run={run_id}"))
+    return run_id
 
 
 def read_collection(spark: SparkSession, target: str, collection: str,
                     format: str = "parquet") -> DataFrame:
     """All stored documents of one file-based collection."""
-    reader = spark.read.schema(RECOMMENDATION_SCHEMA) if format == "json" else spark.read
+    reader = spark.read
+    if format == "json":
+        reader = reader.schema(T.StructType(RECOMMENDATION_SCHEMA.fields
+                                            + [T.StructField("run", T.StringType())]))
     return reader.format(format).load(collection_path(target, collection))

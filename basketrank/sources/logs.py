@@ -9,6 +9,8 @@ root and ``line_no`` 1-based; a trailing CR is removed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from basketrank.operators.ordering import running_offsets
@@ -59,28 +61,12 @@ def scan_month_logs(spark: SparkSession, root: str, yymm: str) -> DataFrame:
     folder = month_folder(yymm)
     path = f"{root.rstrip('/')}/{folder}"
     try:
-        raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
-               .text(path))
+        raw = spark.read.option("recursiveFileLookup", "true").text(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise MissingMonthError(f"no log folder for month {yymm}: {path}") from exc
         raise
-    lines = raw.select(
-        F.regexp_extract(F.col("_metadata.file_path"), f".*({folder}.*)$", 1).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
-        strip_cr("value").alias("line"))
-    lines = lines.where(~F.col("file_path").rlike(HIDDEN_PATH))
-    splits = lines.groupBy("file_path", "_split").agg(F.count(F.lit(1)).alias("_n"),
-                                                      F.min("_row").alias("_first"))
-    before = Window.partitionBy("file_path").orderBy("_split").rowsBetween(
-        Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (lines.join(splits.select("file_path", "_split", "_offset", "_first"),
-                       ["file_path", "_split"])
-            .select("file_path",
-                    (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
-                    "line"))
+    return number_lines(text_rows(raw, folder))
 
 
 def month_log_positions(lines: DataFrame) -> DataFrame:
@@ -116,3 +102,88 @@ def read_month_log(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
                                F.monotonically_increasing_id()).alias("seq"),
                       F.col("value").alias("line"))
+
+
+def number_lines(raw: DataFrame, prefix: str = "") -> DataFrame:
+    """``(file_path, line_no, line)`` from text rows with ``file_path``, ``_split``, ``_row``.
+
+    ``_split`` is the byte offset of the row's input split in its file and
+    ``_row`` an id increasing by one along the rows of a split. Each split's
+    lines are counted, the counts are prefix-summed per file, and a line's
+    number is its split's offset plus its place inside the split.
+    """
+    splits = raw.groupBy("file_path", "_split").agg(F.count(F.lit(1)).alias("_n"),
+                                                    F.min("_row").alias("_first"))
+    before = Window.partitionBy("file_path").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (raw.join(splits.select("file_path", "_split", "_offset", "_first"),
+                     ["file_path", "_split"])
+            .select("file_path",
+                    (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
+                    "line"))
+
+
+def text_rows(text: DataFrame, folder: str) -> DataFrame:
+    """Rows of a text scan with the path relative to the tree root, split and row id."""
+    return text.select(
+        F.regexp_extract(F.input_file_name(), f".*({folder}.*)$", 1).alias("file_path"),
+        F.input_file_block_start().alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        strip_cr("value").alias("line")).where(~F.col("file_path").rlike(HIDDEN_PATH))
+
+
+def stage_new_files(landed: DataFrame, log_root: str, run_id: str | None = None) -> str:
+    """First half of an incremental compaction run: stores lines of files not yet taken.
+
+    ``landed`` holds the month's ``(file_path, line_no, line)`` rows of the files
+    present now. Lines of files no committed run has taken are written to
+    ``<log_root>/lines/run=<run_id>``. Nothing is visible before :func:`commit_run`.
+    """
+    spark = landed.sparkSession
+    run_id = run_id or uuid.uuid4().hex[:16]
+    taken = taken_files(spark, log_root)
+    fresh = landed.join(taken.select("file_path"), "file_path", "left_anti") \
+        if taken is not None else landed
+    fresh.select("file_path", "line_no", "line").write.mode("overwrite").parquet(
+        f"{log_root}/lines/run={run_id}")
+    return run_id
+
+
+def commit_run(spark: SparkSession, log_root: str, run_id: str) -> None:
+    """Second half of a run: records the files of ``run_id`` as taken."""
+    staged = spark.read.parquet(f"{log_root}/lines/run={run_id}")
+    staged.select("file_path").distinct().write.mode("overwrite").parquet(
+        f"{log_root}/taken/run={run_id}")
+
+
+def compact_new_files(landed: DataFrame, log_root: str) -> str:
+    """Adds the lines of newly landed files to the month log at ``log_root``.
+
+    A run that stops before its commit leaves only unreferenced staged lines,
+    which readers ignore; the next run takes those files again. Repeating a run
+    adds nothing, since every file is taken once.
+    """
+    run_id = stage_new_files(landed, log_root)
+    commit_run(landed.sparkSession, log_root, run_id)
+    return run_id
+
+
+def taken_files(spark: SparkSession, log_root: str) -> DataFrame | None:
+    """``(run, file_path)`` of committed runs, or ``None`` before the first commit."""
+    try:
+        return spark.read.parquet(f"{log_root}/taken")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def read_compacted_log(spark: SparkSession, log_root: str) -> DataFrame:
+    """The month log so far: lines of committed runs only, ``(file_path, line_no, line)``."""
+    taken = taken_files(spark, log_root)
+    if taken is None:
+        return spark.createDataFrame([], "file_path string, line_no bigint, line string")
+    lines = spark.read.parquet(f"{log_root}/lines")
+    return (lines.join(taken, ["run", "file_path"], "left_semi")
+            .select("file_path", "line_no", "line"))

@@ -15,11 +15,17 @@ class RejectedLinesError(ValueError):
 
 
 def _parsed(lines: DataFrame, line_col: str) -> DataFrame:
-    parsed = parse_json_text(F.col(line_col))
-    with_struct = lines.withColumn("_parsed", parsed)
+    """Input columns plus typed fields and ``_reason``, with ``from_json`` run once per line.
+
+    The typed row is emitted through a one-element ``inline`` so that later
+    filters on ``_reason`` stay above the parse instead of being pushed below it
+    (which would repeat the JSON parse for every field the filter mentions).
+    """
+    with_struct = lines.withColumn("_parsed", parse_json_text(F.col(line_col)))
     typed, bad = typed_record(F.col("_parsed"))
     reason = rejection_reason(F.col(line_col), F.col("_parsed"), bad)
-    return with_struct.select("*", *typed, reason.alias("_reason")).drop("_parsed")
+    row = F.struct(*[F.col(c) for c in lines.columns], *typed, reason.alias("_reason"))
+    return with_struct.select(F.inline(F.array(row)))
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line",
