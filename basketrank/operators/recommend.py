@@ -29,13 +29,25 @@ DEFAULT_SEED = 20180101
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """Model settings; only iterations and regularisation differ from ALS defaults."""
+    """Model settings; only iterations and regularisation differ from ALS defaults.
+
+    ``user_blocks`` / ``item_blocks`` default to the session's parallelism (at
+    most ``MAX_BLOCKS``), so the factor blocks grow with the cluster. Fix them to
+    make lists comparable between clusters of different size.
+    """
     rank: int = ALS_RANK
     max_iter: int = ALS_MAX_ITER
     reg_param: float = ALS_REG_PARAM
     seed: int = DEFAULT_SEED
-    user_blocks: int = 10
-    item_blocks: int = 10
+    user_blocks: int | None = None
+    item_blocks: int | None = None
+
+    def blocks(self, spark) -> tuple[int, int]:
+        default = max(1, min(MAX_BLOCKS, spark.sparkContext.defaultParallelism))
+        return self.user_blocks or default, self.item_blocks or default
+
+
+MAX_BLOCKS = 1024
 
 
 def family_interactions(rated: DataFrame, family: str | None) -> DataFrame:
@@ -57,15 +69,16 @@ def fit_factors(interactions: DataFrame, segment: Sequence[str] = (),
     """
     seg = list(segment)
     user_keys, item_keys = [*seg, "consumerId"], [*seg, "productId"]
-    users = dense_ids(interactions, user_keys, "_uid")
-    items = dense_ids(interactions, item_keys, "_iid")
+    users = materialize(dense_ids(interactions, user_keys, "_uid"))
+    items = materialize(dense_ids(interactions, item_keys, "_iid"))
+    if interactions.isEmpty():
+        return None
     train = (interactions.join(users, user_keys).join(items, item_keys)
              .select("_uid", "_iid", F.col("rating").cast("float").alias("rating")))
-    if train.isEmpty():
-        return None
+    user_blocks, item_blocks = settings.blocks(interactions.sparkSession)
     als = ALS(rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
               implicitPrefs=False, nonnegative=False, seed=settings.seed,
-              numUserBlocks=settings.user_blocks, numItemBlocks=settings.item_blocks,
+              numUserBlocks=user_blocks, numItemBlocks=item_blocks,
               userCol="_uid", itemCol="_iid", ratingCol="rating")
     model = als.fit(train)
     user_factors = model.userFactors.join(users, model.userFactors["id"] == users["_uid"]) \

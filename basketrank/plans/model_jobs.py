@@ -29,19 +29,15 @@ def publish_family(rated: DataFrame, family: str | None, target: str, run_ts: st
     docs = materialize(M.to_documents(M.recommend_family(rated, family, k, settings), family,
                                       run_ts))
     write_recommendations(docs, collection, target, format, run_id=run_id)
-    stored = docs
-    n_docs = stored.count()
-    if family is None:
-        log.info("%s: %d documents in %.1f s", collection, n_docs, time.time() - started)
-    else:
-        n_segments = stored.select(family).distinct().count()
-        log.info("%s: %d documents, %d segments in %.1f s", collection, n_docs, n_segments,
-                 time.time() - started)
-    return stored
+    segments = F.lit(0) if family is None else F.countDistinct(family)
+    sizes = docs.agg(F.count(F.lit(1)).alias("docs"), segments.alias("segments")).first()
+    log.info("%s: %d documents, %d segments in %.1f s", collection, sizes.docs,
+             sizes.segments, time.time() - started)
+    return docs
 
 
 def _family_job(spark: SparkSession, folder: str, family: str | None) -> DataFrame:
-    rated = materialize(rated_order_events(spark, folder))
+    rated = rated_order_events(spark, folder)
     docs = publish_family(rated, family, work_dir(spark, "published"))
     keep = ([] if family is None else [family]) + ["consumerId", "recommendations", "timestamp"]
     return docs.select(*keep)
@@ -98,7 +94,7 @@ def recommend_top_k(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFra
 
 def explode_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The general lists, one row per (consumer, rank)."""
-    rated = materialize(rated_order_events(spark, folder))
+    rated = rated_order_events(spark, folder)
     return M.explode_recommendations(M.recommend_family(rated, None))
 
 
@@ -173,7 +169,7 @@ def publish_to_document_store(spark: SparkSession, folder: str, format: str = "j
     the default writes the same documents as JSON-lines
     collections under ``target`` (a work folder when not given).
     """
-    rated = materialize(rated_order_events(spark, folder))
+    rated = rated_order_events(spark, folder)
     target = target or work_dir(spark, "document-store")
     return build_models(rated, target, format=format)
 

@@ -18,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -56,10 +57,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the checkpoint folder and returns it with its lineage cut.
+    """Writes ``df`` as a Parquet table in the shared checkpoint folder and reads it back.
 
-    Used where a result feeds several jobs (ids, model fitting, scoring); the
-    copy is on the shared filesystem, so losing an executor costs no recompute.
+    Used where a result feeds several jobs (ids, model fitting, scoring). The
+    plan runs once, the copy is columnar and compressed, and because it lives on
+    the shared filesystem a lost executor costs no recomputation of its lineage.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/basketrank/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
