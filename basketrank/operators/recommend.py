@@ -10,6 +10,7 @@ model never recommends a product from another segment.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -69,10 +70,12 @@ def fit_factors(interactions: DataFrame, segment: Sequence[str] = (),
     """
     seg = list(segment)
     user_keys, item_keys = [*seg, "consumerId"], [*seg, "productId"]
-    users = materialize(dense_ids(interactions, user_keys, "_uid"))
-    items = materialize(dense_ids(interactions, item_keys, "_iid"))
     if interactions.isEmpty():
         return None
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        user_ids = pool.submit(lambda: materialize(dense_ids(interactions, user_keys, "_uid")))
+        item_ids = pool.submit(lambda: materialize(dense_ids(interactions, item_keys, "_iid")))
+        users, items = user_ids.result(), item_ids.result()
     train = (interactions.join(users, user_keys).join(items, item_keys)
              .select("_uid", "_iid", F.col("rating").cast("float").alias("rating")))
     user_blocks, item_blocks = settings.blocks(interactions.sparkSession)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -20,6 +21,18 @@ log = logging.getLogger(__name__)
 FAMILY_ORDER = ("weekDay", "timeOfDay", "organizationId", None)
 
 
+def run_concurrently(tasks, max_workers: int = len(FAMILY_ORDER)):
+    """Runs independent Spark jobs from several threads and returns results in order.
+
+    The four families share no data after the interactions are materialised, so
+    their fits and scoring are submitted together and fill the cluster instead
+    of waiting for each other's small stages.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def publish_family(rated: DataFrame, family: str | None, target: str, run_ts: str | None = None,
                    k: int = TOP_K, settings: M.AlsSettings = M.AlsSettings(),
                    format: str = "parquet", run_id: str | None = None) -> DataFrame:
@@ -147,8 +160,9 @@ def build_models(rated: DataFrame, target: str, run_ts: str | None = None,
     ts = format_run_ts(run_ts)
     usable = materialize(filter_valid(rated).select(
         "baseConsumer", "eventDateBlock", "organizationId", "productId"))
-    published = [publish_family(usable, family, target, ts, k, settings, format, run_id)
-                 for family in FAMILY_ORDER]
+    published = run_concurrently(
+        [lambda f=family: publish_family(usable, f, target, ts, k, settings, format, run_id)
+         for family in FAMILY_ORDER])
     out = published[0]
     for docs in published[1:]:
         out = out.unionByName(docs)

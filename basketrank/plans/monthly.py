@@ -7,7 +7,8 @@ folder ``run=<id>`` (replaced, not appended, when a stage is redone), so a run
 that stopped anywhere and was restarted publishes each document once.
 
 Stages: ``concat`` (month log text and a line table), ``parse`` (quarantine,
-typed events, rated log), then one stage per family.
+typed events, rated log), then one stage per family; the family stages are
+independent and run concurrently.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.errors import AnalysisException
 from basketrank.functions.timestamps import format_run_ts
 from basketrank.operators.ratings import filter_valid
 from basketrank.plans.log_jobs import MONTH, month_lines, parse_and_rate
-from basketrank.plans.model_jobs import FAMILY_ORDER, publish_family
+from basketrank.plans.model_jobs import FAMILY_ORDER, publish_family, run_concurrently
 from basketrank.schema import DOCUMENT_COLUMNS, FAMILIES, GENERAL_COLLECTION
 from basketrank.session import work_dir
 from basketrank.sources.documents import collection_path
@@ -66,27 +67,35 @@ def run_month(lines: DataFrame, root: str, yymm: str = MONTH, run_ts: str | None
     """
     spark = lines.sparkSession
     run_id, ts = _run_info(spark, root, run_ts)
-    stages = ["concat", "parse", *[f or "general" for f in FAMILY_ORDER]]
-    for stage in stages:
+    for stage in ("concat", "parse"):
         if _stage_done(spark, root, stage):
             log.info("stage %s already finished", stage)
         elif stage == "concat":
             compact_month_logs(lines, f"{root}/{yymm}.log")
             lines.write.mode("overwrite").parquet(f"{root}/{yymm}.lines")
             _mark(spark, root, stage)
-        elif stage == "parse":
-            parse_and_rate(spark.read.parquet(f"{root}/{yymm}.lines"), f"{root}/{yymm}ratings")
-            _mark(spark, root, stage)
         else:
-            family = None if stage == "general" else stage
-            rated = filter_valid(read_rated_log(spark, f"{root}/{yymm}ratings/ratings"))
-            publish_family(rated, family, f"{root}/published", ts, run_id=run_id)
+            parse_and_rate(spark.read.parquet(f"{root}/{yymm}.lines"), f"{root}/{yymm}ratings")
             _mark(spark, root, stage)
         if stage == stop_after:
-            break
+            return published_run(spark, f"{root}/published", run_id)
+    families = [f or "general" for f in FAMILY_ORDER]
+    if stop_after in families:
+        families = families[:families.index(stop_after) + 1]
+    pending = [f for f in families if not _stage_done(spark, root, f)]
+    run_concurrently([lambda f=f: _publish_stage(spark, root, yymm, f, ts, run_id)
+                      for f in pending])
     return published_run(spark, f"{root}/published", run_id)
 
 
+def _publish_stage(spark: SparkSession, root: str, yymm: str, stage: str, ts: str,
+                   run_id: str) -> None:
+    family = None if stage == "general" else stage
+    rated = filter_valid(read_rated_log(spark, f"{root}/{yymm}ratings/ratings"))
+    publish_family(rated, family, f"{root}/published", ts, run_id=run_id)
+    _mark(spark, root, stage)
+
+
 def published_run(spark: SparkSession, target: str, run_id: str) -> DataFrame:
     """The documents one run stored in the four file collections."""
     out = None
