@@ -45,6 +45,24 @@ def _flat(col: pa.ListArray):
     return offsets, keys, flat.reshape(len(keys), rank) if len(keys) else flat.reshape(0, 0)
 
 
+def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
+    """Column indices of the ``k`` largest scores per row, best first, ties by lower column.
+
+    A linear-time partition finds each row's k-th score; everything above it and
+    the first columns equal to it are kept, and only those ``k`` are sorted.
+    """
+    n = scores.shape[1]
+    kk = min(k, n)
+    kth = np.partition(scores, n - kk, axis=1)[:, n - kk][:, None]
+    above = scores > kth
+    equal = scores == kth
+    room = kk - above.sum(axis=1, keepdims=True)
+    keep = above | (equal & (np.cumsum(equal, axis=1) <= room))
+    cols = np.nonzero(keep)[1].reshape(-1, kk)
+    order = np.argsort(-np.take_along_axis(scores, cols, axis=1), axis=1, kind="stable")
+    return np.take_along_axis(cols, order, axis=1)
+
+
 def _score_blocks(k: int, seg: list[str], user_type: pa.DataType, item_type: pa.DataType):
     def run(batches):
         for batch in batches:
@@ -59,7 +77,7 @@ def _score_blocks(k: int, seg: list[str], user_type: pa.DataType, item_type: pa.
                 item_keys = ikeys[i0:i1][order]
                 s = (ufeat[u0:u1] @ ifeat[i0:i1][order].T).astype(np.float32)
                 kk = min(k, i1 - i0)
-                best = np.argsort(-s, axis=1, kind="stable")[:, :kk]
+                best = best_columns(s, kk)
                 rows.append(np.full((u1 - u0) * kk, i, dtype=np.int64))
                 users.append(np.repeat(ukeys[u0:u1], kk))
                 items.append(item_keys[best].ravel())
@@ -91,7 +109,10 @@ def top_k(users: DataFrame, items: DataFrame, k: int, segment: Sequence[str] = (
     ublocks = _blocked(users, seg, user_col, block_users, "users")
     iblocks = _blocked(items, seg, item_col, block_items, "items").withColumnRenamed(
         "_blk", "_iblk")
-    pairs = ublocks.join(iblocks, seg)
+    # Block pairs are few but each is a matrix product; AQE would pack them into
+    # one partition by byte size, so they are spread round-robin over the cores.
+    spread = max(1, users.sparkSession.sparkContext.defaultParallelism)
+    pairs = ublocks.join(iblocks, seg).repartition(spread)
     fields = {f.name: f.dataType for f in users.schema.fields}
     ifields = {f.name: f.dataType for f in items.schema.fields}
     out_schema = T.StructType([T.StructField(c, fields[c]) for c in seg] + [
