@@ -18,7 +18,7 @@ from basketrank.schema import (COLLECTION_TAG, DOCUMENT_COLUMNS, DOCUMENT_IDENTI
                                SEGMENT_TAGS, TOP_K)
 from basketrank.session import materialize
 
-__all__ = ["document_time", "tag_recommendations", "render_documents", "latest_documents",
+__all__ = ["document_time", "tag_stored_documents", "to_documents", "latest_documents",
            "upsert_latest", "dedupe_documents", "generation_inventory", "churn",
            "product_frequency", "audit_lists", "already_bought", "filter_valid"]
 
@@ -30,7 +30,7 @@ def _tag_for(collection: Column, tag: str) -> Column:
     return collection.isin(owners)
 
 
-def tag_recommendations(docs: DataFrame, run_ts=None) -> DataFrame:
+def tag_stored_documents(docs: DataFrame, run_ts=None) -> DataFrame:
     """Keeps only the tag that belongs to each row's collection and stamps one run time."""
     ts = format_run_ts(run_ts)
     tags = [F.when(_tag_for(F.col("collection"), t), F.col(t)).alias(t) for t in SEGMENT_TAGS]
@@ -38,7 +38,7 @@ def tag_recommendations(docs: DataFrame, run_ts=None) -> DataFrame:
                        F.lit(ts).alias("timestamp"))
 
 
-def render_documents(docs: DataFrame) -> DataFrame:
+def to_documents(docs: DataFrame) -> DataFrame:
     """``collection, doc``: each row as compact JSON with keys in document order.
 
     ``consumerId``, ``recommendations`` (``productId`` then ``rating``, the rating

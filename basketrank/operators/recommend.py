@@ -108,8 +108,9 @@ def recommend(interactions: DataFrame, segment: Sequence[str] = (), k: int = TOP
     return top_k(users, items, k, seg)
 
 
-def to_documents(recs: DataFrame, family: str | None, run_ts: str | None = None) -> DataFrame:
-    """Stored-document rows: collection, consumerId, list, the family's tag, timestamp."""
+def tag_recommendations(recs: DataFrame, family: str | None = None,
+                        run_ts: str | None = None) -> DataFrame:
+    """Document rows: collection, consumerId, list, the family's segment tag, one run timestamp."""
     collection = GENERAL_COLLECTION if family is None else FAMILIES[family][2]
     ts = format_run_ts(run_ts)
     tags = []
@@ -146,5 +147,5 @@ def split_by_key(df: DataFrame, key: Sequence[str], seed: int, test_share: float
     return df.withColumn("split", F.when(u < F.lit(test_share), "test").otherwise("train"))
 
 
-__all__ = ["AlsSettings", "family_interactions", "fit_factors", "recommend", "to_documents",
+__all__ = ["AlsSettings", "family_interactions", "fit_factors", "recommend", "tag_recommendations",
            "recommend_family", "explode_recommendations", "split_by_key"]

@@ -57,3 +57,18 @@ def segment_profile(valid: DataFrame) -> DataFrame:
         F.countDistinct("productId").alias("n_products"),
         F.sum(F.col("deleted").cast("bigint")).alias("n_deletions"),
         F.countDistinct("consumerId", "productId").alias("n_pairs"))
+
+
+def run_summary(valid: DataFrame) -> DataFrame:
+    """``family, n``: consumers (one general document each) and segments per family.
+
+    One scan and one aggregate; segments are distinct non-null values, labels
+    compared exactly.
+    """
+    counts = valid.agg(
+        F.countDistinct("baseConsumer.consumerId").alias("general"),
+        *[F.countDistinct(F.col(field)).alias(name) for name, (field, _, _) in FAMILIES.items()])
+    entries = [F.struct(F.lit("general").alias("family"), F.col("general").alias("n"))]
+    entries += [F.struct(F.lit(name).alias("family"), F.col(name).alias("n")) for name in FAMILIES]
+    return counts.select(F.explode(F.array(*entries)).alias("s")).select(
+        "s.family", F.col("s.n").cast("bigint").alias("n"))

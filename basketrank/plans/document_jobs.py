@@ -21,12 +21,12 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 def tag_recommendations(spark: SparkSession, folder: str,
                         run_ts: str = "2024-01-31 23:59:59.5") -> DataFrame:
     """Stored lists re-stamped with their collection's tag and one run timestamp."""
-    return D.tag_recommendations(_docs(spark, folder), run_ts)
+    return D.tag_stored_documents(_docs(spark, folder), run_ts)
 
 
 def to_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored row rendered as one JSON document text."""
-    return D.render_documents(_docs(spark, folder))
+    return D.to_documents(_docs(spark, folder))
 
 
 def latest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def publish_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return read_collection(spark, target, GENERAL_COLLECTION).select(*DOCUMENT_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the stored tables.
+# Expected results as SQL (DuckDB) over the stored tables, for the tests.
 TAG_RECOMMENDATIONS_SQL = """
 SELECT collection, consumerId, recommendations,
   CASE WHEN collection = 'userWeekDayRecommendations' THEN weekDay END AS weekDay,

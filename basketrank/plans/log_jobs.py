@@ -196,7 +196,7 @@ def rate_per_split_legacy(spark: SparkSession, folder: str, split_bytes: int | N
                        "productId", "deleted", "legacy_rating", "rating")
 
 
-# Reference SQL (DuckDB) over the stored tables.
+# Expected results as SQL (DuckDB) over the stored tables, for the tests.
 SCAN_MONTH_LOGS_SQL = r"""
 SELECT file_path, line_no, regexp_replace(line, '\r$', '') AS line FROM log_lines
 WHERE starts_with(file_path, 'Logs/v1/2024/01/') AND NOT regexp_matches(file_path, '(^|/)[_.]')

@@ -39,7 +39,7 @@ def publish_family(rated: DataFrame, family: str | None, target: str, run_ts: st
     """Fits one family's models, appends its documents and returns what was appended."""
     started = time.time()
     collection = GENERAL_COLLECTION if family is None else FAMILIES[family][2]
-    docs = materialize(M.to_documents(M.recommend_family(rated, family, k, settings), family,
+    docs = materialize(M.tag_recommendations(M.recommend_family(rated, family, k, settings), family,
                                       run_ts))
     write_recommendations(docs, collection, target, format, run_id=run_id)
     segments = F.lit(0) if family is None else F.countDistinct(family)

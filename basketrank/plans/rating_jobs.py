@@ -173,7 +173,7 @@ def split_interactions(spark: SparkSession, folder: str, seed: int = 42,
         "seq", "consumerId", "productId", "rating", "split")
 
 
-# Reference SQL (DuckDB) over the stored tables.
+# Expected results as SQL (DuckDB) over the stored tables, for the tests.
 VALID_EVENTS_SQL = """
 SELECT * FROM order_events WHERE baseConsumer IS NOT NULL AND productId <> 0
 """

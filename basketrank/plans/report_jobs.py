@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from basketrank.operators import ratings as R
 from basketrank.operators.ordering import running_offsets
-from basketrank.operators.segments import family_values, segment_profile as _segment_profile
+from basketrank.operators.segments import family_values, run_summary as _run_summary
+from basketrank.operators.segments import segment_profile as _segment_profile
 from basketrank.schema import FAMILIES, GENERAL_COLLECTION, TOP_K
 from basketrank.sources.tables import read_table
 
@@ -29,14 +30,7 @@ def _keys(valid: DataFrame) -> DataFrame:
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """General documents (consumers) and segments per family, in one scan; logs the time."""
     started = time.time()
-    keys = _keys(_valid(spark, folder))
-    counts = keys.agg(
-        F.countDistinct("consumerId").alias("general"),
-        *[F.countDistinct(F.col(field)).alias(name) for name, (field, _, _) in FAMILIES.items()])
-    summary = counts.select(F.explode(F.array(
-        F.struct(F.lit("general").alias("family"), F.col("general").alias("n")),
-        *[F.struct(F.lit(name).alias("family"), F.col(name).alias("n")) for name in FAMILIES]
-    )).alias("s")).select("s.family", F.col("s.n").cast("bigint").alias("n"))
+    summary = _run_summary(_valid(spark, folder))
     for row in summary.collect():
         log.info("%s: %d (%.1f s)", row.family, row.n, time.time() - started)
     return summary
@@ -173,7 +167,7 @@ def approx_hot_products(spark: SparkSession, folder: str, share: float = 0.01) -
     return counts.where(F.col("n_est") >= total * F.lit(share))
 
 
-# Reference SQL (DuckDB) over the stored tables.
+# Expected results as SQL (DuckDB) over the stored tables, for the tests.
 _VALID = "(SELECT * FROM order_events WHERE baseConsumer IS NOT NULL AND productId <> 0)"
 
 RUN_SUMMARY_SQL = f"""
