@@ -116,3 +116,13 @@ def test_rated_log_encodings(spark, scratch_dir):
     assert back.storeLocationCity == "Malmö ?"
     write_rated_log(df, latin, mode="append", encoding="ISO-8859-1")
     assert read_rated_log(spark, latin, encoding="ISO-8859-1").count() == 2
+
+
+def test_rated_lines_need_exactly_one_object(spark):
+    from basketrank.sources.rated_log import classify_rated_lines
+    # Made-up rated-log lines: one clean, one with a second writer's text appended.
+    lines = spark.createDataFrame([("r.log", '{"eventId":"a","productId":1}'),
+                                   ("r.log", '{"eventId":"b"} {"eventId":"c"')],
+                                  "file_path string, line string")
+    got = {r.line[:14]: r._reason for r in classify_rated_lines(lines).collect()}
+    assert got == {'{"eventId":"a"': None, '{"eventId":"b"': "text after object"}
