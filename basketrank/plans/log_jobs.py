@@ -165,25 +165,34 @@ def rated_log_dedupe(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("copies"))
 
 
-def rate_per_split_legacy(spark: SparkSession, folder: str, split_bytes: int | None = None,
-                          min_splits: int = 2, block_bytes: int = 32 << 20) -> DataFrame:
-    """The older rating, whose running product maximum restarted at every input split.
-
-    The month log is the selected lines in file order, each followed by ``\\n``. A
-    line belongs to the split in which it starts (a line starting exactly on a
-    boundary belongs to the split before it), split size as a Hadoop text input
-    with ``min_splits`` requested splits and ``block_bytes`` blocks unless
-    ``split_bytes`` is given. Counts still cover the whole month; only the
-    maximum restarts. Returns both the legacy and the current rating per line.
+def text_input_splits(total_bytes: int, min_splits: int = 2, block_bytes: int = 32 << 20
+                      ) -> tuple[int, int]:
+    """(split size, index of the last split) of a Hadoop text input over one file.
+
+    The goal size is the file size over the requested number of splits, capped
+    by the block size; full splits are cut while more than 1.1 split sizes
+    remain, and the rest forms the last split.
+    """
+    size = max(1, min(max(total_bytes // max(min_splits, 1), 1), block_bytes))
+    remaining, count = total_bytes, 0
+    while remaining / size > 1.1:
+        count += 1
+        remaining -= size
+    return size, count if remaining > 0 else max(count - 1, 0)
+
+
+def rate_per_split(lines: DataFrame, split_bytes: int, last_split: int) -> DataFrame:
+    """Ratings whose running product maximum restarts at every input split of the month log.
+
+    The month log is ``lines`` in file order, each followed by ``\n``. A line
+    belongs to the split in which it starts, except that a line starting exactly
+    on a boundary is read by the split before it. Counts still cover the whole
+    month; only the maximum restarts. Returns the legacy and the current rating.
     """
-    lines = month_lines(spark, folder)
     sized = lines.withColumn("_bytes", F.octet_length("line") + 1)
     placed = running_offsets(sized, LINE_ORDER, "_bytes", out="_start")
-    if split_bytes is None:
-        total = sized.agg(F.sum("_bytes")).first()[0] or 0
-        split_bytes = max(1, min(max(total // min_splits, 1), block_bytes))
-    split = F.when(F.col("_start") == 0, F.lit(0)).otherwise(
-        F.floor((F.col("_start") - 1) / F.lit(split_bytes))).cast("bigint")
+    split = F.when(F.col("_start") == 0, F.lit(0)).otherwise(F.least(
+        F.floor((F.col("_start") - 1) / F.lit(split_bytes)), F.lit(last_split))).cast("bigint")
     parsed = parse_transactions(placed.withColumn("_split", split), on_error="drop",
                                 keep=("file_path", "line_no", "_split"))
     counted = R.with_absolute_preference(R.attach_counts(parsed))
@@ -196,6 +205,15 @@ def rate_per_split_legacy(spark: SparkSession, folder: str, split_bytes: int | N
                        "productId", "deleted", "legacy_rating", "rating")
 
 
+def rate_per_split_legacy(spark: SparkSession, folder: str, min_splits: int = 2,
+                          block_bytes: int = 32 << 20) -> DataFrame:
+    """The older rating of month 2401, split as a text input of the one month log file."""
+    lines = month_lines(spark, folder)
+    total = lines.agg(F.sum(F.octet_length("line") + 1)).first()[0] or 0
+    size, last = text_input_splits(total, min_splits, block_bytes)
+    return rate_per_split(lines, size, last)
+
+
 # Expected results as SQL (DuckDB) over the stored tables, for the tests.
 SCAN_MONTH_LOGS_SQL = r"""
 SELECT file_path, line_no, regexp_replace(line, '\r$', '') AS line FROM log_lines

@@ -1,0 +1,62 @@
+"""The older per-split rating against a plain-Python model of split reading."""
+
+import json
+import math
+import random
+
+import numpy as np
+
+from basketrank.plans.log_jobs import rate_per_split, text_input_splits
+
+
+def test_split_sizes():
+    assert text_input_splits(100, 2, 1000) == (50, 1)
+    assert text_input_splits(105, 1, 1000) == (105, 0)
+    assert text_input_splits(1000, 2, 300) == (300, 3)
+    assert text_input_splits(320, 1, 300) == (300, 0)
+
+
+def _model(lines, size, last):
+    """Sequential rating with the product maximum restarting per split."""
+    offset, placed = 0, []
+    for path, no, text in lines:
+        split = 0 if offset == 0 else min((offset - 1) // size, last)
+        placed.append((path, no, split, json.loads(text)))
+        offset += len(text.encode()) + 1
+    n_c, n_cp = {}, {}
+    for *_, ev in placed:
+        c, p = ev["baseConsumer"]["consumerId"], ev["productId"]
+        n_c[c] = n_c.get(c, 0) + 1
+        n_cp[(c, p)] = n_cp.get((c, p), 0) + 1
+    best, out = {}, {}
+    for path, no, split, ev in placed:
+        c, p = ev["baseConsumer"]["consumerId"], ev["productId"]
+        ap = math.log(n_cp[(c, p)] / n_c[c] + 1)
+        if ev.get("orderElementChangeType") == "DELETION":
+            out[(path, no)] = (split, 1)
+            continue
+        key = (split, p)
+        best[key] = max(best.get(key, ap), ap)
+        rp = np.float32(np.float32(ap) / np.float32(best[key]))
+        out[(path, no)] = (split, int(math.ceil(np.float32(np.float32(5) * rp))))
+    return out
+
+
+def test_matches_model(spark):
+    rnd = random.Random(11)
+    lines = []
+    for f in ("Logs/v1/2024/01/a.log", "Logs/v1/2024/01/b.log"):
+        for no in range(1, 61):
+            ev = {"eventId": f"{f}-{no}", "baseConsumer": {"consumerId": rnd.randint(1, 6)},
+                  "productId": rnd.randint(1, 4)}
+            if rnd.random() < 0.15:
+                ev["orderElementChangeType"] = "DELETION"
+            lines.append((f, no, json.dumps(ev)))
+    df = spark.createDataFrame(lines, "file_path string, line_no bigint, line string")
+    total = sum(len(t.encode()) + 1 for *_, t in lines)
+    size, last = text_input_splits(total, 5, 1 << 20)
+    got = {(r.file_path, r.line_no): (r.split, r.legacy_rating)
+           for r in rate_per_split(df, size, last).collect()}
+    want = _model(lines, size, last)
+    assert got == want
+    assert len({s for s, _ in got.values()}) == last + 1 > 1
