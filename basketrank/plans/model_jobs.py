@@ -116,7 +116,9 @@ def holdout_rmse(spark: SparkSession, folder: str, seed: int = 42,
     """Fits the general model on a seeded 80% split and scores the held-out 20%.
 
     Test rows whose consumer or product is unknown to the training part cannot be
-    scored; they are counted in ``n_unscored``. ``rmse`` is over the scored rows.
+    scored; they are counted in ``n_unscored``. ``rmse`` and ``mae`` are over the
+    scored rows; ``mean_rating_rmse`` is the error of predicting the training
+    mean for the same rows, the bar a useful model should clear.
     """
     rated = rated_order_events(spark, folder)
     inter = materialize(M.split_by_key(
@@ -132,12 +134,16 @@ def holdout_rmse(spark: SparkSession, folder: str, seed: int = 42,
                        lambda acc, x: acc + x)
     scored = scored.withColumn("prediction", F.when(F.col("uf").isNotNull() &
                                                     F.col("itf").isNotNull(), pred))
+    train_mean = train.select(F.avg("rating")).scalar()
+    scored_rows = F.col("prediction").isNotNull()
     return scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count("prediction").alias("n_scored"),
         (F.count(F.lit(1)) - F.count("prediction")).alias("n_unscored"),
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("rmse"),
-        F.avg(F.abs(F.col("prediction") - F.col("rating"))).alias("mae"))
+        F.avg(F.abs(F.col("prediction") - F.col("rating"))).alias("mae"),
+        F.sqrt(F.avg(F.when(scored_rows, F.pow(train_mean - F.col("rating"), 2))))
+        .alias("mean_rating_rmse"))
 
 
 def _rated_log_rows(spark: SparkSession, folder: str, file_name: str = "2312ratings.log"

@@ -97,3 +97,14 @@ def test_split_is_independent_of_partitioning(spark):
     assert a == b
     share = sum(1 for v in a.values() if v == "test") / len(a)
     assert abs(share - 0.2) < 0.01
+
+
+def test_holdout_error_is_measured_on_held_out_rows(spark):
+    from basketrank.plans.model_jobs import holdout_rmse
+    from conftest import sf_dir
+    row = holdout_rmse(spark, sf_dir("sf0.01")).first()
+    assert abs(row.n_test / 12553 - 0.2) < 0.02
+    assert 0 < row.n_scored <= row.n_test
+    assert row.n_unscored == row.n_test - row.n_scored
+    assert 0 < row.mae <= row.rmse < 10
+    assert row.mean_rating_rmse > 0
