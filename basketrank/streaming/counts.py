@@ -1,11 +1,10 @@
 """Running counts of order events arriving as a stream.
 
-``consumer_totals_query`` is a plain streaming aggregation: Spark keeps the
-per-consumer state in its state store and emits updated rows each batch.
-``product_activity_query`` also needs distinct consumers per product, which a
-streaming aggregation cannot count exactly; each batch therefore records the
-(product, consumer) pairs it sees for the first time and adds per-product deltas.
-Both write per-batch folders, so a replayed batch replaces its own output.
+Both are plain streaming aggregations: Spark keeps the per-key state in its
+state store and emits the updated rows of each batch, which are written to
+per-batch folders (a replayed batch replaces its own output). Distinct
+consumers per product come from a streaming de-duplication of (product,
+consumer) pairs followed by a count.
 """
 
 from __future__ import annotations
@@ -44,43 +43,44 @@ def consumer_totals(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(updates, ["consumerId"]).select("consumerId", "n_c", "last_seq")
 
 
-def _product_batch(out: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid = filter_valid(batch).select(
-            "seq", "productId", F.col("baseConsumer.consumerId").alias("consumerId"),
-            F.col("orderElementChangeType").eqNullSafe("DELETION").alias("deleted")).persist()
-        pairs = valid.select("productId", "consumerId").distinct()
-        seen = read_batches(spark, f"{out}/pairs", before=batch_id)
-        if seen is not None:
-            pairs = pairs.join(seen.select("productId", "consumerId"),
-                               ["productId", "consumerId"], "left_anti")
-        write_batch(pairs, f"{out}/pairs", batch_id)
-        fresh = spark.read.parquet(f"{out}/pairs/batch={batch_id}").groupBy("productId").agg(
-            F.count(F.lit(1)).alias("new_consumers"))
-        delta = valid.groupBy("productId").agg(
-            F.count(F.lit(1)).alias("n_events"),
-            F.sum(F.col("deleted").cast("bigint")).alias("n_deletions"),
-            F.max("seq").alias("last_seq")).join(fresh, "productId", "left")
-        write_batch(delta.fillna(0, ["new_consumers"]), f"{out}/deltas", batch_id)
-        valid.unpersist()
-    return run
+def _valid_keys(events: DataFrame) -> DataFrame:
+    return filter_valid(events).select(
+        "seq", "productId", F.col("baseConsumer.consumerId").alias("consumerId"),
+        F.col("orderElementChangeType").eqNullSafe("DELETION").alias("deleted"))
 
 
 def product_activity_query(events: DataFrame, out: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Per product: valid events, deletions, distinct consumers and the largest ``seq``."""
-    return _start(events, _product_batch(out), checkpoint, "append", available_now)
+                           available_now: bool = True) -> list[StreamingQuery]:
+    """Per product: valid events, deletions, distinct consumers and the largest ``seq``.
+
+    Two streaming queries over the same source, each with its own checkpoint:
+    event counts per product, and consumers per product counted after a
+    streaming de-duplication of (product, consumer) pairs. Both keep their
+    state in the state store, keyed and partitioned by product.
+    """
+    valid = _valid_keys(events)
+    activity = valid.groupBy("productId").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.sum(F.col("deleted").cast("bigint")).alias("n_deletions"),
+        F.max("seq").alias("last_seq"))
+    consumers = (valid.dropDuplicates(["productId", "consumerId"]).groupBy("productId")
+                 .agg(F.count(F.lit(1)).alias("n_consumers")))
+    return [
+        _start(activity, lambda df, batch_id: write_batch(df, f"{out}/events", batch_id),
+               f"{checkpoint}/events", "update", available_now),
+        _start(consumers, lambda df, batch_id: write_batch(df, f"{out}/consumers", batch_id),
+               f"{checkpoint}/consumers", "update", available_now),
+    ]
 
 
 def product_activity(spark: SparkSession, out: str) -> DataFrame:
-    """The current product activity, summed over all batches."""
-    deltas = read_batches(spark, f"{out}/deltas")
-    if deltas is None:
+    """The current product activity: the newest update of each product from both queries."""
+    events = read_batches(spark, f"{out}/events")
+    consumers = read_batches(spark, f"{out}/consumers")
+    if events is None or consumers is None:
         return spark.createDataFrame([], "productId bigint, n_events bigint, n_deletions bigint,"
                                          " n_consumers bigint, last_seq bigint")
-    return deltas.groupBy("productId").agg(
-        F.sum("n_events").cast("bigint").alias("n_events"),
-        F.sum("n_deletions").cast("bigint").alias("n_deletions"),
-        F.sum("new_consumers").cast("bigint").alias("n_consumers"),
-        F.max("last_seq").alias("last_seq"))
+    return (latest_per_key(events, ["productId"])
+            .join(latest_per_key(consumers, ["productId"]), "productId")
+            .select("productId", "n_events", F.col("n_deletions").cast("bigint"),
+                    "n_consumers", "last_seq"))

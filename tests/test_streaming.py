@@ -37,8 +37,9 @@ def test_consumer_totals_stream(spark, scratch_dir):
 
 def test_product_activity_stream(spark, scratch_dir):
     for stream in _land(spark, scratch_dir):
-        counts.product_activity_query(stream, f"{scratch_dir}/out",
-                                      f"{scratch_dir}/ck").awaitTermination()
+        for query in counts.product_activity_query(stream, f"{scratch_dir}/out",
+                                                   f"{scratch_dir}/ck"):
+            query.awaitTermination()
     got = counts.product_activity(spark, f"{scratch_dir}/out")
     valid = R.filter_valid(read_table(spark, sf_dir("sf0.01"), "order_events"))
     want = valid.groupBy("productId").agg(
