@@ -151,15 +151,26 @@ def rate_events(tx: DataFrame, order_by: Sequence[str] = ("seq",), mode: str = "
 
 
 def rate_transactions(tx: DataFrame, order_by: Sequence[str] = ("seq",),
-                      mode: str = "running",
-                      block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+                      mode: str = "running", block_width: int = DEFAULT_BLOCK_WIDTH,
+                      unique_order: bool = False) -> DataFrame:
     """The parse stage's rating: one rated row per valid event, all input columns kept.
 
     Only ``baseConsumer.rating`` changes. The result does not depend on how the
     input is partitioned.
+
+    With ``unique_order=True`` (the order columns identify a row, as ``seq`` or
+    ``(file_path, line_no)`` do) the rating is computed on a narrow projection
+    (order key, consumer, product, change type) and joined back to the whole
+    rows once, so wide rows cross the network once instead of twice.
     """
-    rated = rate_events(tx, order_by, mode, block_width)
-    return apply_rating(rated).select(*tx.columns)
+    if not unique_order:
+        return apply_rating(rate_events(tx, order_by, mode, block_width)).select(*tx.columns)
+    valid = filter_valid(tx)
+    narrow = valid.select(*order_by, F.struct(F.col(CONSUMER).alias("consumerId"))
+                          .alias("baseConsumer"), PRODUCT, CHANGE_TYPE)
+    ratings = rate_events(narrow, order_by, mode, block_width).select(
+        *order_by, F.col("rating").alias("_rating"))
+    return apply_rating(valid.join(ratings, list(order_by)), "_rating").select(*tx.columns)
 
 
 def interactions(rated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

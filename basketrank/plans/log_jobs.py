@@ -65,7 +65,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_parsed(parsed: DataFrame, mode: str = "running") -> DataFrame:
     """Rated events of a parsed month log, in (file_path, line_no) order."""
-    return R.rate_transactions(parsed, LINE_ORDER, mode)
+    return R.rate_transactions(parsed, LINE_ORDER, mode, unique_order=True)
 
 
 def parse_and_rate(lines: DataFrame, out: str, mode: str = "running") -> DataFrame:

@@ -80,7 +80,7 @@ def apply_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 def rated_order_events(spark: SparkSession, folder: str, mode: str = "running") -> DataFrame:
     """All rated order events (all columns, ``baseConsumer.rating`` replaced)."""
-    return R.rate_transactions(_events(spark, folder), ["seq"], mode)
+    return R.rate_transactions(_events(spark, folder), ["seq"], mode, unique_order=True)
 
 
 def rate_order_events(spark: SparkSession, folder: str, log_path: str | None = None

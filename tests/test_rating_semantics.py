@@ -139,3 +139,11 @@ def test_scale_rating_column(spark):
     df = spark.createDataFrame([(0.5, True), (1.0, False), (0.2000001, False)],
                                "rp float, deleted boolean")
     assert [r[0] for r in df.select(scale_rating("rp", "deleted")).collect()] == [1, 5, 2]
+
+
+def test_narrow_rating_joined_back_equals_whole_rows(golden):
+    order = ["file_path", "line_no"]
+    whole = R.rate_transactions(golden, order)
+    narrow = R.rate_transactions(golden, order, unique_order=True)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, narrow.collect()))
+    assert narrow.columns == golden.columns
