@@ -24,8 +24,9 @@ def _parsed(lines: DataFrame, line_col: str) -> DataFrame:
     with_struct = lines.withColumn("_parsed", parse_json_text(F.col(line_col)))
     typed, bad = typed_record(F.col("_parsed"))
     reason = rejection_reason(F.col(line_col), F.col("_parsed"), bad)
-    row = F.struct(*[F.col(c) for c in lines.columns], *typed, reason.alias("_reason"))
-    return with_struct.select(F.inline(F.array(row)))
+    projected = with_struct.select(*lines.columns, *typed, reason.alias("_reason"))
+    row = F.struct(*[F.col(c) for c in projected.columns])
+    return projected.select(F.inline(F.array(row)))
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line",
