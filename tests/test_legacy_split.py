@@ -43,6 +43,7 @@ def _model(lines, size, last):
 
 
 def test_matches_model(spark):
+    # Made-up month log of two files with random consumers, products and deletions.
     rnd = random.Random(11)
     lines = []
     for f in ("Logs/v1/2024/01/a.log", "Logs/v1/2024/01/b.log"):

@@ -18,6 +18,7 @@ def _write(root, rel, data: bytes):
 
 @pytest.fixture()
 def tree(scratch_dir):
+    # A made-up log tree: CRLF, no final newline, gzip, hidden files, another month.
     root = os.path.join(scratch_dir, "root")
     _write(root, "Logs/v1/2018/01/01/a.log", b"a1\r\na2\r\n")
     _write(root, "Logs/v1/2018/01/02/h/b.txt", b"b1\nb2")

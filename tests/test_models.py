@@ -13,6 +13,7 @@ from basketrank.plans.model_jobs import build_models
 
 
 def _interactions(spark, n=400, seed=3, segments=("a", "b", "c")):
+    """Made-up ratings of random consumers and 64-bit product ids in three segments."""
     rnd = random.Random(seed)
     rows = []
     for _ in range(n):

@@ -5,6 +5,7 @@ import pytest
 from basketrank.sources.transactions import (RejectedLinesError, parse_transactions,
                                              quarantine)
 
+# Made-up log lines, one per input form the parser must accept or reject.
 ACCEPTED = {
     "plain": ('{"eventId":"a","orderId":7,"productId":5}', {"eventId": "a", "orderId": 7}),
     "int as text": ('{"orderId":"7"}', {"orderId": 7}),

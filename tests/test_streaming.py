@@ -63,6 +63,7 @@ def test_log_stream_equals_batch_scan(spark, scratch_dir):
     root = os.path.join(scratch_dir, "tree")
     month = os.path.join(root, "Logs/v1/2019/03")
     os.makedirs(month)
+    # Made-up log files landing one at a time.
     files = {"d1/a.log": "a1\na2\n", "d2/b.txt": "b1\r\nb2\r\n", "_hidden.log": "h\n",
              "c.log": "c1\n\nc3\n"}
     for wave, (name, text) in enumerate(files.items()):
