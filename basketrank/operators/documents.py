@@ -115,7 +115,7 @@ def generation_inventory(docs: DataFrame, gap_ms: int = HOUR_MS) -> DataFrame:
               .groupBy("_run", "collection").agg(
                   F.count(F.lit(1)).alias("n_documents"),
                   F.countDistinct("consumerId").alias("n_consumers"),
-                  F.count_distinct(F.hash(identity), identity).alias("n_identities")))
+                  F.count_distinct(identity).alias("n_identities")))
     return counts.join(runs, "_run").select("run_start", "run_end", "collection",
                                             "n_documents", "n_consumers", "n_identities")
 
