@@ -167,3 +167,37 @@ SELECT l.consumerId, CAST(len(l.recommendations) AS INT) AS n_recommended,
     / len(l.recommendations) END AS share
 FROM latest l
 """
+
+GENERATION_INVENTORY_SQL = f"""
+WITH t AS (SELECT *, {_DOC_TIME} AS ts FROM recommendation_docs),
+o AS (SELECT *, CASE WHEN ts - lag(ts) OVER (ORDER BY ts) > INTERVAL 1 HOUR THEN 1 ELSE 0 END
+        AS new_run FROM t),
+r AS (SELECT *, sum(new_run) OVER (ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM o),
+b AS (SELECT run, arg_min(timestamp, ts) AS run_start, arg_max(timestamp, ts) AS run_end
+      FROM r GROUP BY run)
+SELECT run_start, run_end, collection, count(*) AS n_documents,
+       count(DISTINCT consumerId) AS n_consumers,
+       count(DISTINCT (collection, consumerId, weekDay, timeOfDay, organizationId))
+         AS n_identities
+FROM r JOIN b USING (run) GROUP BY run_start, run_end, collection
+"""
+
+RECOMMENDATION_CHURN_SQL = f"""
+WITH t AS (SELECT DISTINCT collection, consumerId, weekDay, timeOfDay, organizationId,
+                  timestamp, recommendations, {_DOC_TIME} AS ts FROM recommendation_docs),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY collection, consumerId, weekDay, timeOfDay,
+                                   organizationId ORDER BY ts DESC) AS rk,
+             list_transform(recommendations, lambda e: e.productId) AS ids FROM t),
+l AS (SELECT * FROM r WHERE rk = 1), p AS (SELECT * FROM r WHERE rk = 2)
+SELECT l.collection, l.consumerId, l.weekDay, l.timeOfDay, l.organizationId,
+  p.timestamp AS prev_timestamp, l.timestamp,
+  CAST(len(p.recommendations) AS INT) AS n_prev, CAST(len(l.recommendations) AS INT) AS n_latest,
+  CAST(len(list_intersect(list_distinct(p.ids), list_distinct(l.ids))) AS INT) AS n_common,
+  CASE WHEN len(list_distinct(list_concat(p.ids, l.ids))) > 0 THEN
+    len(list_intersect(list_distinct(p.ids), list_distinct(l.ids)))
+    / len(list_distinct(list_concat(p.ids, l.ids))) END AS jaccard,
+  p.ids[1] IS DISTINCT FROM l.ids[1] AS top_changed
+FROM l JOIN p ON l.collection = p.collection AND l.consumerId = p.consumerId
+  AND l.weekDay IS NOT DISTINCT FROM p.weekDay AND l.timeOfDay IS NOT DISTINCT FROM p.timeOfDay
+  AND l.organizationId IS NOT DISTINCT FROM p.organizationId
+"""

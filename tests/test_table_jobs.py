@@ -18,6 +18,8 @@ CASES = [
     (D.consumers_without_recommendations, D.CONSUMERS_WITHOUT_RECOMMENDATIONS_SQL),
     (D.product_recommendation_frequency, D.PRODUCT_RECOMMENDATION_FREQUENCY_SQL),
     (D.recommended_already_bought, D.RECOMMENDED_ALREADY_BOUGHT_SQL),
+    (D.generation_inventory, D.GENERATION_INVENTORY_SQL),
+    (D.recommendation_churn, D.RECOMMENDATION_CHURN_SQL),
     (P.run_summary, P.RUN_SUMMARY_SQL),
     (P.segment_profile, P.SEGMENT_PROFILE_SQL),
     (P.document_count_forecast, P.DOCUMENT_COUNT_FORECAST_SQL),
