@@ -1,13 +1,15 @@
 """Exact top-k products per consumer from factor vectors, computed in blocks.
 
 Scoring is consumers x products within a segment. Factors are packed into
-blocks of bounded size (``block_users`` consumers, ``block_items`` products),
-user blocks are joined with the item blocks of the same segment, and each block
-pair is scored with one matrix product in an Arrow batch, keeping the best
-``k`` per consumer. The per-block candidates (``k`` x item blocks per consumer)
-are then cut to ``k`` by a window. A large segment becomes many block pairs, so
-no task sees more than one block pair at a time, and no per-pair rows are ever
-materialised.
+blocks of bounded size (``block_users`` consumers, ``block_items`` products).
+Each user block is paired with every item block of its segment through an
+equi-join on (segment, item block, salt): user blocks carry the item-block ids
+of their segment, and the salt caps how many user blocks share one item block
+per join key, so a segment holding a large share of all consumers is spread
+over many keys instead of one join task. Each block pair is scored with one
+matrix product in an Arrow batch that keeps the best ``k`` per consumer; the
+candidates (``k`` x item blocks per consumer) are cut to ``k`` by a window. No
+per-(consumer, product) rows are ever materialised.
 
 Scores are float32 dot products; ties are broken by ascending product id.
 """
@@ -25,12 +27,11 @@ from basketrank.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 
-def _blocked(df: DataFrame, seg: list[str], key: str, size: int, name: str) -> DataFrame:
-    counts = df.groupBy(*seg).agg(F.count(F.lit(1)).alias("_n"))
-    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(size)))
-    tagged = df.join(counts, seg).withColumn(
-        "_blk", F.pmod(F.xxhash64(F.col(key)), n_blocks.cast("bigint")))
-    return tagged.groupBy(*seg, "_blk").agg(
+def _blocked(df: DataFrame, seg: list[str], key: str, counts: DataFrame, blocks: str,
+             name: str, block: str) -> DataFrame:
+    tagged = df.join(counts.select(*seg, blocks), seg).withColumn(
+        block, F.pmod(F.xxhash64(F.col(key)), F.col(blocks)))
+    return tagged.groupBy(*seg, block).agg(
         F.collect_list(F.struct(F.col(key).alias("key"), F.col("features"))).alias(name))
 
 
@@ -95,7 +96,8 @@ def _score_blocks(k: int, seg: list[str], user_type: pa.DataType, item_type: pa.
 
 def top_k(users: DataFrame, items: DataFrame, k: int, segment: Sequence[str] = (),
           user_col: str = "consumerId", item_col: str = "productId",
-          block_users: int = 1024, block_items: int = 4096) -> DataFrame:
+          block_users: int = 1024, block_items: int = 4096,
+          user_blocks_per_key: int = 64) -> DataFrame:
     """``segment..., user_col, recommendations`` with the ``k`` best items of the segment.
 
     ``users`` and ``items`` carry the segment columns, their key and ``features``
@@ -106,13 +108,31 @@ def top_k(users: DataFrame, items: DataFrame, k: int, segment: Sequence[str] = (
     if not segment:
         users = users.withColumn("_all", F.lit(0))
         items = items.withColumn("_all", F.lit(0))
-    ublocks = _blocked(users, seg, user_col, block_users, "users")
-    iblocks = _blocked(items, seg, item_col, block_items, "items").withColumnRenamed(
-        "_blk", "_iblk")
-    # Block pairs are few but each is a matrix product; AQE would pack them into
-    # one partition by byte size, so they are spread round-robin over the cores.
-    spread = max(1, users.sparkSession.sparkContext.defaultParallelism)
-    pairs = ublocks.join(iblocks, seg).repartition(spread)
+    # Per segment: user blocks, item blocks and a salt so that one join key holds
+    # at most ``user_blocks_per_key`` user blocks next to one item block.
+    n_users = users.groupBy(*seg).agg(F.count(F.lit(1)).alias("_nu"))
+    n_items = items.groupBy(*seg).agg(F.count(F.lit(1)).alias("_ni"))
+    sizes = n_users.join(n_items, seg).select(
+        *seg, F.ceil(F.col("_nu") / F.lit(block_users)).cast("bigint").alias("_nub"),
+        F.ceil(F.col("_ni") / F.lit(block_items)).cast("bigint").alias("_nib"))
+    sizes = sizes.withColumn("_salts", F.ceil(F.col("_nub") / F.lit(user_blocks_per_key))
+                             .cast("bigint"))
+    ublocks = _blocked(users, seg, user_col, sizes, "_nub", "users", "_blk")
+    iblocks = _blocked(items, seg, item_col, sizes, "_nib", "items", "_iblk")
+    keys = [*seg, "_iblk", "_salt"]
+    left = (ublocks.join(sizes.select(*seg, "_nib", "_salts"), seg)
+            .withColumn("_iblk", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                      F.col("_nib") - 1)))
+            .withColumn("_salt", F.pmod(F.col("_blk"), F.col("_salts")))
+            .select(*keys, "users"))
+    right = (iblocks.join(sizes.select(*seg, "_salts"), seg)
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                       F.col("_salts") - 1)))
+             .select(*keys, "items"))
+    # Block pairs are few but each is a matrix product; an explicit partition
+    # count keeps AQE from packing them into a handful of tasks by byte size.
+    spread = max(1, users.sparkSession.sparkContext.defaultParallelism) * 2
+    pairs = left.repartition(spread, *keys).join(right.repartition(spread, *keys), keys)
     fields = {f.name: f.dataType for f in users.schema.fields}
     ifields = {f.name: f.dataType for f in items.schema.fields}
     out_schema = T.StructType([T.StructField(c, fields[c]) for c in seg] + [

@@ -48,7 +48,8 @@ def test_consumer_factors_solve_normal_equations(spark):
         assert np.max(np.abs(lhs @ x[user] - rhs)) < 1e-3
 
 
-def test_top_k_equals_numpy_ranking_with_ties(spark):
+@pytest.mark.parametrize("per_key", [64, 2])
+def test_top_k_equals_numpy_ranking_with_ties(spark, per_key):
     rnd = np.random.default_rng(5)
     users = [(u, [float(v) for v in rnd.normal(size=3).astype(np.float32)]) for u in range(40)]
     items = [(p, [float(v) for v in rnd.normal(size=3).astype(np.float32)])
@@ -57,7 +58,8 @@ def test_top_k_equals_numpy_ranking_with_ties(spark):
     udf = spark.createDataFrame(users, "consumerId int, features array<float>")
     idf = spark.createDataFrame(items, "productId bigint, features array<float>")
     got = {r.consumerId: [(e.productId, e.rating) for e in r.recommendations]
-           for r in top_k(udf, idf, 7, block_users=6, block_items=9).collect()}
+           for r in top_k(udf, idf, 7, block_users=6, block_items=9,
+                          user_blocks_per_key=per_key).collect()}
     for user, uf in users:
         scores = sorted(((np.float32(np.dot(np.float64(uf), np.float64(f))), p)
                          for p, f in items), key=lambda t: (-t[0], t[1]))[:7]
