@@ -23,7 +23,18 @@ def format_run_ts(run_ts: _dt.datetime | str | None = None) -> str:
     return run_ts.strftime("%Y-%m-%d %H:%M:%S.") + f"{run_ts.microsecond // 1000:03d}"
 
 
+DOCUMENT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(\.\d{1,3})?)$"
+
+
 def document_time(col: Column | str = "timestamp") -> Column:
-    """The stored timestamp text as ``timestamp_ntz`` ('...:44.5' is later than '...:44.45')."""
+    """The stored timestamp text as ``timestamp_ntz`` ('...:44.5' is later than '...:44.45').
+
+    Built from the text's fields, so the session time zone plays no part. Text
+    not of the form ``yyyy-MM-dd HH:mm:ss[.f]``, or with out-of-range fields,
+    gives null instead of failing the job.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss[.SSS]"))
+    part = [F.regexp_extract(c, DOCUMENT_TIME_PATTERN, i) for i in range(1, 7)]
+    stamp = F.try_make_timestamp_ntz(*[p.cast("int") for p in part[:5]],
+                                     part[5].cast("decimal(16,6)"))
+    return F.when(c.rlike(DOCUMENT_TIME_PATTERN), stamp)

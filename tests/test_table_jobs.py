@@ -126,3 +126,15 @@ def test_list_audit_flags(spark):
            for r in audit_lists(df).collect()}
     assert got == {2: {"empty"}, 3: {"repeated_product"}, 4: {"unsorted"},
                    5: {"null_entry"}, 6: {"wrong_tag"}, 7: {"too_long"}}
+
+
+def test_document_time_reads_short_fractions_and_tolerates_bad_text(spark):
+    import datetime as dt
+    from basketrank.functions.timestamps import document_time
+    df = spark.createDataFrame([("2024-01-02 03:00:44.5",), ("2024-01-02 03:00:44.45",),
+                                ("2024-01-02 03:00:44",), ("garbage",), ("2024-13-02 03:00:00",)],
+                               "timestamp string")
+    got = [r[0] for r in df.select(document_time()).collect()]
+    base = dt.datetime(2024, 1, 2, 3, 0, 44)
+    assert got == [base.replace(microsecond=500000), base.replace(microsecond=450000), base,
+                   None, None]
