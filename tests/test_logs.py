@@ -127,3 +127,10 @@ def test_rated_lines_need_exactly_one_object(spark):
                                   "file_path string, line string")
     got = {r.line[:14]: r._reason for r in classify_rated_lines(lines).collect()}
     assert got == {'{"eventId":"a"': None, '{"eventId":"b"': "text after object"}
+
+
+def test_missing_month_in_line_table_fails_clearly(spark):
+    from basketrank.plans.log_jobs import month_lines
+    from conftest import sf_dir
+    with pytest.raises(L.MissingMonthError):
+        month_lines(spark, sf_dir("sf0.001"), "2407")

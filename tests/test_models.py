@@ -45,7 +45,7 @@ def test_consumer_factors_solve_normal_equations(spark):
         ymat = np.stack([y[p] for p, _ in obs])
         lhs = ymat.T @ ymat + 0.01 * len(obs) * np.eye(10)
         rhs = ymat.T @ np.array([float(r) for _, r in obs])
-        assert np.max(np.abs(lhs @ x[user] - rhs)) < 1e-3
+        assert np.max(np.abs(lhs @ x[user] - rhs)) < 1e-4
 
 
 @pytest.mark.parametrize("per_key", [64, 2])
@@ -111,3 +111,22 @@ def test_holdout_error_is_measured_on_held_out_rows(spark):
     assert row.n_unscored == row.n_test - row.n_scored
     assert 0 < row.mae <= row.rmse < 10
     assert row.mean_rating_rmse > 0
+
+
+def test_fit_als_job_satisfies_normal_equations(spark):
+    from basketrank.plans.model_jobs import fit_als
+    from basketrank.plans.rating_jobs import project_interactions
+    from conftest import sf_dir
+    folder = sf_dir("sf0.01")
+    factors = fit_als(spark, folder).collect()
+    x = {r.id: np.array(r.features, dtype=np.float64) for r in factors if r.kind == "consumer"}
+    y = {r.id: np.array(r.features, dtype=np.float64) for r in factors if r.kind == "product"}
+    obs = {}
+    for r in project_interactions(spark, folder).collect():
+        obs.setdefault(r.consumerId, []).append((r.productId, r.rating))
+    assert set(x) == set(obs)
+    for user, rows in obs.items():
+        ymat = np.stack([y[p] for p, _ in rows])
+        lhs = ymat.T @ ymat + 0.01 * len(rows) * np.eye(10)
+        rhs = ymat.T @ np.array([float(r) for _, r in rows])
+        assert np.max(np.abs(lhs @ x[user] - rhs)) < 1e-4
