@@ -130,3 +130,22 @@ def test_fit_als_job_satisfies_normal_equations(spark):
         lhs = ymat.T @ ymat + 0.01 * len(rows) * np.eye(10)
         rhs = ymat.T @ np.array([float(r) for _, r in rows])
         assert np.max(np.abs(lhs @ x[user] - rhs)) < 1e-4
+
+
+def test_top_k_job_equals_numpy_ranking_of_fitted_factors(spark):
+    from basketrank.plans.model_jobs import fit_als, recommend_top_k
+    from conftest import sf_dir
+    folder = sf_dir("sf0.01")
+    factors = fit_als(spark, folder).collect()
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in factors
+             if r.kind == "consumer"}
+    ids = np.array(sorted(r.id for r in factors if r.kind == "product"))
+    by_id = {r.id: r.features for r in factors if r.kind == "product"}
+    items = np.array([by_id[i] for i in ids], dtype=np.float64)
+    lists = {r.consumerId: [e.productId for e in r.recommendations]
+             for r in recommend_top_k(spark, folder).collect()}
+    assert set(lists) == set(users)
+    for user, vec in users.items():
+        scores = (items @ vec).astype(np.float32)
+        order = np.lexsort((ids, -scores))[:10]
+        assert lists[user] == list(ids[order])
