@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from basketrank.functions.json_text import float_text, json_field
 from basketrank.functions.timestamps import document_time, format_run_ts
-from basketrank.operators.ratings import filter_valid
 from basketrank.schema import (COLLECTION_TAG, DOCUMENT_COLUMNS, DOCUMENT_IDENTITY,
                                SEGMENT_TAGS, TOP_K)
 from basketrank.session import materialize
 
 __all__ = ["document_time", "tag_stored_documents", "to_documents", "latest_documents",
            "upsert_latest", "dedupe_documents", "generation_inventory", "churn",
-           "product_frequency", "audit_lists", "already_bought", "filter_valid"]
+           "product_frequency", "audit_lists", "already_bought"]
 
 HOUR_MS = 3_600_000
 

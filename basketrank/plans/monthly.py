@@ -23,7 +23,8 @@ from basketrank.functions.timestamps import format_run_ts
 from basketrank.operators.ratings import filter_valid
 from basketrank.plans.log_jobs import MONTH, month_lines, parse_and_rate
 from basketrank.plans.model_jobs import FAMILY_ORDER, publish_family, run_concurrently
-from basketrank.schema import DOCUMENT_COLUMNS, FAMILIES, GENERAL_COLLECTION
+from basketrank.schema import (DOCUMENT_COLUMNS, FAMILIES, GENERAL_COLLECTION,
+                               RECOMMENDATION_SCHEMA)
 from basketrank.session import work_dir
 from basketrank.sources.documents import collection_path
 from basketrank.sources.logs import compact_month_logs
@@ -108,7 +109,6 @@ def published_run(spark: SparkSession, target: str, run_id: str) -> DataFrame:
         docs = docs.select(*DOCUMENT_COLUMNS)
         out = docs if out is None else out.unionByName(docs)
     if out is None:
-        from basketrank.schema import RECOMMENDATION_SCHEMA
         return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
     return out
 

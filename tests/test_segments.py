@@ -1,6 +1,5 @@
 """Segment families on hand-made and stored data, and plan properties of the rating."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from basketrank.operators import recommend as M
