@@ -94,14 +94,17 @@ def compact_month_logs(lines: DataFrame, path: str, single_file: bool = False) -
 
 
 def read_month_log(spark: SparkSession, path: str) -> DataFrame:
-    """A month log written by :func:`compact_month_logs`, one ``line`` per row, with ``seq``.
+    """A month log written by :func:`compact_month_logs` as ``(file_path, line_no, line)``.
 
-    ``seq`` orders the lines as the log holds them (part file, then position).
+    The log is a folder of parts named in order, so ordering by part path and
+    line number reproduces the order the log was written in.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
-    return raw.select(F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
-                               F.monotonically_increasing_id()).alias("seq"),
+    raw = spark.read.text(path)
+    rows = raw.select(F.col("_metadata.file_path").alias("file_path"),
+                      F.col("_metadata.file_block_start").alias("_split"),
+                      F.monotonically_increasing_id().alias("_row"),
                       F.col("value").alias("line"))
+    return number_lines(rows)
 
 
 def number_lines(raw: DataFrame, prefix: str = "") -> DataFrame:

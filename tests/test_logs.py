@@ -1,6 +1,7 @@
 """The month log tree on disk: scan, line numbers, compaction and incremental runs."""
 
 import gzip
+import json
 import os
 
 import pytest
@@ -134,3 +135,37 @@ def test_missing_month_in_line_table_fails_clearly(spark):
     from conftest import sf_dir
     with pytest.raises(L.MissingMonthError):
         month_lines(spark, sf_dir("sf0.001"), "2407")
+
+
+def test_command_line_stages(spark, scratch_dir):
+    from basketrank.__main__ import main
+    root = os.path.join(scratch_dir, "cli")
+    # A made-up month of order events in two files.
+    events = [json.dumps({"eventId": str(i), "baseConsumer": {"consumerId": i % 4},
+                          "productId": 10 + i % 3,
+                          "eventDateBlock": {"weekDay": 1 + i % 2, "timeOfDay": "NIGHT"},
+                          "organizationId": 1}) for i in range(40)]
+    _write(root, "Logs/v1/2024/01/01/a.log", ("\n".join(events[:25]) + "\n").encode())
+    _write(root, "Logs/v1/2024/01/02/b.log", ("\n".join(events[25:]) + "\nnull\n").encode())
+    assert main(["concat", "2401", root]) == 0
+    assert main(["parse", "2401", root]) == 0
+    rated = spark.read.json(os.path.join(root, "2401ratings", "ratings"))
+    assert rated.count() == 40
+    assert spark.read.parquet(os.path.join(root, "2401ratings", "quarantine")).count() == 1
+    assert main(["model", "2401ratings", root]) == 0
+    published = os.listdir(os.path.join(root, "published", "recommendationDB"))
+    assert sorted(published) == ["userGeneralRecommendations", "userOrganizationRecommendations",
+                                 "userTimeOfDayRecommendations", "userWeekDayRecommendations"]
+
+
+def test_month_log_reads_back_in_written_order(spark, tree, scratch_dir):
+    lines = L.scan_month_logs(spark, tree, "1801").repartition(4)
+    out = os.path.join(scratch_dir, "parts.log")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        L.compact_month_logs(lines, out)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    back = L.read_month_log(spark, out).collect()
+    ordered = [r.line for r in sorted(back, key=lambda r: (r.file_path, r.line_no))]
+    assert ordered == [e[2] for e in EXPECTED]
