@@ -60,6 +60,30 @@ def document_count_forecast(spark: SparkSession, folder: str, k: int = TOP_K) ->
                              "n_documents", "n_entries")
 
 
+def segment_model_size(spark: SparkSession, folder: str, block_users: int = 1024,
+                       block_items: int = 4096) -> DataFrame:
+    """Per family and segment: the size of its model run, before anything is fitted.
+
+    ``n_consumers`` and ``n_products`` are the factor rows, ``user_blocks`` and
+    ``item_blocks`` the scoring blocks, ``block_pairs`` the matrix products of
+    the top-k step and ``scores`` the consumer-product scores it computes. The
+    general model is family ``general`` with an empty value.
+    """
+    keys = _keys(_valid(spark, folder))
+    general = keys.select(F.lit("general").alias("family"), F.lit("").alias("value"),
+                          "consumerId", "productId")
+    rows = general.unionByName(family_values(keys, keep=["consumerId", "productId"]))
+    sizes = rows.groupBy("family", "value").agg(
+        F.countDistinct("consumerId").alias("n_consumers"),
+        F.countDistinct("productId").alias("n_products"))
+    ub = F.ceil(F.col("n_consumers") / F.lit(block_users)).cast("bigint")
+    ib = F.ceil(F.col("n_products") / F.lit(block_items)).cast("bigint")
+    return sizes.select("family", "value", "n_consumers", "n_products",
+                        ub.alias("user_blocks"), ib.alias("item_blocks"),
+                        (ub * ib).alias("block_pairs"),
+                        (F.col("n_consumers") * F.col("n_products")).alias("scores"))
+
+
 def deletion_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events and the share of exact deletions per product."""
     keys = _keys(_valid(spark, folder))
@@ -208,6 +232,19 @@ SELECT CASE d.family WHEN 'general' THEN 'userGeneralRecommendations'
 FROM d JOIN p USING (family, value) GROUP BY 1
 """
 
+SEGMENT_MODEL_SIZE_SQL = _SEGMENT_ROWS + """
+, g AS (SELECT 'general' AS family, '' AS value, cid, productId FROM v
+        UNION ALL SELECT family, value, cid, productId FROM s),
+z AS (SELECT family, value, count(DISTINCT cid) AS n_consumers,
+             count(DISTINCT productId) AS n_products FROM g GROUP BY 1, 2)
+SELECT family, value, n_consumers, n_products,
+       CAST(ceil(n_consumers / 1024) AS BIGINT) AS user_blocks,
+       CAST(ceil(n_products / 4096) AS BIGINT) AS item_blocks,
+       CAST(ceil(n_consumers / 1024) * ceil(n_products / 4096) AS BIGINT) AS block_pairs,
+       n_consumers * n_products AS scores
+FROM z
+"""
+
 DELETION_RATE_BY_PRODUCT_SQL = f"""
 SELECT productId, count(*) AS n_events,
   count(*) FILTER (WHERE orderElementChangeType IS NOT DISTINCT FROM 'DELETION') AS n_deletions,

@@ -23,6 +23,7 @@ CASES = [
     (P.run_summary, P.RUN_SUMMARY_SQL),
     (P.segment_profile, P.SEGMENT_PROFILE_SQL),
     (P.document_count_forecast, P.DOCUMENT_COUNT_FORECAST_SQL),
+    (P.segment_model_size, P.SEGMENT_MODEL_SIZE_SQL),
     (P.deletion_rate_by_product, P.DELETION_RATE_BY_PRODUCT_SQL),
     (P.product_event_skew, P.PRODUCT_EVENT_SKEW_SQL),
     (P.duplicate_event_report, P.DUPLICATE_EVENT_REPORT_SQL),
