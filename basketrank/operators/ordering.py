@@ -1,9 +1,10 @@
 """Global positions without funnelling rows through one task.
 
 ``running_offsets`` gives each row the sum of ``size`` over all rows before it in
-``order_by`` order. Rows are range-partitioned on the order; each range computes
-local prefixes in parallel, and only one total per range (a table with one row
-per partition, so of known size) is prefix-summed and broadcast back.
+``order_by`` order. Rows are range-partitioned on the order and tagged with
+their range (written once, so the tag is fixed); each range computes local
+prefixes in parallel, and only one total per range (a table with one row per
+partition, so of known size) is prefix-summed and broadcast back.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from basketrank.session import materialize
+
 
 def running_offsets(df: DataFrame, order_by: Sequence[str], size: str,
                     out: str = "offset", partitions: int | None = None) -> DataFrame:
@@ -19,8 +22,10 @@ def running_offsets(df: DataFrame, order_by: Sequence[str], size: str,
     order_by = list(order_by)
     if partitions is None:
         partitions = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(partitions, *order_by).withColumn(
-        "_ro_range", F.spark_partition_id())
+    # Range bounds come from a sample whose seed changes with every execution, so
+    # the range of each row is written once and both uses below read that copy.
+    ranged = materialize(df.repartitionByRange(partitions, *order_by).withColumn(
+        "_ro_range", F.spark_partition_id()))
     before_in_range = Window.partitionBy("_ro_range").orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("_ro_local", F.coalesce(F.sum(size).over(before_in_range), F.lit(0)))

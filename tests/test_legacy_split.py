@@ -61,3 +61,22 @@ def test_matches_model(spark):
     want = _model(lines, size, last)
     assert got == want
     assert len({s for s, _ in got.values()}) == last + 1 > 1
+
+
+def test_stability_counts_match_per_split_runs(spark):
+    from pyspark.sql import functions as F
+    from basketrank.plans.log_jobs import rate_per_split, rating_stability_by_split_size
+    from conftest import sf_dir
+    folder = sf_dir("sf0.01")
+    report = {r.productId: r for r in rating_stability_by_split_size(spark, folder).collect()}
+    lines = spark.read.parquet(f"{folder}/log_lines.parquet")
+    from basketrank.sources.logs import select_month_lines
+    month = select_month_lines(lines, "2401")
+    total = month.agg(F.sum(F.octet_length("line") + 1)).first()[0]
+    for n in (2, 8):
+        size, last = text_input_splits(total, n, 32 << 20)
+        per_split = rate_per_split(month, size, last).where(
+            F.col("legacy_rating") != F.col("rating")).groupBy("productId").count().collect()
+        changed = {r.productId: r["count"] for r in per_split}
+        assert {p: r[f"changed_{n}"] for p, r in report.items() if r[f"changed_{n}"]} == changed
+    assert sum(r.n_events for r in report.values()) == rate_per_split(month, total, 0).count()
