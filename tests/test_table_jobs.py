@@ -139,3 +139,39 @@ def test_document_time_reads_short_fractions_and_tolerates_bad_text(spark):
     base = dt.datetime(2024, 1, 2, 3, 0, 44)
     assert got == [base.replace(microsecond=500000), base.replace(microsecond=450000), base,
                    None, None]
+
+
+def test_late_events_and_file_inventory_by_brute_force(spark):
+    import re
+    from basketrank.sources.transactions import parse_transactions, quarantine
+    folder = sf_dir("sf0.01")
+    rows = spark.read.parquet(f"{folder}/log_lines.parquet").collect()
+    hidden = re.compile(r"(^|/)[_.]")
+    month = [(r.file_path, r.line_no, re.sub("\r$", "", r.line)) for r in rows
+             if r.file_path.startswith("Logs/v1/2024/01/") and not hidden.search(r.file_path)]
+    lines = spark.createDataFrame(month, "file_path string, line_no bigint, line string")
+    parsed = parse_transactions(lines).collect()
+    want_late = sorted((r.file_path, r.line_no) for r in parsed if r.eventDateBlock is not None
+                       and (r.eventDateBlock.year, r.eventDateBlock.month) != (2024, 1))
+    got_late = sorted((r.file_path, r.line_no) for r in L.late_event_report(spark, folder).collect())
+    assert got_late == want_late and got_late
+    everything = spark.createDataFrame(
+        [(r.file_path, r.line_no, re.sub("\r$", "", r.line)) for r in rows],
+        "file_path string, line_no bigint, line string")
+    rejected = {}
+    for r in quarantine(everything).collect():
+        rejected[r.file_path] = rejected.get(r.file_path, 0) + 1
+    want = {}
+    for r in rows:
+        text = re.sub("\r$", "", r.line)
+        n, blank = want.get(r.file_path, (0, 0))
+        want[r.file_path] = (n + 1, blank + (text == ""))
+    got = {r.file_path: r for r in L.log_file_inventory(spark, folder).collect()}
+    assert set(got) == set(want)
+    for path, (n, blank) in want.items():
+        m = re.match(r"^Logs/v1/\d\d(\d\d)/(\d\d)/", path)
+        assert (got[path].n_lines, got[path].n_blank) == (n, blank)
+        assert got[path].n_rejected == rejected.get(path, 0)
+        assert got[path].selected == (path.startswith("Logs/v1/2024/01/")
+                                      and not hidden.search(path))
+        assert got[path].month == (m.group(1) + m.group(2) if m else None)
