@@ -175,3 +175,33 @@ def test_late_events_and_file_inventory_by_brute_force(spark):
         assert got[path].selected == (path.startswith("Logs/v1/2024/01/")
                                       and not hidden.search(path))
         assert got[path].month == (m.group(1) + m.group(2) if m else None)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rated_log_validation_by_brute_force(spark, scale):
+    folder = sf_dir(scale)
+    rows = spark.read.parquet(f"{folder}/rated_lines.parquet").collect()
+    want = {}
+    for r in rows:
+        n, bad, bad_rating, no_product = want.get(r.file_path, (0, 0, 0, 0))
+        try:
+            obj = json.loads(bytes(r.raw).decode("latin-1"))
+            ok = isinstance(obj, dict)
+        except ValueError:
+            ok = False
+        if ok:
+            consumer = obj.get("baseConsumer")
+            rating = (consumer or {}).get("rating") or 0
+            bad_rating += consumer is None or not 1 <= rating <= 5
+            no_product += (obj.get("productId") or 0) == 0
+        want[r.file_path] = (n + 1, bad + (not ok), bad_rating, no_product)
+    copies = {}
+    for r in rows:
+        copies[(r.file_path, bytes(r.raw))] = copies.get((r.file_path, bytes(r.raw)), 0) + 1
+    got = {r.file_path: r for r in L.rated_log_validation(spark, folder).collect()}
+    assert set(got) == set(want)
+    for path, (n, bad, bad_rating, no_product) in want.items():
+        repeats = n - sum(1 for (p, _) in copies if p == path)
+        assert (got[path].n_lines, got[path].n_unreadable, got[path].n_repeats,
+                got[path].n_bad_rating, got[path].n_no_product) == \
+            (n, bad, repeats, bad_rating, no_product)
