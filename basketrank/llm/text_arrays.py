@@ -49,7 +49,7 @@ def slices(batches, column: str = "text", max_bytes: int = 1 << 21, max_rows: in
         if not batch.num_rows:
             continue
         text = batch.column(batch.schema.get_field_index(column))
-        text = text.cast(pa.large_string()).fill_null("")
+        text = text.cast(pa.large_binary()).fill_null(b"")
         _, where, data = text.buffers()
         where = np.frombuffer(where, np.int64)[text.offset:text.offset + len(text) + 1]
         data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
