@@ -44,7 +44,7 @@ def double_array(entries: dict[bytes, int]):
                 ids.append(-1)
             node = children[node][byte]
         ids[node] = number
-    size = 2 * len(children) + 512
+    size = 2 * len(children) + 1024
     base, check, value = [0] * size, [-1] * size, [-1] * size
     check[0] = 0
     # Where the search for a place begins, by number of followers: places before it were

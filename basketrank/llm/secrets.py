@@ -39,7 +39,7 @@ ALPHABETS = (DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", UPPER + LOW
 
 #: Ordinary identifiers, paths and compounds: chi-squared distance from uniform use of the
 #: alphabet per symbol, and share of neighbours of different character classes.
-TEXT_DISTANCE, TEXT_CHANGES = 1.2, 0.25
+TEXT_DISTANCE, TEXT_CHANGES = 1.2, 0.3
 
 
 def _below(z: float) -> float:
