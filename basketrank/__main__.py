@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         build_models(rated, f"{root}/published", format=args.format)
     else:
         run_month(scan_month_logs(spark, root, args.name), f"{root}/runs/{args.name}",
-                  args.name)
+                  args.name, format=args.format)
     return 0
 
 

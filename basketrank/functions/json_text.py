@@ -34,4 +34,4 @@ def float_text(x: Column) -> Column:
 def json_field(name: str) -> Column:
     """``"name":<value>`` with the value JSON-encoded by Spark (strings escaped)."""
     text = F.to_json(F.struct(F.col(name)))
-    return F.regexp_extract(text, r"^\{(.*)\}$", 1)
+    return F.substring(text, F.lit(2), F.length(text) - 2)

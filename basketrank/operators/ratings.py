@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from basketrank.operators.ordering import running_offsets
 from basketrank.functions.rating import (absolute_preference, is_deletion,
                                          relative_preference, scale_rating)
 
@@ -80,20 +81,25 @@ def with_absolute_preference(counted: DataFrame) -> DataFrame:
     return counted.withColumn("ap", absolute_preference("n_cp", "n_c"))
 
 
-def order_block(order_by: Sequence[str], dtypes: dict[str, str],
-                block_width: int) -> list[Column]:
-    """Columns that cut the order into contiguous blocks, monotone in the order.
+def with_order_block(df: DataFrame, order_by: Sequence[str], block_width: int) -> DataFrame:
+    """Adds ``_block``: contiguous blocks of the order, monotone in it.
 
-    Leading non-numeric order columns are kept as they are, the first numeric one
-    is divided by ``block_width`` and later columns are dropped.
+    The first numeric order column is divided by ``block_width``. Columns before it, such
+    as a file path, start where the rows of the value before end, so that a block spans
+    many small files; that takes one row per distinct value.
     """
-    block = []
-    for i, name in enumerate(order_by):
-        if dtypes[name] in ("bigint", "int", "smallint", "tinyint"):
-            block.append(F.floor(F.col(name) / F.lit(block_width)).alias(f"_blk{i}"))
-            return block
-        block.append(F.col(name).alias(f"_blk{i}"))
-    return block
+    numeric = [i for i, name in enumerate(order_by)
+               if dict(df.dtypes)[name] in ("bigint", "int", "smallint", "tinyint")]
+    if not numeric:
+        return df.withColumn("_block", F.struct(*order_by))
+    leading, number = list(order_by[:numeric[0]]), order_by[numeric[0]]
+    if not leading:
+        return df.withColumn("_block", F.floor(F.col(number) / F.lit(block_width)))
+    ranges = df.groupBy(*leading).agg(F.min(number).alias("_from"),
+                                      (F.max(number) - F.min(number) + 1).alias("_width"))
+    ranges = running_offsets(ranges, leading, "_width", out="_start").select(*leading, "_from", "_start")
+    place = F.col("_start") + F.col(number) - F.col("_from")
+    return df.join(ranges, leading).withColumn("_block", F.floor(place / F.lit(block_width))).drop("_start", "_from")
 
 
 def with_product_max_preference(pref: DataFrame, order_by: Sequence[str] = ("seq",),
@@ -108,10 +114,8 @@ def with_product_max_preference(pref: DataFrame, order_by: Sequence[str] = ("seq
     if mode not in ("running", "global"):
         raise ValueError(f"mode must be 'running' or 'global', not {mode!r}")
     order_by = list(order_by)
-    dtypes = dict(pref.dtypes)
-    block_cols = order_block(order_by, dtypes, block_width)
-    names = [f"_blk{i}" for i in range(len(block_cols))]
-    keyed = pref.select("*", *block_cols)
+    names = ["_block"]
+    keyed = with_order_block(pref, order_by, block_width)
     kept_ap = F.when(~F.col("deleted"), F.col("ap"))
     blocks = keyed.groupBy(PRODUCT, *names).agg(F.max(kept_ap).alias("_block_max"))
     if mode == "global":

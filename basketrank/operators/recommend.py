@@ -12,12 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from basketrank.functions.timestamps import format_run_ts
 from basketrank.operators.ids import dense_ids
+from basketrank.operators.ordering import running_offsets
 from basketrank.operators.segments import segment_column
 from basketrank.operators.topk import top_k
 from basketrank.session import materialize
@@ -32,9 +34,9 @@ DEFAULT_SEED = 20180101
 class AlsSettings:
     """Model settings; only iterations and regularisation differ from ALS defaults.
 
-    ``user_blocks`` / ``item_blocks`` default to the session's parallelism (at
-    most ``MAX_BLOCKS``), so the factor blocks grow with the cluster. Fix them to
-    make lists comparable between clusters of different size.
+    Factor blocks follow the number of consumers or products: ``MIN_BLOCKS``, and one more
+    for every ``BLOCK_KEYS`` of them. The same data and seed thus give the same lists on
+    clusters of any size.
     """
     rank: int = ALS_RANK
     max_iter: int = ALS_MAX_ITER
@@ -43,12 +45,14 @@ class AlsSettings:
     user_blocks: int | None = None
     item_blocks: int | None = None
 
-    def blocks(self, spark) -> tuple[int, int]:
-        default = max(1, min(MAX_BLOCKS, spark.sparkContext.defaultParallelism))
-        return self.user_blocks or default, self.item_blocks or default
+    def blocks(self, n_users: int, n_items: int) -> tuple[int, int]:
+        return (self.user_blocks or MIN_BLOCKS + n_users // BLOCK_KEYS,
+                self.item_blocks or MIN_BLOCKS + n_items // BLOCK_KEYS)
 
 
-MAX_BLOCKS = 1024
+MIN_BLOCKS, BLOCK_KEYS = 8, 500_000
+#: ALS takes ids of 31 bits.
+MOST_IDS = 1 << 31
 
 
 def family_interactions(rated: DataFrame, family: str | None) -> DataFrame:
@@ -62,11 +66,14 @@ def family_interactions(rated: DataFrame, family: str | None) -> DataFrame:
 
 
 def fit_factors(interactions: DataFrame, segment: Sequence[str] = (),
-                settings: AlsSettings = AlsSettings()) -> tuple[DataFrame, DataFrame] | None:
+                settings: AlsSettings = AlsSettings(), most_ids: int = MOST_IDS
+                ) -> tuple[DataFrame, DataFrame] | None:
     """Fits ALS on every row (repeats are separate observations).
 
     Returns ``(users, items)`` with the segment columns, ``consumerId`` or
-    ``productId`` and ``features``; ``None`` when there is nothing to fit.
+    ``productId`` and ``features``; ``None`` when there is nothing to fit. More than
+    ``most_ids`` (segment, consumer) or (segment, product) keys are fitted in several runs
+    of whole segments; segments share nothing, so each gets the model it would get alone.
     """
     seg = list(segment)
     user_keys, item_keys = [*seg, "consumerId"], [*seg, "productId"]
@@ -76,9 +83,12 @@ def fit_factors(interactions: DataFrame, segment: Sequence[str] = (),
         user_ids = pool.submit(lambda: materialize(dense_ids(interactions, user_keys, "_uid")))
         item_ids = pool.submit(lambda: materialize(dense_ids(interactions, item_keys, "_iid")))
         users, items = user_ids.result(), item_ids.result()
+    n_users, n_items = users.count(), items.count()
+    if max(n_users, n_items) > most_ids:
+        return _fit_in_runs(interactions, users, items, seg, settings, most_ids)
     train = (interactions.join(users, user_keys).join(items, item_keys)
              .select("_uid", "_iid", F.col("rating").cast("float").alias("rating")))
-    user_blocks, item_blocks = settings.blocks(interactions.sparkSession)
+    user_blocks, item_blocks = settings.blocks(n_users, n_items)
     als = ALS(rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
               implicitPrefs=False, nonnegative=False, seed=settings.seed,
               numUserBlocks=user_blocks, numItemBlocks=item_blocks,
@@ -91,6 +101,27 @@ def fit_factors(interactions: DataFrame, segment: Sequence[str] = (),
     return user_factors, item_factors
 
 
+def _fit_in_runs(interactions: DataFrame, users: DataFrame, items: DataFrame, seg: list[str],
+                 settings: AlsSettings, most_ids: int) -> tuple[DataFrame, DataFrame]:
+    """Fits runs of segments that hold at most ``most_ids`` keys each."""
+    sizes = users.select(*seg, F.lit(1).alias("_u"), F.lit(0).alias("_i")).union(
+        items.select(*seg, F.lit(0), F.lit(1))).groupBy(*seg).agg(
+        F.greatest(F.sum("_u"), F.sum("_i")).alias("_size")) if seg else None
+    if sizes is None or not sizes.where(F.col("_size") > most_ids).isEmpty():
+        raise ValueError(f"one model has more than {most_ids} consumers or products")
+    # A segment belongs to the run in which it starts. Runs start every half limit, and a
+    # segment larger than that has a run of its own.
+    half = most_ids // 2
+    large = F.col("_size") > half
+    small = sizes.withColumn("_counted", F.when(large, 0).otherwise(F.col("_size")))
+    placed = running_offsets(small, seg, "_counted", out="_before")
+    run = F.when(large, F.to_json(F.struct(*seg))).otherwise(F.floor(F.col("_before") / half).cast("string"))
+    runs = materialize(placed.select(*seg, run.alias("_run")))
+    fitted = [fit_factors(interactions.join(runs.where(F.col("_run") == r._run), seg).drop("_run"), seg,
+                          settings, most_ids) for r in runs.select("_run").distinct().orderBy("_run").collect()]
+    return tuple(reduce(DataFrame.unionByName, part) for part in zip(*fitted))
+
+
 def recommend(interactions: DataFrame, segment: Sequence[str] = (), k: int = TOP_K,
               settings: AlsSettings = AlsSettings()) -> DataFrame:
     """``segment..., consumerId, recommendations`` for every consumer of each segment."""

@@ -51,12 +51,13 @@ def segment_profile(valid: DataFrame) -> DataFrame:
         "eventDateBlock", "organizationId", F.col("baseConsumer.consumerId").alias("consumerId"),
         "productId", F.col("orderElementChangeType").eqNullSafe("DELETION").alias("deleted")),
         keep=["consumerId", "productId", "deleted"])
-    return rows.groupBy("family", "value").agg(
-        F.count(F.lit(1)).alias("n_events"),
+    pairs = rows.groupBy("family", "value", "consumerId", "productId").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("deleted").cast("bigint")).alias("_deleted"))
+    return pairs.groupBy("family", "value").agg(
+        F.sum("_n").alias("n_events"),
         F.countDistinct("consumerId").alias("n_consumers"),
         F.countDistinct("productId").alias("n_products"),
-        F.sum(F.col("deleted").cast("bigint")).alias("n_deletions"),
-        F.countDistinct("consumerId", "productId").alias("n_pairs"))
+        F.sum("_deleted").alias("n_deletions"), F.count(F.lit(1)).alias("n_pairs"))
 
 
 def run_summary(valid: DataFrame) -> DataFrame:

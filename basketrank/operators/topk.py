@@ -1,15 +1,11 @@
 """Exact top-k products per consumer from factor vectors, computed in blocks.
 
-Scoring is consumers x products within a segment. Factors are packed into
-blocks of bounded size (``block_users`` consumers, ``block_items`` products).
-Each user block is paired with every item block of its segment through an
-equi-join on (segment, item block, salt): user blocks carry the item-block ids
-of their segment, and the salt caps how many user blocks share one item block
-per join key, so a segment holding a large share of all consumers is spread
-over many keys instead of one join task. Each block pair is scored with one
-matrix product in an Arrow batch that keeps the best ``k`` per consumer; the
-candidates (``k`` x item blocks per consumer) are cut to ``k`` by a window. No
-per-(consumer, product) rows are ever materialised.
+Scoring is consumers x products within a segment. Factors are packed into blocks of
+bounded size (``block_users`` consumers, ``block_items`` products). A group of user
+blocks meets all item blocks of its segment in one task, one after another: each step is a
+matrix product, after which every consumer keeps the best ``k`` so far. So a task holds
+its consumers and one item block, and each consumer leaves it with a finished list,
+however large the catalogue is. A segment with many consumers has many groups.
 
 Scores are float32 dot products; ties are broken by ascending product id.
 """
@@ -20,12 +16,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from basketrank.functions.shipping import ship_by_value
+from basketrank.session import materialize
 
 ship_by_value(__name__)
 
+MOST_PARTITIONS = 100_000
+
 
 def _blocked(df: DataFrame, seg: list[str], key: str, counts: DataFrame, blocks: str,
              name: str, block: str) -> DataFrame:
@@ -64,40 +63,63 @@ def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     return np.take_along_axis(cols, order, axis=1)
 
 
-def _score_blocks(k: int, seg: list[str], user_type: pa.DataType, item_type: pa.DataType):
+class _Group:
+    """The consumers of one group and their best items so far."""
+
+    def __init__(self, labels: list[pa.Array]):
+        self.labels, self.keys, self.features, self.best = labels, [], [], None
+
+    def score(self, item_keys: np.ndarray, features: np.ndarray, k: int) -> None:
+        if self.best is None:
+            self.keys, self.features = np.concatenate(self.keys), np.concatenate(self.features)
+            self.best = np.empty((len(self.keys), 0), np.int64), np.empty((len(self.keys), 0), np.float32)
+        order = np.argsort(item_keys, kind="stable")
+        item_keys = item_keys[order]
+        scores = (self.features @ features[order].T).astype(np.float32)
+        columns = best_columns(scores, k)
+        items = np.hstack([self.best[0], item_keys[columns]])
+        scores = np.hstack([self.best[1], np.take_along_axis(scores, columns, axis=1)])
+        first = np.lexsort((items, -scores), axis=1)[:, :k]
+        self.best = np.take_along_axis(items, first, axis=1), np.take_along_axis(scores, first, axis=1)
+
+    def lists(self, user_type: pa.DataType, item_type: pa.DataType) -> list[pa.Array]:
+        items, scores = self.best
+        n, k = items.shape
+        entries = pa.StructArray.from_arrays(
+            [pa.array(items.ravel(), type=item_type), pa.array(scores.ravel(), type=pa.float32())],
+            names=["item", "rating"])
+        return [*(x.take(pa.array(np.zeros(n, np.int64))) for x in self.labels),
+                pa.array(self.keys, type=user_type),
+                pa.ListArray.from_arrays(np.arange(0, n * k + 1, k, dtype=np.int32), entries)]
+
+
+def _score_groups(k: int, seg: list[str], user_type: pa.DataType, item_type: pa.DataType):
     def run(batches):
+        names, group, current = [*seg, "user", "items"], None, None
         for batch in batches:
-            uoff, ukeys, ufeat = _flat(batch.column("users"))
-            ioff, ikeys, ifeat = _flat(batch.column("items"))
-            rows, users, items, scores = [], [], [], []
+            offsets, keys, features = _flat(batch.column("members"))
             for i in range(batch.num_rows):
-                u0, u1, i0, i1 = uoff[i], uoff[i + 1], ioff[i], ioff[i + 1]
-                if u1 == u0 or i1 == i0:
-                    continue
-                order = np.argsort(ikeys[i0:i1], kind="stable")
-                item_keys = ikeys[i0:i1][order]
-                s = (ufeat[u0:u1] @ ifeat[i0:i1][order].T).astype(np.float32)
-                kk = min(k, i1 - i0)
-                best = best_columns(s, kk)
-                rows.append(np.full((u1 - u0) * kk, i, dtype=np.int64))
-                users.append(np.repeat(ukeys[u0:u1], kk))
-                items.append(item_keys[best].ravel())
-                scores.append(np.take_along_axis(s, best, axis=1).ravel())
-            if not rows:
-                continue
-            idx = pa.array(np.concatenate(rows))
-            cols = [batch.column(c).take(idx) for c in seg]
-            cols += [pa.array(np.concatenate(users), type=user_type),
-                     pa.array(np.concatenate(items), type=item_type),
-                     pa.array(np.concatenate(scores), type=pa.float32())]
-            yield pa.RecordBatch.from_arrays(cols, names=[*seg, "user", "item", "score"])
+                labels = [batch.column(c).slice(i, 1) for c in seg]
+                now = *(x[0].as_py() for x in labels), batch.column("_group")[i].as_py()
+                if now != current:
+                    if group is not None and group.best is not None:
+                        yield pa.RecordBatch.from_arrays(group.lists(user_type, item_type), names=names)
+                    group, current = _Group(labels), now
+                part = slice(offsets[i], offsets[i + 1])
+                if batch.column("_item")[i].as_py():
+                    group.score(keys[part], features[part], k)
+                else:
+                    group.keys.append(keys[part])
+                    group.features.append(features[part])
+        if group is not None and group.best is not None:
+            yield pa.RecordBatch.from_arrays(group.lists(user_type, item_type), names=names)
     return run
 
 
 def top_k(users: DataFrame, items: DataFrame, k: int, segment: Sequence[str] = (),
           user_col: str = "consumerId", item_col: str = "productId",
           block_users: int = 1024, block_items: int = 4096,
-          user_blocks_per_key: int = 64) -> DataFrame:
+          blocks_per_group: int = 8) -> DataFrame:
     """``segment..., user_col, recommendations`` with the ``k`` best items of the segment.
 
     ``users`` and ``items`` carry the segment columns, their key and ``features``
@@ -108,45 +130,34 @@ def top_k(users: DataFrame, items: DataFrame, k: int, segment: Sequence[str] = (
     if not segment:
         users = users.withColumn("_all", F.lit(0))
         items = items.withColumn("_all", F.lit(0))
-    # Per segment: user blocks, item blocks and a salt so that one join key holds
-    # at most ``user_blocks_per_key`` user blocks next to one item block.
     n_users = users.groupBy(*seg).agg(F.count(F.lit(1)).alias("_nu"))
     n_items = items.groupBy(*seg).agg(F.count(F.lit(1)).alias("_ni"))
+    blocks = lambda n, size: F.ceil(F.col(n) / F.lit(size)).cast("bigint")
     sizes = n_users.join(n_items, seg).select(
-        *seg, F.ceil(F.col("_nu") / F.lit(block_users)).cast("bigint").alias("_nub"),
-        F.ceil(F.col("_ni") / F.lit(block_items)).cast("bigint").alias("_nib"))
-    sizes = sizes.withColumn("_salts", F.ceil(F.col("_nub") / F.lit(user_blocks_per_key))
-                             .cast("bigint"))
-    ublocks = _blocked(users, seg, user_col, sizes, "_nub", "users", "_blk")
-    iblocks = _blocked(items, seg, item_col, sizes, "_nib", "items", "_iblk")
-    keys = [*seg, "_iblk", "_salt"]
-    left = (ublocks.join(sizes.select(*seg, "_nib", "_salts"), seg)
-            .withColumn("_iblk", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                      F.col("_nib") - 1)))
-            .withColumn("_salt", F.pmod(F.col("_blk"), F.col("_salts")))
-            .select(*keys, "users"))
-    right = (iblocks.join(sizes.select(*seg, "_salts"), seg)
-             .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                       F.col("_salts") - 1)))
-             .select(*keys, "items"))
-    # Block pairs are few but each is a matrix product; an explicit partition
-    # count keeps AQE from packing them into a handful of tasks by byte size.
-    spread = max(1, users.sparkSession.sparkContext.defaultParallelism) * 2
-    pairs = left.repartition(spread, *keys).join(right.repartition(spread, *keys), keys)
+        *seg, blocks("_nu", block_users).alias("_nub"), blocks("_ni", block_items).alias("_nib"))
+    sizes = materialize(sizes.withColumn("_groups", blocks("_nub", blocks_per_group)))
     fields = {f.name: f.dataType for f in users.schema.fields}
-    ifields = {f.name: f.dataType for f in items.schema.fields}
+    item_type = items.schema[item_col].dataType
+    as_members = f"array<struct<key: bigint, features: {fields['features'].simpleString()}>>"
+    groups = F.sequence(F.lit(0).cast("bigint"), F.col("_groups") - 1)
+    user_rows = (_blocked(users, seg, user_col, sizes, "_nub", "members", "_block")
+                 .join(sizes.select(*seg, "_groups"), seg)
+                 .select(*seg, F.pmod("_block", "_groups").alias("_group"), F.lit(False).alias("_item"),
+                         F.col("members").cast(as_members).alias("members")))
+    item_rows = (_blocked(items, seg, item_col, sizes, "_nib", "members", "_block")
+                 .join(sizes.select(*seg, "_groups"), seg)
+                 .select(*seg, F.explode(groups).alias("_group"), F.lit(True).alias("_item"),
+                         F.col("members").cast(as_members).alias("members")))
+    # One partition per group, so that the work spreads by its amount and not by its bytes.
+    count = sizes.agg(F.sum("_groups")).first()[0] or 1
+    keys = [*seg, "_group"]
+    dealt = user_rows.union(item_rows).repartition(int(min(count, MOST_PARTITIONS)), *keys).sortWithinPartitions(
+        *keys, "_item")
+    entry = T.StructType([T.StructField("item", item_type), T.StructField("rating", T.FloatType())])
     out_schema = T.StructType([T.StructField(c, fields[c]) for c in seg] + [
-        T.StructField("user", fields[user_col]), T.StructField("item", ifields[item_col]),
-        T.StructField("score", T.FloatType())])
+        T.StructField("user", fields[user_col]), T.StructField("items", T.ArrayType(entry))])
     arrow = {T.IntegerType(): pa.int32(), T.LongType(): pa.int64()}
-    scored = pairs.mapInArrow(
-        _score_blocks(k, seg, arrow[fields[user_col]], arrow[ifields[item_col]]), out_schema)
-    best = Window.partitionBy(*seg, "user").orderBy(F.col("score").desc(), F.col("item").asc())
-    kept = scored.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k)
-    lists = kept.groupBy(*seg, "user").agg(F.sort_array(F.collect_list(
-        F.struct("_rank", F.col("item").alias(item_col), F.col("score").alias("rating")))
-    ).alias("_ranked"))
-    result = lists.select(*seg, F.col("user").alias(user_col), F.transform(
-        "_ranked", lambda e: F.struct(e[item_col].alias(item_col),
-                                      e["rating"].alias("rating"))).alias("recommendations"))
+    lists = dealt.mapInArrow(_score_groups(k, seg, arrow[fields[user_col]], arrow[item_type]), out_schema)
+    named = f"array<struct<{item_col}: {item_type.simpleString()}, rating: float>>"
+    result = lists.select(*seg, F.col("user").alias(user_col), F.col("items").cast(named).alias("recommendations"))
     return result.drop("_all") if not segment else result

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketrank.operators import ratings as R
-from basketrank.operators.ordering import running_offsets
 from basketrank.schema import TRANSACTION_FIELDS
 from basketrank.session import materialize, work_dir
 from basketrank.sources import logs as L
@@ -126,7 +125,9 @@ def read_rated_log(spark: SparkSession, folder: str, view: str = "rated_events")
     lines = _rated_lines(spark, folder)
     classified = classify_rated_lines(lines)
     unreadable = classified.where(F.col("_reason").isNotNull())
-    log.info("unreadable rated-log lines set aside: %d", unreadable.count())
+    aside = f"{work_dir(spark, 'rated-log-quarantine')}/lines"
+    unreadable.select("file_path", "line", F.col("_reason").alias("reason")).write.parquet(aside)
+    log.info("%d unreadable rated-log lines set aside in %s", spark.read.parquet(aside).count(), aside)
     rated = classified.where(F.col("_reason").isNull()).select("file_path", *TRANSACTION_FIELDS)
     rated.createOrReplaceTempView(view)
     return rated
@@ -165,93 +166,6 @@ def rated_log_dedupe(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("copies"))
 
 
-def text_input_splits(total_bytes: int, min_splits: int = 2, block_bytes: int = 32 << 20
-                      ) -> tuple[int, int]:
-    """(split size, index of the last split) of a Hadoop text input over one file.
-
-    The goal size is the file size over the requested number of splits, capped
-    by the block size; full splits are cut while more than 1.1 split sizes
-    remain, and the rest forms the last split.
-    """
-    size = max(1, min(max(total_bytes // max(min_splits, 1), 1), block_bytes))
-    remaining, count = total_bytes, 0
-    while remaining / size > 1.1:
-        count += 1
-        remaining -= size
-    return size, count if remaining > 0 else max(count - 1, 0)
-
-
-def _placed_events(lines: DataFrame) -> DataFrame:
-    """Parsed valid events with counts, ``ap`` and the byte offset ``_start`` of their line."""
-    sized = lines.withColumn("_bytes", F.octet_length("line") + 1)
-    placed = running_offsets(sized, LINE_ORDER, "_bytes", out="_start")
-    parsed = parse_transactions(placed, on_error="drop",
-                                keep=("file_path", "line_no", "_start"))
-    return R.with_absolute_preference(R.attach_counts(parsed))
-
-
-def _split_of(split_bytes: int, last_split: int):
-    return F.when(F.col("_start") == 0, F.lit(0)).otherwise(F.least(
-        F.floor((F.col("_start") - 1) / F.lit(split_bytes)), F.lit(last_split))).cast("bigint")
-
-
-def _legacy_rating(events: DataFrame, split_bytes: int, last_split: int, out: str
-                   ) -> DataFrame:
-    """Adds ``out``: the rating with the product maximum restarted at every split."""
-    kept = F.when(~F.col("deleted"), F.col("ap"))
-    split = f"{out}_split"
-    legacy = Window.partitionBy(split, "productId").orderBy(*LINE_ORDER)
-    rated = R.with_rating(events.withColumn(split, _split_of(split_bytes, last_split))
-                          .withColumn("max_ap", F.max(kept).over(legacy)))
-    return rated.withColumnRenamed("rating", out).drop("rp", "max_ap")
-
-
-def rate_per_split(lines: DataFrame, split_bytes: int, last_split: int) -> DataFrame:
-    """Ratings whose running product maximum restarts at every input split of the month log.
-
-    The month log is ``lines`` in file order, each followed by ``\\n``. A line
-    belongs to the split in which it starts, except that a line starting exactly
-    on a boundary is read by the split before it. Counts still cover the whole
-    month; only the maximum restarts. Returns the legacy and the current rating.
-    """
-    legacy = _legacy_rating(_placed_events(lines), split_bytes, last_split, "legacy_rating")
-    both = R.with_rating(R.with_product_max_preference(legacy, LINE_ORDER, "running"))
-    return both.select("file_path", "line_no", F.col("legacy_rating_split").alias("split"),
-                       "consumerId", "productId", "deleted", "legacy_rating", "rating")
-
-
-def rating_stability_by_split_size(spark: SparkSession, folder: str,
-                                   split_counts: tuple[int, ...] = (2, 4, 8),
-                                   block_bytes: int = 32 << 20) -> DataFrame:
-    """Per product: how many ratings the per-split rule changes for each split count.
-
-    The month log of 2401 is split as a text input asked for 2, 4 or 8 splits;
-    ``changed_<n>`` counts the product's events whose legacy rating differs from
-    the rating over one order of the whole month.
-    """
-    lines = month_lines(spark, folder)
-    total = lines.agg(F.sum(F.octet_length("line") + 1)).first()[0] or 0
-    events = (R.with_rating(R.with_product_max_preference(_placed_events(lines), LINE_ORDER,
-                                                          "running"))
-              .withColumnRenamed("rating", "_current").drop("rp", "max_ap"))
-    for n in split_counts:
-        size, last = text_input_splits(total, n, block_bytes)
-        events = _legacy_rating(events, size, last, f"_legacy_{n}")
-    return events.groupBy("productId").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        *[F.count(F.when(F.col(f"_legacy_{n}") != F.col("_current"), 1)).alias(f"changed_{n}")
-          for n in split_counts])
-
-
-def rate_per_split_legacy(spark: SparkSession, folder: str, min_splits: int = 2,
-                          block_bytes: int = 32 << 20) -> DataFrame:
-    """The older rating of month 2401, split as a text input of the one month log file."""
-    lines = month_lines(spark, folder)
-    total = lines.agg(F.sum(F.octet_length("line") + 1)).first()[0] or 0
-    size, last = text_input_splits(total, min_splits, block_bytes)
-    return rate_per_split(lines, size, last)
-
-
 # Expected results as SQL (DuckDB) over the stored tables, for the tests.
 SCAN_MONTH_LOGS_SQL = r"""
 SELECT file_path, line_no, regexp_replace(line, '\r$', '') AS line FROM log_lines

@@ -139,6 +139,10 @@ def holdout_rmse(spark: SparkSession, folder: str, seed: int = 42,
     train = inter.where(F.col("split") == "train")
     test = inter.where(F.col("split") == "test")
     factors = M.fit_factors(train.select("consumerId", "productId", "rating"))
+    if factors is None:
+        return test.agg(F.count(F.lit(1)).alias("n_test"), F.lit(0).cast("bigint").alias("n_scored"),
+                        F.count(F.lit(1)).alias("n_unscored"),
+                        *(F.lit(None).cast("double").alias(c) for c in ("rmse", "mae", "mean_rating_rmse")))
     users, items = factors
     scored = (test.join(users.withColumnRenamed("features", "uf"), "consumerId", "left")
               .join(items.withColumnRenamed("features", "itf"), "productId", "left"))

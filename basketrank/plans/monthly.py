@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
 
 from basketrank.functions.timestamps import format_run_ts
@@ -26,7 +26,7 @@ from basketrank.plans.model_jobs import FAMILY_ORDER, publish_family, run_concur
 from basketrank.schema import (DOCUMENT_COLUMNS, FAMILIES, GENERAL_COLLECTION,
                                RECOMMENDATION_SCHEMA)
 from basketrank.session import work_dir
-from basketrank.sources.documents import collection_path
+from basketrank.sources.documents import read_collection
 from basketrank.sources.logs import compact_month_logs
 from basketrank.sources.rated_log import read_rated_log
 
@@ -53,18 +53,19 @@ def _run_info(spark: SparkSession, root: str, run_ts: str | None) -> tuple[str,
             return row.run_id, row.run_ts
     except AnalysisException:
         pass
-    info = (uuid.uuid4().hex[:16], format_run_ts(run_ts))
+    info = (f"r{uuid.uuid4().hex[:15]}", format_run_ts(run_ts))
     spark.createDataFrame([info], "run_id string, run_ts string").write.mode("overwrite") \
         .json(path)
     return info
 
 
 def run_month(lines: DataFrame, root: str, yymm: str = MONTH, run_ts: str | None = None,
-              stop_after: str | None = None) -> DataFrame:
+              stop_after: str | None = None, format: str = "parquet") -> DataFrame:
     """Runs (or resumes) the month in ``root`` and returns the run's published documents.
 
     ``lines`` are the month's ``(file_path, line_no, line)`` rows. ``stop_after``
-    ends the run after the named stage, as an interrupted run would.
+    ends the run after the named stage, as an interrupted run would. ``format`` names the
+    sink: parquet, json, or mongodb, whose documents are not read back.
     """
     spark = lines.sparkSession
     run_id, ts = _run_info(spark, root, run_ts)
@@ -79,31 +80,31 @@ def run_month(lines: DataFrame, root: str, yymm: str = MONTH, run_ts: str | None
             parse_and_rate(spark.read.parquet(f"{root}/{yymm}.lines"), f"{root}/{yymm}ratings")
             _mark(spark, root, stage)
         if stage == stop_after:
-            return published_run(spark, f"{root}/published", run_id)
+            return published_run(spark, f"{root}/published", run_id, format)
     families = [f or "general" for f in FAMILY_ORDER]
     if stop_after in families:
         families = families[:families.index(stop_after) + 1]
     pending = [f for f in families if not _stage_done(spark, root, f)]
-    run_concurrently([lambda f=f: _publish_stage(spark, root, yymm, f, ts, run_id)
+    run_concurrently([lambda f=f: _publish_stage(spark, root, yymm, f, ts, run_id, format)
                       for f in pending])
-    return published_run(spark, f"{root}/published", run_id)
+    return published_run(spark, f"{root}/published", run_id, format)
 
 
 def _publish_stage(spark: SparkSession, root: str, yymm: str, stage: str, ts: str,
-                   run_id: str) -> None:
+                   run_id: str, format: str) -> None:
     family = None if stage == "general" else stage
     rated = filter_valid(read_rated_log(spark, f"{root}/{yymm}ratings/ratings"))
-    publish_family(rated, family, f"{root}/published", ts, run_id=run_id)
+    publish_family(rated, family, f"{root}/published", ts, run_id=run_id, format=format)
     _mark(spark, root, stage)
 
 
-def published_run(spark: SparkSession, target: str, run_id: str) -> DataFrame:
+def published_run(spark: SparkSession, target: str, run_id: str, format: str = "parquet") -> DataFrame:
     """The documents one run stored in the four file collections."""
     out = None
-    for family in FAMILY_ORDER:
+    for family in FAMILY_ORDER if format != "mongodb" else ():
         collection = GENERAL_COLLECTION if family is None else FAMILIES[family][2]
         try:
-            docs = spark.read.parquet(f"{collection_path(target, collection)}/run={run_id}")
+            docs = read_collection(spark, target, collection, format).where(F.col("run") == run_id)
         except AnalysisException:
             continue
         docs = docs.select(*DOCUMENT_COLUMNS)

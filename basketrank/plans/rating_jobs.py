@@ -124,7 +124,7 @@ def segment_slice(spark: SparkSession, folder: str, family: str = "weekDay",
 
 def distinct_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Weekdays, time-of-day labels and organizations among rated events."""
-    return _distinct_segments(rated_order_events(spark, folder))
+    return _distinct_segments(R.filter_valid(_events(spark, folder)))
 
 
 def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,8 +56,11 @@ def document_count_forecast(spark: SparkSession, folder: str, k: int = TOP_K) ->
     names = F.create_map(F.lit("general"), F.lit(GENERAL_COLLECTION),
                          *[x for name, (_, _, coll) in FAMILIES.items()
                            for x in (F.lit(name), F.lit(coll))])
-    return per_family.select(names[F.col("family")].alias("collection"),
-                             "n_documents", "n_entries")
+    # Collections without any document are listed with zeros.
+    listed = spark.createDataFrame([(family,) for family in ("general", *FAMILIES)], "family string")
+    return listed.join(per_family, "family", "left").select(
+        names[F.col("family")].alias("collection"),
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_documents", "n_entries")))
 
 
 def segment_model_size(spark: SparkSession, folder: str, block_users: int = 1024,
@@ -111,13 +114,13 @@ def product_event_skew(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
     """Event ids in two or more rows, with their seq range and whether the copies agree."""
     events = read_table(spark, folder, "order_events")
-    content = F.struct(*[F.col(c) for c in events.columns if c != "seq"])
-    grouped = events.where(F.col("eventId").isNotNull()).groupBy("eventId").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"), F.min(content).alias("_lo"), F.max(content).alias("_hi"))
-    return grouped.where(F.col("copies") >= 2).select(
-        "eventId", "copies", "first_seq", "last_seq",
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_content"))
+    # Rows are compared by two 64-bit hashes of their content, so no whole row is shuffled.
+    content = [F.to_json(F.struct(*(c for c in events.columns if c != "seq")), {"ignoreNullFields": "false"})]
+    hashed = events.where(F.col("eventId").isNotNull()).select(
+        "eventId", "seq", F.xxhash64(*content).alias("_a"), F.xxhash64(F.lit(1), *content).alias("_b"))
+    return hashed.groupBy("eventId").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+        ((F.min("_a") == F.max("_a")) & (F.min("_b") == F.max("_b"))).alias("same_content")).where("copies >= 2")
 
 
 def segment_label_audit(spark: SparkSession, folder: str) -> DataFrame:

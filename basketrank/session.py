@@ -7,6 +7,7 @@ cluster is a shared filesystem path (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.match(r"local(\[|$)", sc.master) and re.match("file:|/", warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share; "
+                             f"{warehouse} is local to each machine")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -65,4 +69,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/basketrank/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    # The copy serves results that are read later, so it goes when the application ends.
+    jvm = df.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return df.sparkSession.read.parquet(path)

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from basketrank.schema import DATABASE, DOCUMENT_COLUMNS, RECOMMENDATION_SCHEMA
+from basketrank.schema import COLLECTION_TAG, DATABASE, DOCUMENT_COLUMNS, RECOMMENDATION_SCHEMA
 
 
 def collection_path(target: str, collection: str) -> str:
@@ -22,12 +22,27 @@ def collection_path(target: str, collection: str) -> str:
 
 def mongodb_options(collection: str, uri: str | None = None) -> dict[str, str]:
     """Connector options for one collection, majority write acknowledgement."""
-    options = {"database": DATABASE, "collection": collection, "writeConcern.w": "majority"}
+    options = {"database": DATABASE, "collection": collection, "writeConcern.w": "majority",
+               "operationType": "replace", "idFieldList": "_id"}
     if uri:
         options["connection.uri"] = uri
     return options
 
 
+def stored_fields(docs: DataFrame, collection: str) -> DataFrame:
+    """The fields of a stored document: the consumer, the list, the collection's own tag, the time."""
+    tag = COLLECTION_TAG[collection]
+    return docs.select("consumerId", "recommendations", *([tag] if tag else []), "timestamp")
+
+
+def document_id(run_id: str, collection: str) -> Column:
+    """One id per run, collection, segment and consumer: a repeated write replaces the document."""
+    tag = COLLECTION_TAG[collection]
+    parts = [F.lit(run_id), F.lit(collection), *([F.col(tag).cast("string")] if tag else []),
+             F.col("consumerId").cast("string")]
+    return F.to_json(F.array(*parts))
+
+
 def write_recommendations(docs: DataFrame, collection: str, target: str,
                           format: str = "parquet", uri: str | None = None,
                           run_id: str | None = None) -> str:
@@ -37,10 +52,12 @@ def write_recommendations(docs: DataFrame, collection: str, target: str,
     run id again replaces that generation only, so a retried run never stores a
     document twice while earlier runs stay untouched.
     """
-    run_id = run_id or uuid.uuid4().hex[:16]
+    run_id = run_id or f"r{uuid.uuid4().hex[:15]}"
     rows = docs.select(*[c for c in DOCUMENT_COLUMNS if c in docs.columns])
+    if format != "parquet":
+        rows = stored_fields(rows, collection)
     if format == "mongodb":
-        (rows.write.format("mongodb").mode("append")
+        (rows.withColumn("_id", document_id(run_id, collection)).write.format("mongodb").mode("append")
          .options(**mongodb_options(collection, uri)).save())
         return run_id
     if format not in ("parquet", "json"):
@@ -57,4 +74,5 @@ def read_collection(spark: SparkSession, target: str, collection: str,
     if format == "json":
         reader = reader.schema(T.StructType(RECOMMENDATION_SCHEMA.fields
                                             + [T.StructField("run", T.StringType())]))
-    return reader.format(format).load(collection_path(target, collection))
+    docs = reader.format(format).load(collection_path(target, collection))
+    return docs if format == "parquet" else docs.withColumn("collection", F.lit(collection))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from basketrank.operators.ordering import running_offsets
 
@@ -70,13 +70,13 @@ def scan_month_logs(spark: SparkSession, root: str, yymm: str) -> DataFrame:
 
 
 def month_log_positions(lines: DataFrame) -> DataFrame:
-    """``(pos, line)``: 1-based position in the month log, files in byte order of path."""
-    files = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"),
-                                           F.min("line_no").alias("_first_line"))
-    files = running_offsets(files, ["file_path"], "_n", out="_before")
-    return (lines.join(files.select("file_path", "_before", "_first_line"), "file_path")
-            .select((F.col("_before") + F.col("line_no") - F.col("_first_line") + 1)
-                    .cast("bigint").alias("pos"), "line"))
+    """``(pos, line)``: 1-based position in the month log, files in byte order of path.
+
+    Lines are counted, so gaps in ``line_no`` leave none in the positions.
+    """
+    counted = running_offsets(lines.select("file_path", "line_no", "line", F.lit(1).alias("_one")),
+                              ["file_path", "line_no"], "_one", out="_before")
+    return counted.select((F.col("_before") + 1).alias("pos"), "line")
 
 
 def compact_month_logs(lines: DataFrame, path: str, single_file: bool = False) -> None:
@@ -100,7 +100,7 @@ def read_month_log(spark: SparkSession, path: str) -> DataFrame:
     line number reproduces the order the log was written in.
     """
     raw = spark.read.text(path)
-    rows = raw.select(F.col("_metadata.file_path").alias("file_path"),
+    rows = raw.select(plain_path(F.col("_metadata.file_path")).alias("file_path"),
                       F.col("_metadata.file_block_start").alias("_split"),
                       F.monotonically_increasing_id().alias("_row"),
                       F.col("value").alias("line"))
@@ -127,10 +127,15 @@ def number_lines(raw: DataFrame, prefix: str = "") -> DataFrame:
                     "line"))
 
 
+def plain_path(uri: Column) -> Column:
+    """A file's path as it was named; Spark reports it with special characters as %XX."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def text_rows(text: DataFrame, folder: str) -> DataFrame:
     """Rows of a text scan with the path relative to the tree root, split and row id."""
     return text.select(
-        F.regexp_extract(F.input_file_name(), f".*({folder}.*)$", 1).alias("file_path"),
+        F.regexp_extract(plain_path(F.input_file_name()), f".*({folder}.*)$", 1).alias("file_path"),
         F.input_file_block_start().alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
         strip_cr("value").alias("line")).where(~F.col("file_path").rlike(HIDDEN_PATH))
@@ -144,7 +149,7 @@ def stage_new_files(landed: DataFrame, log_root: str, run_id: str | None = None)
     ``<log_root>/lines/run=<run_id>``. Nothing is visible before :func:`commit_run`.
     """
     spark = landed.sparkSession
-    run_id = run_id or uuid.uuid4().hex[:16]
+    run_id = run_id or f"r{uuid.uuid4().hex[:15]}"
     taken = taken_files(spark, log_root)
     fresh = landed.join(taken.select("file_path"), "file_path", "left_anti") \
         if taken is not None else landed

@@ -1,12 +1,11 @@
 """Rating order events that arrive as a stream.
 
-A rating depends on counts over the whole month, so every new batch can change
-earlier ratings. Each micro-batch therefore (1) stores its events, (2) adds its
-per-pair, per-consumer and per-product count deltas to state tables, and (3)
-re-rates the month so far from the stored events and the summed state. The
-interim ratings of a batch are those the month would get if it ended there;
-after the last event they equal the batch running-mode ratings. All tables
-are per-batch folders, so a batch replayed after a restart replaces itself.
+A rating depends on counts over the whole month, so every new batch can change earlier
+ratings. A micro-batch therefore only stores its events and its count deltas per
+(consumer, product) and per consumer; its cost depends on its own size. Ratings are
+computed when they are read, from the stored events and the summed counts: those of the
+month so far, equal to the batch job's once all events have come. All tables are
+per-batch folders, so a batch replayed after a restart replaces itself.
 """
 
 from __future__ import annotations
@@ -21,55 +20,39 @@ from basketrank.operators import ratings as R
 from basketrank.streaming.batches import read_batches, write_batch
 
 
-def _state(spark: SparkSession, table: str, upto: int, keys: list[str], value: str
-           ) -> DataFrame:
-    return (read_batches(spark, table, before=upto + 1).groupBy(*keys)
-            .agg(F.sum(value).cast("bigint").alias(value)))
-
-
-def _rate_batch(out: str, order_by: Sequence[str], block_width: int):
+def _store_batch(out: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         write_batch(batch, f"{out}/events", batch_id)
-        valid = R.filter_valid(spark.read.parquet(f"{out}/events/batch={batch_id}")).select(
-            F.col("baseConsumer.consumerId").alias("consumerId"), "productId",
-            is_deletion().alias("deleted"))
+        valid = R.filter_valid(batch.sparkSession.read.parquet(f"{out}/events/batch={batch_id}")).select(
+            F.col("baseConsumer.consumerId").alias("consumerId"), "productId")
         write_batch(valid.groupBy("consumerId", "productId").agg(
             F.count(F.lit(1)).alias("n_cp")), f"{out}/pairs", batch_id)
         write_batch(valid.groupBy("consumerId").agg(F.count(F.lit(1)).alias("n_c")),
                     f"{out}/consumers", batch_id)
-        write_batch(valid.groupBy("productId").agg(
-            F.count(F.lit(1)).alias("n_events"),
-            F.sum(F.col("deleted").cast("bigint")).alias("n_deletions")),
-            f"{out}/products", batch_id)
-        month = R.filter_valid(read_batches(spark, f"{out}/events", before=batch_id + 1)
-                               .drop("batch"))
-        pairs = _state(spark, f"{out}/pairs", batch_id, ["consumerId", "productId"], "n_cp")
-        totals = _state(spark, f"{out}/consumers", batch_id, ["consumerId"], "n_c")
-        counted = (month.withColumn("consumerId", F.col("baseConsumer.consumerId"))
-                   .withColumn("deleted", is_deletion())
-                   .join(pairs.join(totals, "consumerId"), ["consumerId", "productId"]))
-        scored = R.with_rating(R.with_product_max_preference(
-            R.with_absolute_preference(counted), order_by, "running", block_width))
-        write_batch(R.apply_rating(scored).select(*month.columns), f"{out}/rated", batch_id)
     return run
 
 
 def rating_query(events: DataFrame, out: str, checkpoint: str,
-                 order_by: Sequence[str] = ("seq",), available_now: bool = True,
-                 block_width: int = R.DEFAULT_BLOCK_WIDTH) -> StreamingQuery:
-    """Starts rating the order-event stream ``events`` into ``out``."""
-    writer = (events.writeStream.foreachBatch(_rate_batch(out, list(order_by), block_width))
+                 available_now: bool = True) -> StreamingQuery:
+    """Starts storing the order-event stream ``events`` and its counts in ``out``."""
+    writer = (events.writeStream.foreachBatch(_store_batch(out))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def current_ratings(spark: SparkSession, out: str) -> DataFrame | None:
-    """The ratings of the newest finished batch (the whole month once it is complete)."""
-    rated = read_batches(spark, f"{out}/rated")
-    if rated is None:
+def current_ratings(spark: SparkSession, out: str, order_by: Sequence[str] = ("seq",),
+                    block_width: int = R.DEFAULT_BLOCK_WIDTH) -> DataFrame | None:
+    """The ratings of all events that came so far; ``None`` before the first batch."""
+    events = read_batches(spark, f"{out}/events")
+    if events is None:
         return None
-    last = rated.select(F.max("batch")).scalar()
-    return rated.where(F.col("batch") == last).drop("batch")
+    month = R.filter_valid(events.drop("batch"))
+    pairs = read_batches(spark, f"{out}/pairs").groupBy("consumerId", "productId").agg(F.sum("n_cp").alias("n_cp"))
+    totals = read_batches(spark, f"{out}/consumers").groupBy("consumerId").agg(F.sum("n_c").alias("n_c"))
+    counted = (month.withColumn("consumerId", F.col("baseConsumer.consumerId")).withColumn("deleted", is_deletion())
+               .join(pairs.join(totals, "consumerId"), ["consumerId", "productId"]))
+    scored = R.with_rating(R.with_product_max_preference(
+        R.with_absolute_preference(counted), order_by, "running", block_width))
+    return R.apply_rating(scored).select(*month.columns)

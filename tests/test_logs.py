@@ -132,7 +132,7 @@ def test_rated_lines_need_exactly_one_object(spark):
 
 def test_missing_month_in_line_table_fails_clearly(spark):
     from basketrank.plans.log_jobs import month_lines
-    from conftest import sf_dir
+    from table_checks import sf_dir
     with pytest.raises(L.MissingMonthError):
         month_lines(spark, sf_dir("sf0.001"), "2407")
 

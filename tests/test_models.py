@@ -59,7 +59,7 @@ def test_top_k_equals_numpy_ranking_with_ties(spark, per_key):
     idf = spark.createDataFrame(items, "productId bigint, features array<float>")
     got = {r.consumerId: [(e.productId, e.rating) for e in r.recommendations]
            for r in top_k(udf, idf, 7, block_users=6, block_items=9,
-                          user_blocks_per_key=per_key).collect()}
+                          blocks_per_group=per_key).collect()}
     for user, uf in users:
         scores = sorted(((np.float32(np.dot(np.float64(uf), np.float64(f))), p)
                          for p, f in items), key=lambda t: (-t[0], t[1]))[:7]
@@ -104,7 +104,7 @@ def test_split_is_independent_of_partitioning(spark):
 
 def test_holdout_error_is_measured_on_held_out_rows(spark):
     from basketrank.plans.model_jobs import holdout_rmse
-    from conftest import sf_dir
+    from table_checks import sf_dir
     row = holdout_rmse(spark, sf_dir("sf0.01")).first()
     assert abs(row.n_test / 12553 - 0.2) < 0.02
     assert 0 < row.n_scored <= row.n_test
@@ -116,7 +116,7 @@ def test_holdout_error_is_measured_on_held_out_rows(spark):
 def test_fit_als_job_satisfies_normal_equations(spark):
     from basketrank.plans.model_jobs import fit_als
     from basketrank.plans.rating_jobs import project_interactions
-    from conftest import sf_dir
+    from table_checks import sf_dir
     folder = sf_dir("sf0.01")
     factors = fit_als(spark, folder).collect()
     x = {r.id: np.array(r.features, dtype=np.float64) for r in factors if r.kind == "consumer"}
@@ -134,7 +134,7 @@ def test_fit_als_job_satisfies_normal_equations(spark):
 
 def test_top_k_job_equals_numpy_ranking_of_fitted_factors(spark):
     from basketrank.plans.model_jobs import fit_als, recommend_top_k
-    from conftest import sf_dir
+    from table_checks import sf_dir
     folder = sf_dir("sf0.01")
     factors = fit_als(spark, folder).collect()
     users = {r.id: np.array(r.features, dtype=np.float64) for r in factors

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from basketrank.plans.log_jobs import month_lines
 from basketrank.plans.monthly import run_month
 from basketrank.schema import DOCUMENT_IDENTITY
-from conftest import sf_dir
+from table_checks import sf_dir
 
 
 def test_resume_publishes_each_document_once(spark, scratch_dir):

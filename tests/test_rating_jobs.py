@@ -3,7 +3,7 @@
 import pytest
 
 from basketrank.plans import rating_jobs as J
-from conftest import duck_rows, rows_of, sf_dir
+from table_checks import duck_rows, rows_of, sf_dir
 
 CASES = [
     (J.valid_transactions, J.VALID_EVENTS_SQL),

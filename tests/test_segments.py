@@ -8,7 +8,7 @@ from basketrank.operators.segments import distinct_segments, slice_segment
 from basketrank.plans.model_jobs import publish_family
 from basketrank.schema import TRANSACTION_SCHEMA
 from basketrank.sources.documents import read_collection
-from conftest import duck_rows, sf_dir
+from table_checks import duck_rows, sf_dir
 
 
 def _events(spark, rows):

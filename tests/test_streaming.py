@@ -9,7 +9,7 @@ from basketrank.sources.logs import scan_month_logs
 from basketrank.sources.tables import read_table
 from basketrank.streaming import counts, ratings
 from basketrank.streaming.logs import ingested_lines, start_month_log_stream
-from conftest import rows_of, sf_dir
+from table_checks import rows_of, sf_dir
 
 
 def _land(spark, base, waves=3):
@@ -51,9 +51,8 @@ def test_product_activity_stream(spark, scratch_dir):
 
 def test_rating_stream_ends_at_batch_ratings(spark, scratch_dir):
     for stream in _land(spark, scratch_dir, waves=2):
-        ratings.rating_query(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck",
-                             block_width=997).awaitTermination()
-    got = ratings.current_ratings(spark, f"{scratch_dir}/out")
+        ratings.rating_query(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    got = ratings.current_ratings(spark, f"{scratch_dir}/out", block_width=997)
     want = R.rate_transactions(read_table(spark, sf_dir("sf0.01"), "order_events"))
     assert rows_of(got) == rows_of(want)
 

@@ -8,7 +8,7 @@ import pytest
 from basketrank.plans import document_jobs as D
 from basketrank.plans import log_jobs as L
 from basketrank.plans import report_jobs as P
-from conftest import duck_rows, rows_of, sf_dir
+from table_checks import duck_rows, rows_of, sf_dir
 
 CASES = [
     (D.tag_recommendations, D.TAG_RECOMMENDATIONS_SQL),
