@@ -46,7 +46,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """doc_id and counts of each text; a null text counts as empty.
 
     n_words; word_chars, code points in words; n_symbols, characters of #*$%&|<>;
-    n_capitals, A to Z; n_lines, lines with a word; n_dup_lines, those equal to an earlier
+    n_symbol_runs, two or more of them in a row; n_capitals, A to Z; n_lines, lines with a word; n_dup_lines, those equal to an earlier
     one; n_repeat_words, words in three-word windows that the text holds twice or more.
     """
     text = F.coalesce("text", F.lit(""))
@@ -60,7 +60,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return hashed.select(
         "doc_id", F.size("_words").cast("bigint").alias("n_words"),
         (F.length("_text") - count(r"[\x20\x09-\x0D]")).alias("word_chars"),
-        count(r"[#*$%&|<>]").alias("n_symbols"), count("[A-Z]").alias("n_capitals"),
+        count(r"[#*$%&|<>]").alias("n_symbols"),
+        count(r"[#*$%&|<>]{2,}").alias("n_symbol_runs"), count("[A-Z]").alias("n_capitals"),
         F.size("_lines").cast("bigint").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
         _covered(F.col("_windows"), 3).cast("bigint").alias("n_repeat_words"))
@@ -71,8 +72,9 @@ RULES = {
     "length": ("n_words BETWEEN 80 AND 100000", "n_words < 50"),
     "word_length": ("word_chars BETWEEN 3 * n_words AND 10 * n_words", "NOT word_chars BETWEEN 3 * n_words AND 10 * n_words"),
     "symbols": ("50 * n_symbols <= n_words", "10 * n_symbols > n_words"),
+    "symbol_runs": ("50 * n_symbol_runs <= n_words", "10 * n_symbol_runs > n_words"),
     "capitals": ("5 * n_capitals <= word_chars", "5 * n_capitals > 2 * word_chars"),
-    "repeated_lines": ("n_lines > 1 AND n_dup_lines = 0", "10 * n_dup_lines > 3 * n_lines"),
+    "repeated_lines": ("n_lines > 1 AND n_dup_lines = 0", "2 * n_dup_lines > n_lines"),
     "repeated_words": ("20 * n_repeat_words <= n_words", "10 * n_repeat_words > 3 * n_words"),
 }
 
@@ -83,33 +85,39 @@ def votes() -> Column:
                       for good, bad in RULES.values()))
 
 
-def rule_weights(patterns: dict[str, int], rounds: int = 100) -> tuple[float, list[float]]:
-    """Log odds of a good document, and the log odds that each rule's vote is right.
+def rule_weights(patterns: dict[str, int], rounds: int = 200) -> tuple[float, list[dict[str, float]]]:
+    """Log odds of a good document, and what each rule's vote adds to them.
 
     ``patterns`` counts the documents by their votes: at most three to the power of the
-    number of rules. Accuracies stay between 0.55 and 0.99, so that no rule turns round or
-    decides alone, and the share of good documents stays above one half.
+    number of rules. A rule has two accuracies: the share of good documents that it calls
+    good, and the share of bad ones that it calls bad. Most bad documents break few rules,
+    so a vote against usually weighs more than a vote for. Accuracies are kept in ranges
+    in which no rule turns round, and the share of good documents above one half.
     """
-    log_odds = lambda p: math.log(p / (1 - p))
-    prior, right = 0.8, [0.8] * len(RULES)
+    between = lambda x, low, high: min(max(x, low), high)
+    prior, good_right, bad_right = 0.8, [0.95] * len(RULES), [0.4] * len(RULES)
     for _ in range(rounds):
-        good = {v: 1 / (1 + math.exp(-_total(v, log_odds(prior), [log_odds(a) for a in right])))
-                for v in patterns}
-        total = sum(patterns.values())
-        before = prior, *right
-        prior = min(max(sum(n * good[v] for v, n in patterns.items()) / max(total, 1), 0.5), 0.99)
+        weights = _vote_weights(good_right, bad_right)
+        start = math.log(prior / (1 - prior))
+        good = {v: 1 / (1 + math.exp(-start - sum(w[x] for w, x in zip(weights, v)))) for v in patterns}
+        before = (prior, *good_right, *bad_right)
+        n_good, total = sum(n * good[v] for v, n in patterns.items()), sum(patterns.values())
+        prior = between((n_good + 8) / (total + 10), 0.5, 0.99)
         for i in range(len(RULES)):
-            cast = sum(n for v, n in patterns.items() if v[i] != "0")
-            agreed = sum(n * (good[v] if v[i] == "+" else 1 - good[v])
-                         for v, n in patterns.items() if v[i] != "0")
-            right[i] = min(max((agreed + 8) / (cast + 10), 0.55), 0.99)
-        if max(abs(a - b) for a, b in zip(before, (prior, *right))) < 1e-9:
+            seen = {(x, is_good): sum(n * (good[v] if is_good else 1 - good[v])
+                                      for v, n in patterns.items() if v[i] == x)
+                    for x in "+-" for is_good in (True, False)}
+            good_right[i] = between((seen["+", True] + 9.5) / (seen["+", True] + seen["-", True] + 10), 0.6, 0.995)
+            bad_right[i] = between((seen["-", False] + 4) / (seen["+", False] + seen["-", False] + 10),
+                                   1.5 * (1 - good_right[i]), 0.95)
+        if max(abs(a - b) for a, b in zip(before, (prior, *good_right, *bad_right))) < 1e-9:
             break
-    return log_odds(prior), [log_odds(a) for a in right]
+    return math.log(prior / (1 - prior)), _vote_weights(good_right, bad_right)
 
 
-def _total(pattern: str, prior: float, weights: list[float]) -> float:
-    return prior + sum(w * {"+": 1, "-": -1, "0": 0}[v] for v, w in zip(pattern, weights))
+def _vote_weights(good_right: list[float], bad_right: list[float]) -> list[dict[str, float]]:
+    return [{"+": math.log(g / (1 - b)), "-": math.log((1 - g) / b), "0": 0.0}
+            for g, b in zip(good_right, bad_right)]
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -124,7 +132,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     score = F.lit(prior)
     for i, weight in enumerate(weights):
         vote = F.substring("votes", i + 1, 1)
-        score = score + F.when(vote == "+", weight).when(vote == "-", -weight).otherwise(0.0)
+        score = score + F.when(vote == "+", weight["+"]).when(vote == "-", weight["-"]).otherwise(0.0)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (voted.withColumn("p_good", 1 / (1 + F.exp(-score))).withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("p_good") >= 0.5)))

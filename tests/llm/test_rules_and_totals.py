@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 
@@ -15,12 +16,13 @@ def plain_counts(text):
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
     covered = {j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(i, i + 3)}
     return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""),
+            len(re.findall(r"[#*$%&|<>]{2,}", text or "")),
             sum("A" <= c <= "Z" for c in text or ""), len(lines), len(lines) - len(set(lines)), len(covered))
 
 
 def test_counts_equal_plain_python(spark):
     rng = random.Random(8)
-    texts = [None, "", " \n ", "a", "a a a a", "a b c a b c", "x y x y x y x", "😀 é #1\n😀 é #1\n\n|", "A" * 100000]
+    texts = [None, "", " \n ", "a", "a a a a", "a b c a b c", "x y x y x y x", "😀 é #1\n😀 é #1\n\n|", "a### ##b # *%", "A" * 100000]
     texts += [" ".join(rng.choice("abcde") for _ in range(rng.randrange(60))) for _ in range(60)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, votes int")
     rows = {r.doc_id: tuple(r)[1:] for r in text_counts(docs).collect()}
@@ -34,13 +36,13 @@ def test_counts_equal_plain_python(spark):
 
 def test_weights_follow_the_rules_accuracies():
     rng = random.Random(9)
-    accuracy = [0.95, 0.9, 0.85, 0.8, 0.7, 0.6]
+    accuracy = [0.95, 0.9, 0.85, 0.8, 0.75, 0.7, 0.6]
     patterns = {}
     for _ in range(20000):
         good = rng.random() < 0.8
         vote = "".join("0" if rng.random() < 0.2 else "+" if (rng.random() < a) == good else "-" for a in accuracy)
         patterns[vote] = patterns.get(vote, 0) + 1
-    weights = rule_weights(patterns)[1]
+    weights = [w["+"] - w["-"] for w in rule_weights(patterns)[1]]
     assert len(RULES) == len(weights) and weights == sorted(weights, reverse=True)
 
 
