@@ -15,7 +15,7 @@ from basketrank.functions.json_text import float_text, json_field
 from basketrank.functions.timestamps import document_time, format_run_ts
 from basketrank.schema import (COLLECTION_TAG, DOCUMENT_COLUMNS, DOCUMENT_IDENTITY,
                                SEGMENT_TAGS, TOP_K)
-from basketrank.session import materialize
+from basketrank.sources.versions import newest_versions, next_version
 
 __all__ = ["document_time", "tag_stored_documents", "to_documents", "latest_documents",
            "upsert_latest", "dedupe_documents", "generation_inventory", "churn",
@@ -67,17 +67,19 @@ def latest_documents(docs: DataFrame) -> DataFrame:
 
 
 def upsert_latest(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Merges ``batch`` into the latest-per-identity Parquet table at ``table``, in place.
+    """Merges ``batch`` into the latest-per-identity table at ``table``; returns its new rows.
 
     A stored document is replaced when the batch holds a later one for its
     identity; new identities are inserted. Merging the same batch twice changes
-    nothing. The merged rows are checkpointed before the table is rewritten, so
-    the write never reads the files it replaces.
+    nothing. The merged rows become a new version of the table beside the old one, so a
+    crash during the write leaves the table as it was. The first batch makes the table.
     """
-    current = spark.read.parquet(table)
-    merged = materialize(latest_documents(current.unionByName(batch.select(*DOCUMENT_COLUMNS))))
-    merged.write.mode("overwrite").parquet(table)
-    return merged
+    docs = batch.select(*DOCUMENT_COLUMNS)
+    for stored in newest_versions(spark, table):
+        docs = docs.unionByName(spark.read.parquet(stored))
+    path = next_version(spark, table)
+    latest_documents(docs).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def dedupe_documents(docs: DataFrame) -> DataFrame:

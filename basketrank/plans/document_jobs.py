@@ -38,17 +38,16 @@ def upsert_latest_recommendations(spark: SparkSession, folder: str,
                                   split_at: str = "2024-01-05 00:00:00") -> DataFrame:
     """Merges the documents after ``split_at`` into a latest-per-identity table of the rest.
 
-    The table is written in place under a work folder; the merge is then applied
-    a second time to show that it is idempotent, and the table is returned.
+    The table is kept in a work folder. The merge is applied a second time to show that
+    it is idempotent, and the table is returned.
     """
     docs = _docs(spark, folder)
     at = F.to_timestamp_ntz(F.lit(split_at))
     table = f"{work_dir(spark, 'latest')}/latest"
-    D.latest_documents(docs.where(D.document_time() < at)).write.parquet(table)
+    D.upsert_latest(spark, table, docs.where(D.document_time() < at))
     batch = docs.where(D.document_time() >= at)
     D.upsert_latest(spark, table, batch)
-    D.upsert_latest(spark, table, batch)
-    return spark.read.parquet(table)
+    return D.upsert_latest(spark, table, batch)
 
 
 def dedupe_published_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from basketrank.sources.rated_log import (classify_rated_lines, decode_lines,
                                           parse_rated_lines, write_rated_log)
 from basketrank.sources.tables import read_table
 from basketrank.sources.transactions import classify_lines, parse_transactions, quarantine
+from basketrank.sources.versions import next_version
 
 log = logging.getLogger(__name__)
 MONTH = "2401"
@@ -70,16 +71,16 @@ def rate_parsed(parsed: DataFrame, mode: str = "running") -> DataFrame:
 def parse_and_rate(lines: DataFrame, out: str, mode: str = "running") -> DataFrame:
     """The parse stage: quarantine, parse, drop unusable, rate and write ``ratings`` log.
 
-    Writes ``<out>/quarantine`` and ``<out>/ratings`` (JSON lines, nulls written,
-    UTF-8, replaced on rerun) and logs rows read, rejected, dropped and rated.
+    Writes new versions of ``<out>/quarantine`` and ``<out>/ratings`` (JSON lines, nulls
+    written, UTF-8) and logs rows read, rejected, dropped and rated.
     """
     classified = materialize(classify_lines(lines))
     classified.where(F.col("_reason").isNotNull()).select(
-        *LINE_ORDER, "line", F.col("_reason").alias("reason")).write.mode("overwrite") \
-        .parquet(f"{out}/quarantine")
+        *LINE_ORDER, "line", F.col("_reason").alias("reason")).write.parquet(
+        next_version(lines.sparkSession, f"{out}/quarantine"))
     parsed = classified.where(F.col("_reason").isNull()).select(*LINE_ORDER, *TRANSACTION_FIELDS)
     rated = materialize(rate_parsed(parsed, mode))
-    write_rated_log(rated, f"{out}/ratings")
+    write_rated_log(rated, next_version(lines.sparkSession, f"{out}/ratings"))
     counts = classified.agg(F.count(F.lit(1)).alias("read"),
                             F.count("_reason").alias("rejected")).first()
     n_rated = rated.count()

@@ -15,7 +15,7 @@ from basketrank.operators.ratings import filter_valid
 from basketrank.plans.rating_jobs import rated_order_events
 from basketrank.schema import DOCUMENT_COLUMNS, FAMILIES, GENERAL_COLLECTION, TOP_K
 from basketrank.session import materialize, work_dir
-from basketrank.sources.documents import collection_path, write_recommendations
+from basketrank.sources.documents import read_collection, write_recommendations
 from basketrank.sources.rated_log import decode_lines, parse_rated_lines
 from basketrank.sources.tables import read_table
 
@@ -35,13 +35,6 @@ def run_concurrently(tasks, max_workers: int = len(FAMILY_ORDER)):
         return [f.result() for f in futures]
 
 
-def read_generation(spark: SparkSession, target: str, collection: str, run_id: str
-                    ) -> DataFrame:
-    """The documents one run stored in a Parquet collection."""
-    return spark.read.parquet(f"{collection_path(target, collection)}/run={run_id}").select(
-        *DOCUMENT_COLUMNS)
-
-
 def publish_family(rated: DataFrame, family: str | None, target: str, run_ts: str | None = None,
                    k: int = TOP_K, settings: M.AlsSettings = M.AlsSettings(),
                    format: str = "parquet", run_id: str | None = None) -> DataFrame:
@@ -51,7 +44,7 @@ def publish_family(rated: DataFrame, family: str | None, target: str, run_ts: st
     docs = M.tag_recommendations(M.recommend_family(rated, family, k, settings), family, run_ts)
     if format == "parquet":
         run_id = write_recommendations(docs, collection, target, format, run_id=run_id)
-        docs = read_generation(rated.sparkSession, target, collection, run_id)
+        docs = read_collection(rated.sparkSession, target, collection, run_id=run_id).select(*DOCUMENT_COLUMNS)
     else:
         docs = materialize(docs)
         write_recommendations(docs, collection, target, format, run_id=run_id)

@@ -3,8 +3,9 @@
 Stages run in order and each records a marker under ``<root>/_stages`` when it
 has finished; a rerun skips finished stages. The run's id and timestamp are
 fixed at the first start, and every family is written to its own generation
-folder ``run=<id>`` (replaced, not appended, when a stage is redone), so a run
-that stopped anywhere and was restarted publishes each document once.
+folder ``run=<id>``. A stage that is redone adds a newer version of its output, which
+the next stages and readers take, so a run that stopped anywhere and was restarted
+publishes each document once.
 
 Stages: ``concat`` (month log text and a line table), ``parse`` (quarantine,
 typed events, rated log), then one stage per family; the family stages are
@@ -16,7 +17,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
 from basketrank.functions.timestamps import format_run_ts
@@ -25,12 +26,15 @@ from basketrank.plans.log_jobs import MONTH, month_lines, parse_and_rate
 from basketrank.plans.model_jobs import FAMILY_ORDER, publish_family, run_concurrently
 from basketrank.schema import (DOCUMENT_COLUMNS, FAMILIES, GENERAL_COLLECTION,
                                RECOMMENDATION_SCHEMA)
-from basketrank.session import work_dir
+from basketrank.session import materialize, work_dir
 from basketrank.sources.documents import read_collection
 from basketrank.sources.logs import compact_month_logs
 from basketrank.sources.rated_log import read_rated_log
+from basketrank.sources.versions import newest_version, next_version
 
 log = logging.getLogger(__name__)
+#: What the models of all families read of a rated event.
+MODEL_INPUT = ("baseConsumer", "productId", "eventDateBlock", "organizationId")
 
 
 def _stage_done(spark: SparkSession, root: str, stage: str) -> bool:
@@ -41,7 +45,7 @@ def _stage_done(spark: SparkSession, root: str, stage: str) -> bool:
 
 
 def _mark(spark: SparkSession, root: str, stage: str) -> None:
-    spark.createDataFrame([(stage,)], "stage string").write.mode("overwrite").json(
+    spark.createDataFrame([(stage,)], "stage string").write.mode("append").json(
         f"{root}/_stages/{stage}")
 
 
@@ -54,7 +58,7 @@ def _run_info(spark: SparkSession, root: str, run_ts: str | None) -> tuple[str,
     except AnalysisException:
         pass
     info = (f"r{uuid.uuid4().hex[:15]}", format_run_ts(run_ts))
-    spark.createDataFrame([info], "run_id string, run_ts string").write.mode("overwrite") \
+    spark.createDataFrame([info], "run_id string, run_ts string").write.mode("append") \
         .json(path)
     return info
 
@@ -73,11 +77,12 @@ def run_month(lines: DataFrame, root: str, yymm: str = MONTH, run_ts: str | None
         if _stage_done(spark, root, stage):
             log.info("stage %s already finished", stage)
         elif stage == "concat":
-            compact_month_logs(lines, f"{root}/{yymm}.log")
-            lines.write.mode("overwrite").parquet(f"{root}/{yymm}.lines")
+            compact_month_logs(lines, next_version(spark, f"{root}/{yymm}.log"))
+            lines.write.parquet(next_version(spark, f"{root}/{yymm}.lines"))
             _mark(spark, root, stage)
         else:
-            parse_and_rate(spark.read.parquet(f"{root}/{yymm}.lines"), f"{root}/{yymm}ratings")
+            parse_and_rate(spark.read.parquet(newest_version(spark, f"{root}/{yymm}.lines")),
+                           f"{root}/{yymm}ratings")
             _mark(spark, root, stage)
         if stage == stop_after:
             return published_run(spark, f"{root}/published", run_id, format)
@@ -85,17 +90,18 @@ def run_month(lines: DataFrame, root: str, yymm: str = MONTH, run_ts: str | None
     if stop_after in families:
         families = families[:families.index(stop_after) + 1]
     pending = [f for f in families if not _stage_done(spark, root, f)]
-    run_concurrently([lambda f=f: _publish_stage(spark, root, yymm, f, ts, run_id, format)
-                      for f in pending])
+    if pending:
+        log_path = newest_version(spark, f"{root}/{yymm}ratings/ratings")
+        rated = materialize(filter_valid(read_rated_log(spark, log_path)).select(*MODEL_INPUT))
+        run_concurrently([lambda f=f: _publish_stage(rated, root, f, ts, run_id, format)
+                          for f in pending])
     return published_run(spark, f"{root}/published", run_id, format)
 
 
-def _publish_stage(spark: SparkSession, root: str, yymm: str, stage: str, ts: str,
-                   run_id: str, format: str) -> None:
+def _publish_stage(rated: DataFrame, root: str, stage: str, ts: str, run_id: str, format: str) -> None:
     family = None if stage == "general" else stage
-    rated = filter_valid(read_rated_log(spark, f"{root}/{yymm}ratings/ratings"))
     publish_family(rated, family, f"{root}/published", ts, run_id=run_id, format=format)
-    _mark(spark, root, stage)
+    _mark(rated.sparkSession, root, stage)
 
 
 def published_run(spark: SparkSession, target: str, run_id: str, format: str = "parquet") -> DataFrame:
@@ -103,12 +109,10 @@ def published_run(spark: SparkSession, target: str, run_id: str, format: str = "
     out = None
     for family in FAMILY_ORDER if format != "mongodb" else ():
         collection = GENERAL_COLLECTION if family is None else FAMILIES[family][2]
-        try:
-            docs = read_collection(spark, target, collection, format).where(F.col("run") == run_id)
-        except AnalysisException:
-            continue
-        docs = docs.select(*DOCUMENT_COLUMNS)
-        out = docs if out is None else out.unionByName(docs)
+        docs = read_collection(spark, target, collection, format, run_id)
+        if docs is not None:
+            docs = docs.select(*DOCUMENT_COLUMNS)
+            out = docs if out is None else out.unionByName(docs)
     if out is None:
         return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
     return out

@@ -93,7 +93,7 @@ def rate_order_events(spark: SparkSession, folder: str, log_path: str | None = N
     """
     base = log_path or work_dir(spark, "rated")
     rated = rated_order_events(spark, folder)
-    rated.write.mode("overwrite").parquet(f"{base}/rated.parquet")
+    rated.write.parquet(f"{base}/rated.parquet")
     stored = spark.read.parquet(f"{base}/rated.parquet")
     write_rated_log(stored, f"{base}/ratings.log")
     return stored

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from basketrank.schema import COLLECTION_TAG, DATABASE, DOCUMENT_COLUMNS, RECOMMENDATION_SCHEMA
+from basketrank.sources.versions import newest_versions, next_version
 
 
 def collection_path(target: str, collection: str) -> str:
@@ -48,9 +49,9 @@ def write_recommendations(docs: DataFrame, collection: str, target: str,
                           run_id: str | None = None) -> str:
     """Appends ``docs`` to ``collection`` as one generation and returns its run id.
 
-    File collections keep each generation in ``run=<run_id>``; writing the same
-    run id again replaces that generation only, so a retried run never stores a
-    document twice while earlier runs stay untouched.
+    File collections keep each generation in ``run=<run_id>``. Writing the same run id
+    again adds a newer version of that generation, and readers take the newest one, so a
+    retried run never counts a document twice while earlier runs stay untouched.
     """
     run_id = run_id or f"r{uuid.uuid4().hex[:15]}"
     rows = docs.select(*[c for c in DOCUMENT_COLUMNS if c in docs.columns])
@@ -62,17 +63,21 @@ def write_recommendations(docs: DataFrame, collection: str, target: str,
         return run_id
     if format not in ("parquet", "json"):
         raise ValueError(f"format must be parquet, json or mongodb, not {format!r}")
-    (rows.write.mode("overwrite").format(format)
-     .save(f"{collection_path(target, collection)}/run={run_id}"))
+    rows.write.format(format).save(next_version(
+        docs.sparkSession, f"{collection_path(target, collection)}/run={run_id}"))
     return run_id
 
 
 def read_collection(spark: SparkSession, target: str, collection: str,
-                    format: str = "parquet") -> DataFrame:
-    """All stored documents of one file-based collection."""
-    reader = spark.read
+                    format: str = "parquet", run_id: str = "*") -> DataFrame | None:
+    """Stored documents of one file-based collection, of all runs or one; ``None`` without any."""
+    path = collection_path(target, collection)
+    generations = newest_versions(spark, f"{path}/run={run_id}")
+    if not generations:
+        return None
+    reader = spark.read.option("basePath", path)
     if format == "json":
         reader = reader.schema(T.StructType(RECOMMENDATION_SCHEMA.fields
                                             + [T.StructField("run", T.StringType())]))
-    docs = reader.format(format).load(collection_path(target, collection))
+    docs = reader.format(format).load(generations).drop("version")
     return docs if format == "parquet" else docs.withColumn("collection", F.lit(collection))

@@ -80,7 +80,7 @@ def month_log_positions(lines: DataFrame) -> DataFrame:
 
 
 def compact_month_logs(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Writes the month log at ``path``, replacing an earlier one.
+    """Writes the month log as a new folder at ``path``.
 
     Lines are ordered by file path (byte order), then line number; blank,
     malformed and repeated lines are kept and every line ends with ``\\n``. By
@@ -90,7 +90,7 @@ def compact_month_logs(lines: DataFrame, path: str, single_file: bool = False) -
     ordered = lines.orderBy(F.col("file_path").cast("binary"), "line_no").select("line")
     if single_file:
         ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").option("lineSep", "\n").text(path)
+    ordered.write.option("lineSep", "\n").text(path)
 
 
 def read_month_log(spark: SparkSession, path: str) -> DataFrame:
@@ -146,22 +146,22 @@ def stage_new_files(landed: DataFrame, log_root: str, run_id: str | None = None)
 
     ``landed`` holds the month's ``(file_path, line_no, line)`` rows of the files
     present now. Lines of files no committed run has taken are written to
-    ``<log_root>/lines/run=<run_id>``. Nothing is visible before :func:`commit_run`.
+    ``<log_root>/lines/run=<run_id>``, a new folder. Nothing is visible before :func:`commit_run`.
     """
     spark = landed.sparkSession
     run_id = run_id or f"r{uuid.uuid4().hex[:15]}"
     taken = taken_files(spark, log_root)
     fresh = landed.join(taken.select("file_path"), "file_path", "left_anti") \
         if taken is not None else landed
-    fresh.select("file_path", "line_no", "line").write.mode("overwrite").parquet(
+    fresh.select("file_path", "line_no", "line").write.parquet(
         f"{log_root}/lines/run={run_id}")
     return run_id
 
 
 def commit_run(spark: SparkSession, log_root: str, run_id: str) -> None:
-    """Second half of a run: records the files of ``run_id`` as taken."""
+    """Second half of a run: records the files of ``run_id`` as taken; repeating it is harmless."""
     staged = spark.read.parquet(f"{log_root}/lines/run={run_id}")
-    staged.select("file_path").distinct().write.mode("overwrite").parquet(
+    staged.select("file_path").distinct().write.mode("append").parquet(
         f"{log_root}/taken/run={run_id}")
 
 

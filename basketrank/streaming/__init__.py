@@ -1,5 +1,5 @@
 """Structured Streaming jobs: month-log ingestion, running counts and ratings.
 
-Every sink writes one folder per micro-batch with overwrite, so a batch that is
-replayed after a restart replaces its own output; checkpoints record progress.
+Every sink writes one folder per micro-batch. A batch that is replayed after a restart
+adds a newer version of its output, which readers take; checkpoints record progress.
 """

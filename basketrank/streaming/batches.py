@@ -1,28 +1,31 @@
 """Idempotent per-batch tables for ``foreachBatch`` sinks.
 
-Every micro-batch writes its output to ``<table>/batch=<id>`` with overwrite, so
-a batch that is replayed after a restart replaces its own earlier attempt and
-nothing is counted twice. Readers combine the batches.
+Every micro-batch writes its output to ``<table>/batch=<id>``. A batch that is replayed
+after a restart adds a newer version of it, and readers combine the newest finished
+version of each batch, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from basketrank.sources.versions import newest_versions, next_version
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> str:
+    """Stores the output of one batch and returns its folder."""
+    path = next_version(df.sparkSession, f"{table}/batch={batch_id}")
+    df.write.parquet(path)
+    return path
 
 
 def read_batches(spark: SparkSession, table: str, before: int | None = None
                  ) -> DataFrame | None:
     """All batches of ``table`` (those with id below ``before`` when given), or ``None``."""
-    try:
-        df = spark.read.parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    paths = newest_versions(spark, f"{table}/batch=*")
+    if not paths:
+        return None
+    df = spark.read.option("basePath", table).parquet(*paths).drop("version")
     return df.where(F.col("batch") < before) if before is not None else df
 
 

@@ -5,7 +5,7 @@ ratings. A micro-batch therefore only stores its events and its count deltas per
 (consumer, product) and per consumer; its cost depends on its own size. Ratings are
 computed when they are read, from the stored events and the summed counts: those of the
 month so far, equal to the batch job's once all events have come. All tables are
-per-batch folders, so a batch replayed after a restart replaces itself.
+per-batch folders, so a batch replayed after a restart counts once.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from basketrank.streaming.batches import read_batches, write_batch
 
 def _store_batch(out: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/events", batch_id)
-        valid = R.filter_valid(batch.sparkSession.read.parquet(f"{out}/events/batch={batch_id}")).select(
+        events = write_batch(batch, f"{out}/events", batch_id)
+        valid = R.filter_valid(batch.sparkSession.read.parquet(events)).select(
             F.col("baseConsumer.consumerId").alias("consumerId"), "productId")
         write_batch(valid.groupBy("consumerId", "productId").agg(
             F.count(F.lit(1)).alias("n_cp")), f"{out}/pairs", batch_id)
