@@ -46,8 +46,9 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """doc_id and counts of each text; a null text counts as empty.
 
     n_words; word_chars, code points in words; n_symbols, characters of #*$%&|<>;
-    n_symbol_runs, two or more of them in a row; n_capitals, A to Z; n_lines, lines with a word; n_dup_lines, those equal to an earlier
-    one; n_repeat_words, words in three-word windows that the text holds twice or more.
+    n_symbol_runs, two or more of them in a row; n_capitals, A to Z; n_lines, lines with a
+    word; n_dup_lines, those equal to an earlier one; n_repeat_words, words in three-word
+    windows that the text holds twice or more.
     """
     text = F.coalesce("text", F.lit(""))
     count = lambda pattern: F.regexp_count("_text", F.lit(pattern)).cast("bigint")
