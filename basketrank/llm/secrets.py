@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -31,7 +32,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}")
+#: A key may follow an equals sign, and in URLs its plus signs and slashes are escaped.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]|%2[BbFf]){20,}")
 
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 ALPHABETS = (DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", UPPER + LOWER + DIGITS,
@@ -84,7 +86,7 @@ def scan(text: str, false_share: float = 0.01) -> list[tuple[int, int, str]]:
     if max(map(len, text.split()), default=0) >= 20:
         tokens = [m for m in TOKEN.finditer(text)
                   if not any(s < m.end() and m.start() < e for s, e, _ in found)]
-        ranked = sorted((text_likelihood(m[0]), m.start(), m.end()) for m in tokens)
+        ranked = sorted((text_likelihood(unquote(m[0])), m.start(), m.end()) for m in tokens)
         passed = max((i for i, (p, _, _) in enumerate(ranked, 1)
                       if p <= false_share * i / len(ranked)), default=0)
         found += [(s, e, "random") for _, s, e in ranked[:passed]]

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from urllib.parse import quote
 
 from basketrank.llm.secrets import ALPHABETS, scan, secret_spans, text_likelihood, without_secrets
 
@@ -38,6 +39,21 @@ def test_random_keys_are_told_from_words():
     assert scan(f"see {keys[0]} there") == [(4, 44, "random")]
 
 
+def test_keys_after_equals_signs(spark):
+    rng = random.Random(2)
+    texts, clean = [], []
+    for _ in range(40):
+        key = "".join(rng.choice(ALPHABETS[4]) for _ in range(43))  # made up for the test
+        for before, value, after in (("aws_secret_access_key=", key, "\n"), ("AccountKey=", key, "==;Suffix=net"),
+                                     ("https://a.example/b?sig=", quote(key, safe=""), "%3D&v=1"),
+                                     ('name="', key, '"')):
+            texts.append(before + value + after)
+            clean.append(f"{before}<random>{after}")
+            assert scan(texts[-1]) == [(len(before), len(before + value), "random")], texts[-1]
+    rows = spark.createDataFrame(list(zip(texts, clean)), "text string, clean string")
+    assert rows.where(without_secrets("text") != rows.clean).count() == 0
+
+
 def test_columns_keep_every_row(spark):
     docs = spark.createDataFrame([(t, 1) for t in TEXTS], "text string, spans int")
     rows = docs.select("text", secret_spans("text").alias("found"), without_secrets("text").alias("clean")).collect()
