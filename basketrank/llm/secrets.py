@@ -2,7 +2,7 @@
 
 The patterns find assignments to credential names, access key ids and long hexadecimal
 strings. Any other long token is read in the smallest encoding that fits it (base 16, 32,
-62 or 64) and tested for randomness: uniform use of the alphabet (chi-squared), number of
+36, 62 or 64) and tested for randomness: uniform use of the alphabet (chi-squared), number of
 runs of one character class, and correlation of neighbouring symbols. The first two
 give the probability that ordinary text of that length looks as random as the token, so
 short tokens need stronger evidence. Over the tokens of one document the share of false
@@ -36,12 +36,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]|%2[BbFf]){20,}")
 
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
-ALPHABETS = (DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", UPPER + LOWER + DIGITS,
-             UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_")
-
-#: Ordinary identifiers, paths and compounds: chi-squared distance from uniform use of the
-#: alphabet per symbol, and share of neighbours of different character classes.
-TEXT_DISTANCE, TEXT_CHANGES = 1.2, 0.3
+#: Encodings with what ordinary text in their symbols looks like (identifiers, paths and
+#: compounds): chi-squared distance from uniform use of the alphabet per symbol, and share of
+#: neighbours of different character classes. Text in one case changes class only at digits.
+ENCODINGS = {
+    DIGITS + "abcdef": (0.6, 0.1), DIGITS + "ABCDEF": (0.6, 0.1), UPPER + "234567": (0.4, 0.05),
+    UPPER + LOWER + DIGITS: (1.2, 0.3), UPPER + LOWER + DIGITS + "+/": (1.2, 0.3),
+    UPPER + LOWER + DIGITS + "-_": (1.2, 0.3), LOWER + "234567": (0.4, 0.05),
+    LOWER + DIGITS: (0.25, 0.07), UPPER + DIGITS: (0.25, 0.07)}
+ALPHABETS = tuple(ENCODINGS)
 
 
 def _below(z: float) -> float:
@@ -51,9 +54,12 @@ def _below(z: float) -> float:
 
 def text_likelihood(token: str) -> float:
     """Probability that ordinary text of this length looks as random as ``token``."""
-    alphabet = next((a for a in ALPHABETS if not set(token) - set(a)), None)
-    if alphabet is None:
+    alphabet = min((a for a in ALPHABETS if not set(token) - set(a)), key=len, default=None)
+    letters = [c for c in token if c.isalnum()]  # signs part the words of ordinary text
+    if alphabet is None or len(letters) < 2:
         return 1.0
+    text_distance, text_changes = ENCODINGS[alphabet]
+    token, alphabet = letters, alphabet[:62]
     n, bins = len(token), 8
     symbols = [alphabet.index(c) for c in token]
     counts = [0] * bins
@@ -63,12 +69,12 @@ def text_likelihood(token: str) -> float:
     for s in range(len(alphabet)):
         share[s * bins // len(alphabet)] += 1 / len(alphabet)
     uniform = sum((c - n * p) ** 2 / (n * p) for c, p in zip(counts, share))
-    away = TEXT_DISTANCE * n
+    away = text_distance * n
     p_uniform = _below((uniform - (bins - 1 + away)) / math.sqrt(2 * (bins - 1 + 2 * away)))
-    kind = [1 if c in UPPER else 2 if c in LOWER else 3 if c in DIGITS else 4 for c in token]
+    kind = [1 if c in UPPER else 2 if c in LOWER else 3 for c in token]
     changes = sum(a != b for a, b in zip(kind, kind[1:]))
-    expected = TEXT_CHANGES * (n - 1)
-    p_runs = _below((expected - changes) / math.sqrt(expected * (1 - TEXT_CHANGES)))
+    expected = text_changes * (n - 1)
+    p_runs = _below((expected - changes) / math.sqrt(expected * (1 - text_changes)))
     mean = sum(symbols) / n
     spread = sum((s - mean) ** 2 for s in symbols)
     serial = sum((a - mean) * (b - mean) for a, b in zip(symbols, symbols[1:])) / (spread or 1)

@@ -37,6 +37,27 @@ def test_random_keys_are_told_from_words():
     assert sum(text_likelihood(n) < 0.01 for n in names) < 5
     assert text_likelihood(string.ascii_letters) == text_likelihood("ab" * 20) == 1
     assert scan(f"see {keys[0]} there") == [(4, 44, "random")]
+    assert scan("-" * 30 + " " + "+/" * 15) == []
+
+
+def test_every_encoding_is_told_from_text():
+    rng = random.Random(3)
+    words = ("session profile update number cache remote window length default report customer order index "
+             "value handler total country payment 2024 17 500 3").split()
+    for alphabet in ALPHABETS:
+        if len(alphabet) == 16:
+            parts = ["facade", "decade", "added", "bead", "2024", "1000", "dead", "beef", "17"]
+        elif len(alphabet) < 62:
+            parts = [w for w in words if set(w) <= set(alphabet.lower())]
+        else:
+            parts = [w.capitalize() + alphabet[62:][-1:] for w in words]
+        if "A" in alphabet and len(alphabet) < 62:
+            parts = [p.upper() for p in parts]
+        for n in (24, 32, 40):
+            keys = ["".join(rng.choice(alphabet) for _ in range(n)) for _ in range(300)]
+            texts = ["".join(rng.choice(parts) for _ in range(20))[:n] for _ in range(300)]
+            assert sum(text_likelihood(k) < 0.01 for k in keys) > 255, (alphabet, n)
+            assert sum(text_likelihood(t) < 0.01 for t in texts) < 9, (alphabet, n)
 
 
 def test_keys_after_equals_signs(spark):
