@@ -4,11 +4,13 @@ Reference points, the pivots, order themselves by nearness differently for each
 alike for similar vectors. The index lists each vector under the pairs of its nearest
 pivots, so two vectors meet in a list if they share at least two of them. Vectors that
 meet are compared exactly. The number of pivots grows with the root of the number of
-vectors, which keeps the expected length of a list constant.
+vectors, which keeps lists short. Among more pivots the nearest ones of two similar vectors
+differ more, so the number of nearest pivots grows with the logarithm of their number.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -21,10 +23,14 @@ from basketrank.session import materialize
 
 ship_by_value(__name__)
 
-NEAREST = 6
 MOST_PIVOTS = 16384
 
 
+def nearest_count(pivots: int) -> int:
+    """Number of nearest pivots to index, so that about 99% of vectors at a cosine of 0.9 meet."""
+    return min(max(7, round(math.log2(pivots)) - 1), pivots)
+
+
 def choose_pivots(vectors: DataFrame, width: int, count: int) -> np.ndarray:
     """About the root of ``count`` vectors, chosen by a hash, without near copies of each other."""
     wanted = int(min(max(count ** 0.5, 48), MOST_PIVOTS))
@@ -61,7 +67,7 @@ def matrix(column, width: int) -> np.ndarray:
 
 
 def _index(pivots: np.ndarray, width: int):
-    near = min(NEAREST, len(pivots))
+    near = nearest_count(len(pivots))
     pairs = list(combinations(range(near), 2)) or [(0, 0)]
 
     def index(batches):
@@ -95,7 +101,7 @@ def _compare(width: int, pivots: int, threshold: float):
             ids, copies, own = (table[c].to_numpy() for c in ("vec_id", "copies", "own"))
             key, left, right = (table[c].to_numpy() for c in ("key", "left", "right"))
             points, nearest = unit(matrix(table["embedding"], width)), matrix(
-                table["nearest"], min(NEAREST, pivots)).astype(np.int32)
+                table["nearest"], nearest_count(pivots)).astype(np.int32)
             out = [[], [], []]
             for start, stop in zip(bounds, [*bounds[1:], table.num_rows]):
                 part = slice(start, stop)

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from basketrank.llm.groups import components
 from basketrank.llm.near_copies import dart_signatures, group_near_copies
-from basketrank.llm.vector_links import link_vectors
+from basketrank.llm.vector_links import _index, link_vectors, unit
 
 
 def reached(ids, links):
@@ -57,6 +58,18 @@ def test_vector_links_equal_brute_force(spark):
     assert link_vectors(frame.limit(0)).collect() == []
 
 
+def test_similar_vectors_meet_among_any_number_of_pivots():
+    rng = np.random.default_rng(8)
+    left, away = unit(rng.normal(size=(1000, 64))), rng.normal(size=(1000, 64))
+    away = unit(away - (away * left).sum(axis=1, keepdims=True) * left)
+    right = 0.901 * left + (1 - 0.901 ** 2) ** 0.5 * away
+    rows = pa.RecordBatch.from_pydict({"vec_id": range(2000), "embedding": [*left, *right], "copies": [1] * 2000})
+    for pivots in (50, 300, 1000, 4000, 16384):
+        [indexed] = _index(unit(rng.normal(size=(pivots, 64))), 64)([rows])
+        keys = [set(k) for k in indexed["keys"].to_pylist()]
+        assert sum(not a.isdisjoint(b) for a, b in zip(keys[:1000], keys[1000:])) > 970, pivots
+
+
 def test_darts_agree_as_often_as_the_sets_are_alike():
     rng = np.random.default_rng(6)
     pool = rng.integers(0, 2**63, 900).astype(np.uint64)
