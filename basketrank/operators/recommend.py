@@ -55,6 +55,15 @@ MIN_BLOCKS, BLOCK_KEYS = 8, 500_000
 MOST_IDS = 1 << 31
 
 
+def estimator(settings: AlsSettings, n_users: int, n_items: int) -> ALS:
+    """Explicit-feedback ALS over the columns _uid, _iid and rating."""
+    user_blocks, item_blocks = settings.blocks(n_users, n_items)
+    return ALS(rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
+               implicitPrefs=False, nonnegative=False, seed=settings.seed,
+               numUserBlocks=user_blocks, numItemBlocks=item_blocks,
+               userCol="_uid", itemCol="_iid", ratingCol="rating")
+
+
 def family_interactions(rated: DataFrame, family: str | None) -> DataFrame:
     """``[family,] consumerId, productId, rating`` per rated row of the family's segments."""
     base = [F.col("baseConsumer.consumerId").alias("consumerId"), F.col("productId"),
@@ -88,12 +97,7 @@ def fit_factors(interactions: DataFrame, segment: Sequence[str] = (),
         return _fit_in_runs(interactions, users, items, seg, settings, most_ids)
     train = (interactions.join(users, user_keys).join(items, item_keys)
              .select("_uid", "_iid", F.col("rating").cast("float").alias("rating")))
-    user_blocks, item_blocks = settings.blocks(n_users, n_items)
-    als = ALS(rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
-              implicitPrefs=False, nonnegative=False, seed=settings.seed,
-              numUserBlocks=user_blocks, numItemBlocks=item_blocks,
-              userCol="_uid", itemCol="_iid", ratingCol="rating")
-    model = als.fit(train)
+    model = estimator(settings, n_users, n_items).fit(train)
     user_factors = model.userFactors.join(users, model.userFactors["id"] == users["_uid"]) \
         .select(*user_keys, "features")
     item_factors = model.itemFactors.join(items, model.itemFactors["id"] == items["_iid"]) \

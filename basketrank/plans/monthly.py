@@ -25,9 +25,9 @@ from basketrank.operators.ratings import filter_valid
 from basketrank.plans.log_jobs import MONTH, month_lines, parse_and_rate
 from basketrank.plans.model_jobs import FAMILY_ORDER, publish_family, run_concurrently
 from basketrank.schema import (DOCUMENT_COLUMNS, FAMILIES, GENERAL_COLLECTION,
-                               RECOMMENDATION_SCHEMA)
+                               RECOMMENDATION_SCHEMA, SEGMENT_TAGS)
 from basketrank.session import materialize, work_dir
-from basketrank.sources.documents import read_collection
+from basketrank.sources.documents import read_collection, stored_documents
 from basketrank.sources.logs import compact_month_logs
 from basketrank.sources.rated_log import read_rated_log
 from basketrank.sources.versions import newest_version, next_version
@@ -114,7 +114,7 @@ def published_run(spark: SparkSession, target: str, run_id: str, format: str = "
             docs = docs.select(*DOCUMENT_COLUMNS)
             out = docs if out is None else out.unionByName(docs)
     if out is None:
-        return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
+        return spark.createDataFrame([], RECOMMENDATION_SCHEMA, SEGMENT_TAGS)
     return out
 
 
@@ -128,3 +128,16 @@ def monthly_recommendation_run(spark: SparkSession, folder: str) -> DataFrame:
     lines = month_lines(spark, folder)
     run_month(lines, root, stop_after="parse")
     return run_month(lines, root)
+
+
+def monthly_document_store_run(spark: SparkSession, folder: str, format: str = "json") -> DataFrame:
+    """Month 2401 from the stored log lines to JSON documents in ``recommendationDB``.
+
+    Returns the text of each stored document next to its values. With ``format="mongodb"``
+    the same documents go to the document database and are not read back.
+    """
+    root = work_dir(spark, "month-documents")
+    run_month(month_lines(spark, folder), root, format=format)
+    run_id, _ = _run_info(spark, root, None)
+    return stored_documents(spark, f"{root}/published", run_id).select(
+        "collection", "consumerId", *SEGMENT_TAGS, "document")

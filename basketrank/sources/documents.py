@@ -10,10 +10,11 @@ concern ``majority``.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from basketrank.schema import COLLECTION_TAG, DATABASE, DOCUMENT_COLUMNS, RECOMMENDATION_SCHEMA
+from basketrank.schema import COLLECTION_TAG, COLLECTIONS, DATABASE, DOCUMENT_COLUMNS, RECOMMENDATION_SCHEMA
 from basketrank.sources.versions import newest_versions, next_version
 
 
@@ -81,3 +82,18 @@ def read_collection(spark: SparkSession, target: str, collection: str,
                                             + [T.StructField("run", T.StringType())]))
     docs = reader.format(format).load(generations).drop("version")
     return docs if format == "parquet" else docs.withColumn("collection", F.lit(collection))
+
+
+def stored_documents(spark: SparkSession, target: str, run_id: str = "*") -> DataFrame:
+    """The documents of all JSON collections: their fields, and ``document``, the text as stored."""
+    fields = "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in RECOMMENDATION_SCHEMA.fields
+                                  if f.name != "collection") + ">"
+    found = []
+    for collection in COLLECTIONS:
+        for path in newest_versions(spark, f"{collection_path(target, collection)}/run={run_id}"):
+            found.append(spark.read.option("lineSep", "\n").text(path).select(
+                F.lit(collection).alias("collection"), F.col("value").alias("document")))
+    if not found:
+        return spark.createDataFrame([], RECOMMENDATION_SCHEMA).withColumn("document", F.lit(""))
+    return reduce(DataFrame.union, found).withColumn("_d", F.from_json("document", fields)).select(
+        "collection", "_d.*", "document")
