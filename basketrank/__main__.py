@@ -22,7 +22,6 @@ from basketrank.plans.model_jobs import build_models
 from basketrank.plans.monthly import run_month
 from basketrank.sources.logs import compact_month_logs, read_month_log, scan_month_logs
 from basketrank.sources.rated_log import read_rated_log
-from basketrank.sources.versions import newest_version, next_version
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -40,12 +39,12 @@ def main(argv: list[str] | None = None) -> int:
     root = args.root.rstrip("/")
     if args.stage == "concat":
         compact_month_logs(scan_month_logs(spark, root, args.name),
-                           next_version(spark, f"{root}/{args.name}.log"), args.single_file)
+                           f"{root}/{args.name}.log", args.single_file)
     elif args.stage == "parse":
-        parse_and_rate(read_month_log(spark, newest_version(spark, f"{root}/{args.name}.log")),
+        parse_and_rate(read_month_log(spark, f"{root}/{args.name}.log"),
                        f"{root}/{args.name}ratings")
     elif args.stage == "model":
-        rated = read_rated_log(spark, newest_version(spark, f"{root}/{args.name}/ratings"))
+        rated = read_rated_log(spark, f"{root}/{args.name}/ratings")
         build_models(rated, f"{root}/published", format=args.format)
     else:
         run_month(scan_month_logs(spark, root, args.name), f"{root}/runs/{args.name}",

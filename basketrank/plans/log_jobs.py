@@ -41,9 +41,9 @@ def scan_month_logs(spark: SparkSession, folder: str) -> DataFrame:
 def concat_month_logs(spark: SparkSession, folder: str, single_file: bool = False
                       ) -> DataFrame:
     """Writes the month log ``2401.log`` and returns its lines with their positions."""
-    lines = month_lines(spark, folder)
-    L.compact_month_logs(lines, f"{work_dir(spark, 'month-log')}/{MONTH}.log", single_file)
-    return L.month_log_positions(lines)
+    path = f"{work_dir(spark, 'month-log')}/{MONTH}.log"
+    L.compact_month_logs(month_lines(spark, folder), path, single_file)
+    return L.month_log_positions(spark, path)
 
 
 def parse_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def parse_and_rate(lines: DataFrame, out: str, mode: str = "running") -> DataFra
         next_version(lines.sparkSession, f"{out}/quarantine"))
     parsed = classified.where(F.col("_reason").isNull()).select(*LINE_ORDER, *TRANSACTION_FIELDS)
     rated = materialize(rate_parsed(parsed, mode))
-    write_rated_log(rated, next_version(lines.sparkSession, f"{out}/ratings"))
+    write_rated_log(rated, f"{out}/ratings")
     counts = classified.agg(F.count(F.lit(1)).alias("read"),
                             F.count("_reason").alias("rejected")).first()
     n_rated = rated.count()

@@ -77,7 +77,7 @@ def run_month(lines: DataFrame, root: str, yymm: str = MONTH, run_ts: str | None
         if _stage_done(spark, root, stage):
             log.info("stage %s already finished", stage)
         elif stage == "concat":
-            compact_month_logs(lines, next_version(spark, f"{root}/{yymm}.log"))
+            compact_month_logs(lines, f"{root}/{yymm}.log")
             lines.write.parquet(next_version(spark, f"{root}/{yymm}.lines"))
             _mark(spark, root, stage)
         else:
@@ -91,7 +91,7 @@ def run_month(lines: DataFrame, root: str, yymm: str = MONTH, run_ts: str | None
         families = families[:families.index(stop_after) + 1]
     pending = [f for f in families if not _stage_done(spark, root, f)]
     if pending:
-        log_path = newest_version(spark, f"{root}/{yymm}ratings/ratings")
+        log_path = f"{root}/{yymm}ratings/ratings"
         rated = materialize(filter_valid(read_rated_log(spark, log_path)).select(*MODEL_INPUT))
         run_concurrently([lambda f=f: _publish_stage(rated, root, f, ts, run_id, format)
                           for f in pending])

@@ -17,6 +17,7 @@ from basketrank.schema import TRANSACTION_FIELDS
 from basketrank.session import work_dir
 from basketrank.sources.rated_log import read_rated_log, write_rated_log
 from basketrank.sources.tables import read_table
+from basketrank.sources.versions import next_version
 
 ORDER_COLUMNS = ["seq", *TRANSACTION_FIELDS]
 
@@ -86,15 +87,15 @@ def rated_order_events(spark: SparkSession, folder: str, mode: str = "running")
 
 def rate_order_events(spark: SparkSession, folder: str, log_path: str | None = None
                       ) -> DataFrame:
-    """Rates every valid order event (running mode) and writes the rated log.
+    """Rates every valid order event (running mode) and writes the rated log, replacing an earlier one.
 
     The rated rows are computed once and written as a Parquet table next to the
     JSON-lines log; the log and the returned rows both come from that table.
     """
     base = log_path or work_dir(spark, "rated")
-    rated = rated_order_events(spark, folder)
-    rated.write.parquet(f"{base}/rated.parquet")
-    stored = spark.read.parquet(f"{base}/rated.parquet")
+    table = next_version(spark, f"{base}/rated.parquet")
+    rated_order_events(spark, folder).write.parquet(table)
+    stored = spark.read.parquet(table)
     write_rated_log(stored, f"{base}/ratings.log")
     return stored
 

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from basketrank.operators.ordering import running_offsets
+from basketrank.sources.versions import newest_or_plain, next_version
 
 HIDDEN_PATH = r"(^|/)[_.]"
 
@@ -69,28 +69,27 @@ def scan_month_logs(spark: SparkSession, root: str, yymm: str) -> DataFrame:
     return number_lines(text_rows(raw, folder))
 
 
-def month_log_positions(lines: DataFrame) -> DataFrame:
-    """``(pos, line)``: 1-based position in the month log, files in byte order of path.
-
-    Lines are counted, so gaps in ``line_no`` leave none in the positions.
-    """
-    counted = running_offsets(lines.select("file_path", "line_no", "line", F.lit(1).alias("_one")),
-                              ["file_path", "line_no"], "_one", out="_before")
-    return counted.select((F.col("_before") + 1).alias("pos"), "line")
-
-
 def compact_month_logs(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Writes the month log as a new folder at ``path``.
+    """Writes the month log ``path``, replacing an earlier one.
 
     Lines are ordered by file path (byte order), then line number; blank,
     malformed and repeated lines are kept and every line ends with ``\\n``. By
     default the log is a folder of parts in order (a range sort, one part per
-    range); ``single_file=True`` writes one file through one task.
+    range); ``single_file=True`` writes one file through one task. The log becomes a new
+    version beside the earlier ones, which readers take once it is complete.
     """
     ordered = lines.orderBy(F.col("file_path").cast("binary"), "line_no").select("line")
     if single_file:
         ordered = ordered.coalesce(1)
-    ordered.write.option("lineSep", "\n").text(path)
+    ordered.write.option("lineSep", "\n").text(next_version(lines.sparkSession, path))
+
+
+def _log_rows(spark: SparkSession, path: str) -> DataFrame:
+    raw = spark.read.option("lineSep", "\n").text(newest_or_plain(spark, path))
+    return raw.select(plain_path(F.col("_metadata.file_path")).alias("file_path"),
+                      F.col("_metadata.file_block_start").alias("_split"),
+                      F.monotonically_increasing_id().alias("_row"),
+                      F.col("value").alias("line"))
 
 
 def read_month_log(spark: SparkSession, path: str) -> DataFrame:
@@ -99,12 +98,24 @@ def read_month_log(spark: SparkSession, path: str) -> DataFrame:
     The log is a folder of parts named in order, so ordering by part path and
     line number reproduces the order the log was written in.
     """
-    raw = spark.read.text(path)
-    rows = raw.select(plain_path(F.col("_metadata.file_path")).alias("file_path"),
-                      F.col("_metadata.file_block_start").alias("_split"),
-                      F.monotonically_increasing_id().alias("_row"),
-                      F.col("value").alias("line"))
-    return number_lines(rows)
+    return number_lines(_log_rows(spark, path))
+
+
+def month_log_positions(spark: SparkSession, path: str) -> DataFrame:
+    """``(pos, line)`` of a written month log: each line's 1-based position.
+
+    The lines before each split of the log's parts are summed on a table with one row per
+    split; the text itself is read once more and neither sorted nor moved.
+    """
+    rows = _log_rows(spark, path)
+    splits = rows.groupBy("file_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    # Part numbers have five digits or more, so longer names come later.
+    earlier = Window.orderBy(F.length("file_path"), "file_path", "_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = splits.select("file_path", "_split", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first"))
+                           .alias("_shift"))
+    return rows.join(F.broadcast(starts), ["file_path", "_split"]).select(
+        (F.col("_row") + F.col("_shift") + 1).alias("pos"), "line")
 
 
 def number_lines(raw: DataFrame, prefix: str = "") -> DataFrame:

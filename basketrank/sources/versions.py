@@ -37,3 +37,8 @@ def newest_version(spark: SparkSession, folder: str) -> str:
     if not found:
         raise FileNotFoundError(f"{folder} has no finished version")
     return found[0]
+
+
+def newest_or_plain(spark: SparkSession, folder: str) -> str:
+    """The newest finished version of ``folder``, or ``folder`` itself if it has no versions."""
+    return next(iter(newest_versions(spark, folder)), folder)

@@ -68,12 +68,13 @@ def test_compaction_keeps_file_then_line_order(spark, tree, scratch_dir):
     lines = L.scan_month_logs(spark, tree, "1801")
     out = os.path.join(scratch_dir, "1801.log")
     L.compact_month_logs(lines, out, single_file=True)
-    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    [version] = os.listdir(out)
+    parts = [f for f in os.listdir(os.path.join(out, version)) if f.startswith("part-")]
     assert len(parts) == 1
-    with open(os.path.join(out, parts[0]), encoding="utf-8") as fh:
+    with open(os.path.join(out, version, parts[0]), encoding="utf-8") as fh:
         text = fh.read()
     assert text == "".join(e[2] + "\n" for e in EXPECTED)
-    positions = sorted(tuple(r) for r in L.month_log_positions(lines).collect())
+    positions = sorted(tuple(r) for r in L.month_log_positions(spark, out).collect())
     assert positions == [(i + 1, e[2]) for i, e in enumerate(EXPECTED)]
 
 
@@ -169,3 +170,35 @@ def test_month_log_reads_back_in_written_order(spark, tree, scratch_dir):
     back = L.read_month_log(spark, out).collect()
     ordered = [r.line for r in sorted(back, key=lambda r: (r.file_path, r.line_no))]
     assert ordered == [e[2] for e in EXPECTED]
+
+
+def test_a_second_write_replaces_the_logs(spark, tree, scratch_dir):
+    from basketrank.plans.rating_jobs import rate_order_events
+    from basketrank.schema import TRANSACTION_SCHEMA
+    from table_checks import sf_dir
+    lines, out = L.scan_month_logs(spark, tree, "1801"), os.path.join(scratch_dir, "1801.log")
+    rated = spark.createDataFrame([{"eventId": str(i), "productId": i} for i in range(9)], TRANSACTION_SCHEMA)
+    log = os.path.join(scratch_dir, "ratings")
+    for n in (5, 2):
+        L.compact_month_logs(lines.orderBy("file_path", "line_no").limit(n), out)
+        assert L.month_log_positions(spark, out).count() == L.read_month_log(spark, out).count() == n
+        write_rated_log(rated.limit(n), log)
+        assert read_rated_log(spark, log).count() == n
+    write_rated_log(rated, log, mode="append")
+    assert read_rated_log(spark, log).count() == 11
+    os.makedirs(f"{log}/version=3")  # as a crash during a write leaves it
+    assert read_rated_log(spark, log).count() == 11
+    for _ in range(2):
+        n = rate_order_events(spark, sf_dir("sf0.001"), log_path=f"{scratch_dir}/rated").count()
+    assert read_rated_log(spark, f"{scratch_dir}/rated/ratings.log").count() == n
+
+
+def test_positions_run_over_split_parts(spark, scratch_dir):
+    lines = spark.range(5000).selectExpr("'f' AS file_path", "id AS line_no", "concat('line\r', id) AS line")
+    L.compact_month_logs(lines, f"{scratch_dir}/log")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        found = L.month_log_positions(spark, f"{scratch_dir}/log").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, found)) == [(i + 1, f"line\r{i}") for i in range(5000)]

@@ -9,7 +9,7 @@ from basketrank.operators.ratings import rate_events, with_order_block
 from basketrank.operators.recommend import fit_factors
 from basketrank.plans.report_jobs import document_count_forecast
 from basketrank.sources.documents import read_collection, write_recommendations
-from basketrank.sources.logs import month_log_positions, scan_month_logs
+from basketrank.sources.logs import compact_month_logs, month_log_positions, scan_month_logs
 
 ENTRY = [(7, 1.5)]
 DOCS = ("collection string, consumerId int, recommendations array<struct<productId: bigint, rating: float>>, "
@@ -25,9 +25,10 @@ def test_label_with_line_separator_stays_json(spark):
     assert doc["timeOfDay"] == label and doc["consumerId"] == 1
 
 
-def test_positions_count_lines_across_gaps(spark):
+def test_positions_count_lines_across_gaps(spark, scratch_dir):
     lines = spark.createDataFrame([("a", 1, "x"), ("a", 5, "y"), ("b", 2, "z")], "file_path string, line_no bigint, line string")
-    assert sorted(tuple(r) for r in month_log_positions(lines).collect()) == [(1, "x"), (2, "y"), (3, "z")]
+    compact_month_logs(lines, f"{scratch_dir}/log")
+    assert sorted(tuple(r) for r in month_log_positions(spark, f"{scratch_dir}/log").collect()) == [(1, "x"), (2, "y"), (3, "z")]
 
 
 def test_folder_names_are_read_back_as_written(spark, scratch_dir):

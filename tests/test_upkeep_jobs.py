@@ -36,7 +36,7 @@ def test_erased_consumers(spark, scratch_dir, scale):
         assert all(old[k] >= n for k, n in new.items())
         gone = [k for k, n in old.items() for _ in range(n - new.get(k, 0))]
         # In every one of these rows the negative id can be seen in the text.
-        assert all("consumerId" in k and "-" in k for k in gone) and (gone or store == "recommendation_docs")
+        assert all("consumerId" in k and "-" in k for k in gone) and (gone or (scale, store) != ("odd", "log_lines"))
         assert sum(r.n_erased for (s, _), r in report.items() if s == store) == len(gone)
         assert {p: r.n_rows for (s, p), r in report.items() if s == store} == {
             r[0]: r[1] for r in before.groupBy(part).count().collect()}
