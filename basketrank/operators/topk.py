@@ -1,37 +1,34 @@
 """Exact top-k products per consumer from factor vectors, computed in blocks.
 
-Scoring is consumers x products within a segment. Factors are packed into blocks of
-bounded size (``block_users`` consumers, ``block_items`` products). A group of user
-blocks meets all item blocks of its segment in one task, one after another: each step is a
-matrix product, after which every consumer keeps the best ``k`` so far. So a task holds
-its consumers and one item block, and each consumer leaves it with a finished list,
-however large the catalogue is. A segment with many consumers has many groups.
+Scoring is consumers x products within a segment. That number of scores is cut into tasks
+of about equal work: a task takes a share of the segment's consumers and a share of its
+products, small segments are put together in one task, and few consumers with very many
+products make as many tasks as many consumers with few products. Inside a task products
+come in blocks of bounded size, and every consumer keeps the best ``k`` so far, so each
+leaves it with a finished list. Only where products were shared out, the lists of a
+consumer are merged.
 
 Scores are float32 dot products; ties are broken by ascending product id.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from basketrank.functions.shipping import ship_by_value
 from basketrank.session import materialize
 
 ship_by_value(__name__)
 
-MOST_PARTITIONS = 100_000
-
-
-def _blocked(df: DataFrame, seg: list[str], key: str, counts: DataFrame, blocks: str,
-             name: str, block: str) -> DataFrame:
-    tagged = df.join(counts.select(*seg, blocks), seg).withColumn(
-        block, F.pmod(F.xxhash64(F.col(key)), F.col(blocks)))
-    return tagged.groupBy(*seg, block).agg(
-        F.collect_list(F.struct(F.col(key).alias("key"), F.col("features"))).alias(name))
+#: Scores that a task computes, unless that would make more than MOST_TASKS tasks.
+TASK_SCORES, MOST_TASKS = 1 << 25, 20_000
+#: Consumers of one task, to bound its memory, and of one matrix product.
+MOST_USERS, STEP_USERS = 1 << 17, 2048
 
 
 def _flat(col: pa.ListArray):
@@ -70,17 +67,23 @@ class _Group:
         self.labels, self.keys, self.features, self.best = labels, [], [], None
 
     def score(self, item_keys: np.ndarray, features: np.ndarray, k: int) -> None:
+        if not len(self.keys):  # keys are dealt by a hash, so a small share may be empty
+            return
         if self.best is None:
             self.keys, self.features = np.concatenate(self.keys), np.concatenate(self.features)
             self.best = np.empty((len(self.keys), 0), np.int64), np.empty((len(self.keys), 0), np.float32)
         order = np.argsort(item_keys, kind="stable")
-        item_keys = item_keys[order]
-        scores = (self.features @ features[order].T).astype(np.float32)
-        columns = best_columns(scores, k)
-        items = np.hstack([self.best[0], item_keys[columns]])
-        scores = np.hstack([self.best[1], np.take_along_axis(scores, columns, axis=1)])
-        first = np.lexsort((items, -scores), axis=1)[:, :k]
-        self.best = np.take_along_axis(items, first, axis=1), np.take_along_axis(scores, first, axis=1)
+        item_keys, features = item_keys[order], features[order].T
+        found = []
+        for start in range(0, len(self.keys), STEP_USERS):
+            part = slice(start, start + STEP_USERS)
+            scores = (self.features[part] @ features).astype(np.float32)
+            columns = best_columns(scores, k)
+            items = np.hstack([self.best[0][part], item_keys[columns]])
+            scores = np.hstack([self.best[1][part], np.take_along_axis(scores, columns, axis=1)])
+            first = np.lexsort((items, -scores), axis=1)[:, :k]
+            found.append((np.take_along_axis(items, first, axis=1), np.take_along_axis(scores, first, axis=1)))
+        self.best = tuple(map(np.concatenate, zip(*found)))
 
     def lists(self, user_type: pa.DataType, item_type: pa.DataType) -> list[pa.Array]:
         items, scores = self.best
@@ -100,7 +103,7 @@ def _score_groups(k: int, seg: list[str], user_type: pa.DataType, item_type: pa.
             offsets, keys, features = _flat(batch.column("members"))
             for i in range(batch.num_rows):
                 labels = [batch.column(c).slice(i, 1) for c in seg]
-                now = *(x[0].as_py() for x in labels), batch.column("_group")[i].as_py()
+                now = batch.column("_task")[i].as_py()
                 if now != current:
                     if group is not None and group.best is not None:
                         yield pa.RecordBatch.from_arrays(group.lists(user_type, item_type), names=names)
@@ -116,10 +119,56 @@ def _score_groups(k: int, seg: list[str], user_type: pa.DataType, item_type: pa.
     return run
 
 
+def task_shares(sizes: DataFrame, seg: list[str], task_scores: int) -> tuple[DataFrame, int, int]:
+    """How each segment's scores are cut into tasks.
+
+    ``sizes`` has _nu consumers and _ni products per segment. Adds _users and _items, into
+    how many shares they are cut, _task, the number of the segment's first task, and where
+    its work begins (_from) and how much a task has (_work), which gives the partition.
+    Returns also the number of partitions and the largest number of product shares.
+    """
+    scores = F.col("_nu").cast("double") * F.col("_ni")
+    # Windows over all segments see one row each.
+    target = F.greatest(F.lit(float(task_scores)), F.sum(scores).over(Window.partitionBy()) / MOST_TASKS)
+    sizes = sizes.withColumn("_target", target)
+    target = F.col("_target")
+    tasks = F.ceil(scores / target)
+    # A share of products costs a copy of the consumers and their lists, a share of consumers a
+    # copy of the products; consumers weigh more, since their lists are merged as well.
+    items = F.greatest(F.lit(1), F.least(tasks, F.floor(F.sqrt(tasks * F.col("_ni") / (4 * F.col("_nu"))))))
+    users = F.greatest(F.ceil(tasks / F.col("_items")), F.ceil(F.col("_nu") / MOST_USERS))
+    shares = sizes.withColumn("_items", F.least(items, F.col("_ni")).cast("bigint")).withColumn(
+        "_users", F.least(users, F.col("_nu")).cast("bigint"))
+    before = Window.orderBy(*seg).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lambda x: F.coalesce(F.sum(x).over(before), F.lit(0))
+    shares = materialize(shares.select(
+        *seg, "_nu", "_ni", "_users", "_items", earlier(F.col("_users") * F.col("_items")).alias("_task"),
+        (earlier(scores) / target).alias("_from"), (scores / (F.col("_users") * F.col("_items")) / target).alias("_work")))
+    last, parts = shares.agg(F.max(F.col("_from") + F.col("_work") * F.col("_users") * F.col("_items")),
+                             F.max("_items")).first()
+    return shares, math.ceil(last or 1), parts or 1
+
+
+def _dealt(rows: DataFrame, shares: DataFrame, seg: list[str], key: str, own: str, other: str, size: int,
+           item: bool) -> DataFrame:
+    """Blocks of at most about ``size`` rows, each copied to every task that needs it."""
+    count = "_ni" if item else "_nu"
+    blocks = F.col(own) * F.ceil(F.col(count) / (F.col(own) * size))
+    packed = (rows.join(shares, seg).withColumn("_block", F.pmod(F.xxhash64(key), blocks))
+              .groupBy(*seg, "_users", "_items", "_task", "_from", "_work", "_block")
+              .agg(F.collect_list(F.struct(F.col(key).cast("bigint").alias("key"), "features")).alias("members")))
+    mine, theirs = F.pmod("_block", own), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))
+    placed = packed.select("*", mine.alias("_mine"), theirs.alias("_theirs"))
+    user, share = ("_theirs", "_mine") if item else ("_mine", "_theirs")
+    number = F.col(user) * F.col("_items") + F.col(share)
+    return placed.select(*seg, (F.col("_task") + number).alias("_task"), F.lit(item).alias("_item"), "members",
+                         F.floor(F.col("_from") + F.col("_work") * (number + 0.5)).cast("int").alias("_partition"))
+
+
 def top_k(users: DataFrame, items: DataFrame, k: int, segment: Sequence[str] = (),
           user_col: str = "consumerId", item_col: str = "productId",
           block_users: int = 1024, block_items: int = 4096,
-          blocks_per_group: int = 8) -> DataFrame:
+          task_scores: int = TASK_SCORES) -> DataFrame:
     """``segment..., user_col, recommendations`` with the ``k`` best items of the segment.
 
     ``users`` and ``items`` carry the segment columns, their key and ``features``
@@ -132,32 +181,22 @@ def top_k(users: DataFrame, items: DataFrame, k: int, segment: Sequence[str] = (
         items = items.withColumn("_all", F.lit(0))
     n_users = users.groupBy(*seg).agg(F.count(F.lit(1)).alias("_nu"))
     n_items = items.groupBy(*seg).agg(F.count(F.lit(1)).alias("_ni"))
-    blocks = lambda n, size: F.ceil(F.col(n) / F.lit(size)).cast("bigint")
-    sizes = n_users.join(n_items, seg).select(
-        *seg, blocks("_nu", block_users).alias("_nub"), blocks("_ni", block_items).alias("_nib"))
-    sizes = materialize(sizes.withColumn("_groups", blocks("_nub", blocks_per_group)))
+    shares, partitions, parts = task_shares(n_users.join(n_items, seg), seg, task_scores)
     fields = {f.name: f.dataType for f in users.schema.fields}
     item_type = items.schema[item_col].dataType
-    as_members = f"array<struct<key: bigint, features: {fields['features'].simpleString()}>>"
-    groups = F.sequence(F.lit(0).cast("bigint"), F.col("_groups") - 1)
-    user_rows = (_blocked(users, seg, user_col, sizes, "_nub", "members", "_block")
-                 .join(sizes.select(*seg, "_groups"), seg)
-                 .select(*seg, F.pmod("_block", "_groups").alias("_group"), F.lit(False).alias("_item"),
-                         F.col("members").cast(as_members).alias("members")))
-    item_rows = (_blocked(items, seg, item_col, sizes, "_nib", "members", "_block")
-                 .join(sizes.select(*seg, "_groups"), seg)
-                 .select(*seg, F.explode(groups).alias("_group"), F.lit(True).alias("_item"),
-                         F.col("members").cast(as_members).alias("members")))
-    # One partition per group, so that the work spreads by its amount and not by its bytes.
-    count = sizes.agg(F.sum("_groups")).first()[0] or 1
-    keys = [*seg, "_group"]
-    dealt = user_rows.union(item_rows).repartition(int(min(count, MOST_PARTITIONS)), *keys).sortWithinPartitions(
-        *keys, "_item")
+    rows = _dealt(users, shares, seg, user_col, "_users", "_items", block_users, False).union(
+        _dealt(items, shares, seg, item_col, "_items", "_users", block_items, True))
+    dealt = rows.repartitionById(partitions, "_partition").sortWithinPartitions("_task", "_item")
     entry = T.StructType([T.StructField("item", item_type), T.StructField("rating", T.FloatType())])
     out_schema = T.StructType([T.StructField(c, fields[c]) for c in seg] + [
         T.StructField("user", fields[user_col]), T.StructField("items", T.ArrayType(entry))])
     arrow = {T.IntegerType(): pa.int32(), T.LongType(): pa.int64()}
     lists = dealt.mapInArrow(_score_groups(k, seg, arrow[fields[user_col]], arrow[item_type]), out_schema)
+    if parts > 1:
+        by_rank = lambda e: F.struct((-e["rating"]).alias("r"), e["item"].alias("item"))
+        merged = F.sort_array(F.transform(F.flatten(F.collect_list("items")), by_rank))
+        lists = lists.groupBy(*seg, "user").agg(F.transform(
+            F.slice(merged, 1, k), lambda e: F.struct(e["item"].alias("item"), (-e["r"]).alias("rating"))).alias("items"))
     named = f"array<struct<{item_col}: {item_type.simpleString()}, rating: float>>"
     result = lists.select(*seg, F.col("user").alias(user_col), F.col("items").cast(named).alias("recommendations"))
     return result.drop("_all") if not segment else result

@@ -48,8 +48,8 @@ def test_consumer_factors_solve_normal_equations(spark):
         assert np.max(np.abs(lhs @ x[user] - rhs)) < 1e-4
 
 
-@pytest.mark.parametrize("per_key", [64, 2])
-def test_top_k_equals_numpy_ranking_with_ties(spark, per_key):
+@pytest.mark.parametrize("per_task", [1 << 25, 500, 40])
+def test_top_k_equals_numpy_ranking_with_ties(spark, per_task):
     rnd = np.random.default_rng(5)
     users = [(u, [float(v) for v in rnd.normal(size=3).astype(np.float32)]) for u in range(40)]
     items = [(p, [float(v) for v in rnd.normal(size=3).astype(np.float32)])
@@ -59,7 +59,7 @@ def test_top_k_equals_numpy_ranking_with_ties(spark, per_key):
     idf = spark.createDataFrame(items, "productId bigint, features array<float>")
     got = {r.consumerId: [(e.productId, e.rating) for e in r.recommendations]
            for r in top_k(udf, idf, 7, block_users=6, block_items=9,
-                          blocks_per_group=per_key).collect()}
+                          task_scores=per_task).collect()}
     for user, uf in users:
         scores = sorted(((np.float32(np.dot(np.float64(uf), np.float64(f))), p)
                          for p, f in items), key=lambda t: (-t[0], t[1]))[:7]
@@ -67,6 +67,18 @@ def test_top_k_equals_numpy_ranking_with_ties(spark, per_key):
         assert np.allclose([s for _, s in got[user]], [s for s, _ in scores])
 
 
+def test_tasks_follow_the_number_of_scores(spark):
+    from basketrank.operators.topk import task_shares
+    sizes = spark.createDataFrame([(0, 15_000, 20_000), (1, 10, 40_000_000), (2, 3, 4), (3, 50_000_000, 2), (4, 5, 5)],
+                                  "seg int, _nu bigint, _ni bigint")
+    shares, partitions, parts = task_shares(sizes, ["seg"], 1 << 25)
+    rows = {r.seg: r for r in shares.collect()}
+    assert (rows[0]._users, rows[0]._items) == (9, 1)
+    assert rows[1]._users == 1 and rows[1]._items == 12 == parts
+    assert rows[2]._users == rows[2]._items == rows[4]._users == 1 and rows[3]._users > 300
+    assert partitions == -(-sum(r._nu * r._ni for r in rows.values()) // (1 << 25))
+
+
 def test_segment_models_stay_inside_their_segment(spark):
     inter = _interactions(spark)
     recs = M.recommend(inter, ["seg"], k=10, settings=M.AlsSettings(user_blocks=2,
