@@ -14,7 +14,7 @@ from basketrank.llm.near_copies import group_near_copies
 from basketrank.llm.pieces import PieceModel, default_model_path, encode_documents
 from basketrank.llm.quality import THRESHOLD, quality_model, quality_scorer
 from basketrank.llm.secrets import without_secrets
-from basketrank.session import work_dir
+from basketrank.session import materialize, work_dir
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,17 +26,26 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: the one with the smallest id.
 
-    Rows without an id stay, unless their text repeats exactly.
+    Each row is judged by its own text. Where an id stands for several rows, these are told
+    apart by their texts, and exact repeats of a row go. Rows without an id stay, unless
+    their text repeats exactly.
     """
-    copies = group_near_copies(docs).where("NOT kept").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.dropDuplicates(["doc_id", "text"])
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again")))
+    # The row is packed, so that names of its columns never meet those used here.
+    rows = docs.select(F.struct("*").alias("doc")).join(repeated, F.col("doc.doc_id") == F.col("again"), "left").select(
+        "doc", F.when(F.col("again").isNull(), F.col("doc.doc_id"))
+        .otherwise(F.xxhash64("doc.doc_id", "doc.text")).alias("row_id"))
+    groups = group_near_copies(rows.select(F.col("row_id").alias("doc_id"), F.col("doc.text").alias("text")))
+    copies = groups.where("NOT kept").select(F.col("doc_id").alias("row_id")).distinct()
+    kept = rows.join(copies, "row_id", "left_anti").select("doc.*")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps all documents and replaces the secrets in their texts."""
+    """Keeps all rows and replaces the secrets in their texts.
+
+    A null or empty text stays as it is, and repeated rows stay repeated.
+    """
     return docs.withColumn("text", without_secrets("text")).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -51,16 +60,19 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     row = F.struct("doc_id", F.xxhash64("text").alias("text"))
     mix = mix_sources(docs.select(row.alias("doc_id"), "source", word_count("text").alias("size")))
     copies = mix.where("size > 0").select(
-        F.col("doc_id").alias("_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"),
-        "finish", (F.col("source_size") / F.col("target")).alias("_pass"))
-    copies = copies.where("_copies > 0").dropDuplicates(["_row"])
-    times = F.transform(F.sequence(F.lit(0), F.col("_copies") - 1), lambda i: F.col("finish") + i * F.col("_pass"))
-    return (docs.withColumn("_row", row).join(copies, "_row")
-            .withColumn("_time", F.explode(times)).orderBy("_time").select(docs.columns))
+        F.col("doc_id").alias("row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"),
+        "finish", (F.col("source_size") / F.col("target")).alias("pass"))
+    copies = copies.where("copies > 0").dropDuplicates(["row"])
+    times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda i: F.col("finish") + i * F.col("pass"))
+    return (docs.select(F.struct("*").alias("doc"), row.alias("row")).join(copies, "row")
+            .select("doc", F.explode(times).alias("time")).orderBy("time").select("doc.*"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of every document, checked by decoding them."""
+    """The piece ids of every row's text, checked by decoding them.
+
+    A null text has null ids, an empty one no ids; repeated rows are encoded each.
+    """
     return encode_documents(docs, PieceModel.load(default_model_path()))
 
 
