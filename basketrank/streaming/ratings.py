@@ -20,22 +20,36 @@ from basketrank.operators import ratings as R
 from basketrank.streaming.batches import read_batches, write_batch
 
 
-def _store_batch(out: str):
+#: Product counts are kept per so many order numbers; a window should sort about WINDOW_ROWS.
+COUNT_WIDTH, WINDOW_ROWS = 1 << 16, 1 << 20
+
+
+def _store_batch(out: str, order: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         events = write_batch(batch, f"{out}/events", batch_id)
         valid = R.filter_valid(batch.sparkSession.read.parquet(events)).select(
-            F.col("baseConsumer.consumerId").alias("consumerId"), "productId")
+            F.col("baseConsumer.consumerId").alias("consumerId"), "productId",
+            F.floor(F.col(order) / COUNT_WIDTH).alias("stretch"))
         write_batch(valid.groupBy("consumerId", "productId").agg(
             F.count(F.lit(1)).alias("n_cp")), f"{out}/pairs", batch_id)
         write_batch(valid.groupBy("consumerId").agg(F.count(F.lit(1)).alias("n_c")),
                     f"{out}/consumers", batch_id)
+        write_batch(valid.groupBy("productId", "stretch").agg(F.count(F.lit(1)).alias("n_p")),
+                    f"{out}/products", batch_id)
     return run
 
 
+def fitting_width(spark: SparkSession, out: str) -> int:
+    """Order numbers per block of the running maximum, from the stored counts per product."""
+    busiest = (read_batches(spark, f"{out}/products").groupBy("productId", "stretch").agg(F.sum("n_p").alias("n"))
+               .agg(F.max("n")).first()[0])
+    return COUNT_WIDTH * max(1, WINDOW_ROWS // (busiest or 1))
+
+
 def rating_query(events: DataFrame, out: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, order: str = "seq") -> StreamingQuery:
     """Starts storing the order-event stream ``events`` and its counts in ``out``."""
-    writer = (events.writeStream.foreachBatch(_store_batch(out))
+    writer = (events.writeStream.foreachBatch(_store_batch(out, order))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="10 seconds")
@@ -43,7 +57,7 @@ def rating_query(events: DataFrame, out: str, checkpoint: str,
 
 
 def current_ratings(spark: SparkSession, out: str, order_by: Sequence[str] = ("seq",),
-                    block_width: int = R.DEFAULT_BLOCK_WIDTH) -> DataFrame | None:
+                    block_width: int | None = None) -> DataFrame | None:
     """The ratings of all events that came so far; ``None`` before the first batch."""
     events = read_batches(spark, f"{out}/events")
     if events is None:
@@ -54,5 +68,5 @@ def current_ratings(spark: SparkSession, out: str, order_by: Sequence[str] = ("s
     counted = (month.withColumn("consumerId", F.col("baseConsumer.consumerId")).withColumn("deleted", is_deletion())
                .join(pairs.join(totals, "consumerId"), ["consumerId", "productId"]))
     scored = R.with_rating(R.with_product_max_preference(
-        R.with_absolute_preference(counted), order_by, "running", block_width))
+        R.with_absolute_preference(counted), order_by, "running", block_width or fitting_width(spark, out)))
     return R.apply_rating(scored).select(*month.columns)
