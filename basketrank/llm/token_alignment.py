@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from itertools import chain
+from array import array
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from basketrank.functions.shipping import ship_by_value
+from basketrank.llm.pieces import SPACE_MARK, UNIT
 from basketrank.llm.text_arrays import slices
 from basketrank.llm.token_totals import SPLIT
 from basketrank.session import materialize
@@ -123,22 +124,36 @@ def byte_pairs(content: str):
             Vocabulary([tokens.get(i, b"") for i in range(max(tokens) + 1)]))
 
 
-def pieces(content: bytes):
-    """(encode, vocabulary) of a sentencepiece model, which puts a space before each text."""
+def pieces(content: bytes, cached_words: int = 1 << 19):
+    """(encode, vocabulary) of a sentencepiece model, which gets a space before each text.
+
+    No piece goes on behind a word's end, so a text's pieces are those of its words. Words
+    seen before are looked up; the table is emptied when it holds ``cached_words``.
+    """
     import sentencepiece
-    model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    tokens = [bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i)
-              else model.id_to_piece(i).replace("▁", " ").encode() for i in range(len(model))]
-    return lambda texts: model.encode(texts, num_threads=1), Vocabulary(tokens)
-
-
-def _flat(encoded: list) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.array([len(x) for x in encoded])
-    if isinstance(encoded[0], list):
-        ids = np.fromiter(chain.from_iterable(encoded), np.int64, sizes.sum())
-    else:
-        ids = np.concatenate(encoded).astype(np.int64)
-    return ids, np.repeat(np.arange(len(sizes)), sizes)
+    from sentencepiece import sentencepiece_model_pb2
+    spec = sentencepiece_model_pb2.ModelProto.FromString(content)
+    spec.normalizer_spec.add_dummy_prefix = False
+    model = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
+    spelled = [p.piece.replace(SPACE_MARK, " ") for p in spec.pieces]
+    if any(" " in p.lstrip(" ") for p in spelled):
+        raise ValueError("a piece has a space behind another character")
+    tokens = [bytes([int(p[3:-1], 16)]) if model.is_byte(i) else p.encode() for i, p in enumerate(spelled)]
+    seen: dict[bytes, bytes] = {}
+
+    def encode(texts):
+        split = [UNIT.findall(b" " + t.encode()) if t else () for t in texts]
+        if len(seen) > cached_words:
+            seen.clear()
+        new = list(set().union(*split).difference(seen))
+        ids = model.encode([w.decode() for w in new], num_threads=1)
+        seen.update(zip(new, (array("i", i).tobytes() for i in ids)))
+        return [np.frombuffer(b"".join(map(seen.__getitem__, units)), np.int32) for units in split]
+    return encode, Vocabulary(tokens)
+
+
+def _flat(encoded: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate(encoded).astype(np.int64), np.repeat(np.arange(len(encoded)), [len(x) for x in encoded])
 
 
 def aligned_tokens(texts: list[str | None], a, b):
