@@ -1,4 +1,4 @@
-"""The lists an application serves: own recommendations first, bestsellers where they end."""
+"""The lists an application serves: filled up with bestsellers, or limited to what is sold nearby."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from basketrank.functions.rating import is_deletion
 from basketrank.operators.documents import latest_documents
 from basketrank.operators.ratings import filter_valid
+from basketrank.operators.topk import top_k
 from basketrank.schema import GENERAL_COLLECTION, SEGMENT_TAGS, TOP_K
 
 
@@ -39,3 +40,23 @@ def complete_lists(docs: DataFrame, events: DataFrame, k: int = TOP_K) -> DataFr
     return known.join(own, "consumerId", "full").select(
         "consumerId", F.slice(F.concat(mine, F.array_except(fallback, mine)), 1, k).alias("products"),
         F.size(mine).alias("n_own"))
+
+
+def available_lists(users: DataFrame, items: DataFrame, events: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``consumerId, recommendations``: the ``k`` best products sold in a city where the consumer orders.
+
+    A product is sold in the cities of its valid events that are no deletions; a null city is
+    none. The best products of all of a consumer's cities are among the best of each city,
+    so every city is ranked by itself and only those short lists are merged. Consumers
+    without such a product are absent.
+    """
+    placed = filter_valid(events).where(F.col("storeLocationCity").isNotNull())
+    city = F.col("storeLocationCity").alias("city")
+    visited = placed.select(F.col("baseConsumer.consumerId").alias("consumerId"), city).distinct()
+    sold = placed.where(~is_deletion()).select("productId", city).distinct()
+    per_city = top_k(users.join(visited, "consumerId"), items.join(sold, "productId"), k, ["city"])
+    found = per_city.select("consumerId", F.inline("recommendations")).groupBy("consumerId", "productId").agg(
+        F.max("rating").alias("rating"))
+    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("rating")).alias("r"), "productId"))), 1, k)
+    return found.groupBy("consumerId").agg(F.transform(best, lambda e: F.struct(
+        e["productId"].alias("productId"), (-e["r"]).alias("rating"))).alias("recommendations"))

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketrank.functions.rating import is_deletion
 from basketrank.operators.conversion import lists_at_purchase, purchases
 from basketrank.operators.ratings import filter_valid, interactions, rate_transactions
-from basketrank.operators.recommend import AlsSettings, recommend_family
+from basketrank.operators.recommend import AlsSettings, family_interactions, recommend_family
+from basketrank.operators.segments import segment_column
 from basketrank.operators.serving import bestsellers, products_literal
 from basketrank.operators.tuning import setting_errors
+from basketrank.plans.model_jobs import run_concurrently
 from basketrank.plans.serving_jobs import LAST_WEEK
+from basketrank.schema import COLLECTIONS, FAMILIES, GENERAL_COLLECTION
 from basketrank.session import materialize
 from basketrank.sources.tables import read_table
 
@@ -54,6 +58,39 @@ def backtest_recommendations(spark: SparkSession, folder: str, since: int = LAST
     return found
 
 
+def compare_recommendation_families(spark: SparkSession, folder: str, since: int = LAST_WEEK) -> DataFrame:
+    """Where purchases since ``since`` stood on each family's lists, made from the events before.
+
+    A family's list for a purchase is the consumer's list in the purchase's own segment.
+    ``n_products`` is the number of products that the list could be chosen from.
+    """
+    events = filter_valid(read_table(spark, folder, "order_events"))
+    rated = materialize(rate_transactions(events.where(F.col(TIME) < since), ["seq"], unique_order=True).select(
+        "baseConsumer", "eventDateBlock", "organizationId", "productId"))
+    bought = events.where((F.col(TIME) >= since) & ~is_deletion()).select(
+        "seq", F.col("baseConsumer.consumerId").alias("consumerId"), "productId",
+        *(segment_column(f).alias(f) for f in FAMILIES))
+
+    def places(family: str | None) -> DataFrame:
+        keys = [family] if family else []
+        lists = recommend_family(rated, family).select(*keys, "consumerId", F.transform(
+            "recommendations", lambda e: e["productId"]).alias("_listed"))
+        sizes = family_interactions(rated, family).groupBy(*keys).agg(F.countDistinct("productId").cast("int").alias("n_products"))
+        found = bought.join(lists, [*keys, "consumerId"])
+        found = found.join(sizes, keys) if keys else found.withColumn("n_products", F.lit(sizes.first().n_products))
+        place = F.array_position("_listed", F.col("productId")).cast("int")
+        return found.select("seq", F.lit(FAMILIES[family][2] if family else GENERAL_COLLECTION).alias("collection"),
+                            "consumerId", "productId", "n_products", F.nullif(place, F.lit(0)).alias("place"))
+
+    parts = run_concurrently([lambda f=f: materialize(places(f)) for f in (None, *FAMILIES)], max_workers=2)
+    found = reduce(DataFrame.union, parts)
+    listed = F.col("place").isNotNull()
+    per_purchase = found.groupBy("seq").agg(*(F.max(F.when(F.col("collection") == c, listed)).alias(c) for c in COLLECTIONS))
+    shares = per_purchase.dropna().agg(*(F.avg(F.col(c).cast("int")).alias(c) for c in COLLECTIONS)).first()
+    log.info("share of purchases that were listed: %s", shares.asDict())
+    return found
+
+
 def tune_model_settings(spark: SparkSession, folder: str, since: int = LAST_WEEK,
                         settings: Sequence[AlsSettings] = SETTINGS) -> DataFrame:
     """Errors of each model setting on the ratings since ``since``, fitted on those before.

@@ -10,6 +10,7 @@ from basketrank.operators import ratings as R
 from basketrank.schema import TRANSACTION_FIELDS
 from basketrank.session import materialize, work_dir
 from basketrank.sources import logs as L
+from basketrank.sources.archive import add_to_archive, read_archive
 from basketrank.sources.rated_log import (classify_rated_lines, decode_lines,
                                           parse_rated_lines, write_rated_log)
 from basketrank.sources.tables import read_table
@@ -94,6 +95,23 @@ def parse_and_rate_month(spark: SparkSession, folder: str) -> DataFrame:
     return parse_and_rate(month_lines(spark, folder), f"{work_dir(spark, 'parse')}/{MONTH}")
 
 
+def build_event_archive(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """All months' logs in one history table, each event once and under its own day.
+
+    The months are added one after another, as they would land. Hidden files are skipped.
+    """
+    root = root or work_dir(spark, "archive")
+    lines = _lines(spark, folder).where(~F.col("file_path").rlike(L.HIDDEN_PATH)).select(
+        *LINE_ORDER, L.strip_cr("line").alias("line"))
+    month = F.coalesce(L.month_of_path(), F.lit(""))
+    for row in lines.select(month.alias("month")).distinct().orderBy("month").collect():
+        add_to_archive(lines.where(month == row.month), root)
+    archive = read_archive(spark, root)
+    if archive is None:
+        raise L.MissingMonthError("no log files")
+    return archive
+
+
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed lines of the January tree whose own date lies in another month."""
     parsed = parse_transactions(month_lines(spark, folder), on_error="drop")

@@ -94,7 +94,7 @@ def run_month(lines: DataFrame, root: str, yymm: str = MONTH, run_ts: str | None
         log_path = f"{root}/{yymm}ratings/ratings"
         rated = materialize(filter_valid(read_rated_log(spark, log_path)).select(*MODEL_INPUT))
         run_concurrently([lambda f=f: _publish_stage(rated, root, f, ts, run_id, format)
-                          for f in pending])
+                          for f in pending], max_workers=2)  # two at a time fit a small driver
     return published_run(spark, f"{root}/published", run_id, format)
 
 

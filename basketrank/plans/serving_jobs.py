@@ -38,6 +38,29 @@ def complete_recommendation_lists(spark: SparkSession, folder: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+MODEL_ROWS = ("kind string, id bigint, features array<float>, "
+              "recommendations array<struct<productId:bigint,rating:float>>")
+
+
+def recommend_available_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The general model's factors, with lists of products sold where each consumer orders.
+
+    A consumer for whom nothing is sold has an empty list.
+    """
+    events = read_table(spark, folder, "order_events")
+    factors = M.fit_factors(materialize(M.family_interactions(rate_transactions(events, ["seq"], unique_order=True), None)))
+    if factors is None:
+        return spark.createDataFrame([], MODEL_ROWS)
+    users, items = map(materialize, factors)
+    lists = serving.available_lists(users, items, events)
+    kind = lists.schema["recommendations"].dataType
+    return items.select(F.lit("product").alias("kind"), F.col("productId").alias("id"), "features",
+                        F.lit(None).cast(kind).alias("recommendations")).union(
+        users.join(lists, "consumerId", "left").select(
+            F.lit("consumer"), F.col("consumerId").cast("bigint"), "features",
+            F.coalesce("recommendations", F.array().cast(kind))))
+
+
 def refresh_consumers(events: DataFrame, users_since: int, items: DataFrame, k: int = TOP_K,
                       reg_param: float = M.ALS_REG_PARAM) -> DataFrame:
     """``consumerId, features, recommendations`` of consumers with a valid event since a time.
@@ -65,8 +88,7 @@ def refresh_active_consumers(spark: SparkSession, folder: str, since: int = LAST
     earlier = rate_transactions(events.where(F.col("eventDateBlock.epochMilli") < since), ["seq"], unique_order=True)
     factors = M.fit_factors(materialize(M.family_interactions(earlier, None)))
     if factors is None:
-        return spark.createDataFrame([], "kind string, id bigint, features array<float>, "
-                                         "recommendations array<struct<productId:bigint,rating:float>>")
+        return spark.createDataFrame([], MODEL_ROWS)
     items = materialize(factors[1])
     fresh = materialize(refresh_consumers(events, since, items))
     docs = M.tag_recommendations(fresh.select("consumerId", "recommendations"))

@@ -67,8 +67,8 @@ def restate_month_with_late_events(spark: SparkSession, folder: str, rated_file:
     both = filter_valid(rated.select(*TRANSACTION_FIELDS, F.lit("rated").alias("source")).union(
         late.select(*TRANSACTION_FIELDS, F.lit("late"))))
     # Maxima are taken in parts of a product's events first; any fixed way to deal them out will do.
-    dealt = both.withColumn("_old", F.when(F.col("source") == "rated", F.col("baseConsumer.rating"))).withColumn(
-        "_deal", F.pmod(F.xxhash64("eventId", "orderId", "baseConsumer"), F.lit(64)))
+    dealt = materialize(both.withColumn("_old", F.when(F.col("source") == "rated", F.col("baseConsumer.rating"))).withColumn(
+        "_deal", F.pmod(F.xxhash64("eventId", "orderId", "baseConsumer"), F.lit(64))))
     restated = materialize(rate_transactions(dealt, ["_deal"], "global", block_width=1))
     write_rated_log(restated, f"{target or work_dir(spark, 'restated')}/{rated_file}")
     found = restated.select("source", "eventId", F.col("baseConsumer.consumerId").alias("consumerId"), "productId",

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a path pattern, on any Hadoop filesystem."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [status.getPath().toString() for status in files.globStatus(path) or ()]
@@ -18,14 +19,14 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def next_version(spark: SparkSession, folder: str) -> str:
     """Where to write the next version of ``folder``; for one writer at a time."""
-    taken = [int(path.rsplit("=", 1)[1]) for path in _matching(spark, f"{folder}/version=*")]
+    taken = [int(path.rsplit("=", 1)[1]) for path in matching_paths(spark, f"{folder}/version=*")]
     return f"{folder}/version={max(taken, default=0) + 1}"
 
 
 def newest_versions(spark: SparkSession, folders: str) -> list[str]:
     """The newest finished version of each folder that the pattern ``folders`` matches."""
     newest: dict[str, int] = {}
-    for path in _matching(spark, f"{folders}/version=*/_SUCCESS"):
+    for path in matching_paths(spark, f"{folders}/version=*/_SUCCESS"):
         folder, version, _ = path.rsplit("/", 2)
         newest[folder] = max(newest.get(folder, 0), int(version.split("=")[1]))
     return [f"{folder}/version={number}" for folder, number in sorted(newest.items())]

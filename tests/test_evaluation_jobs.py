@@ -108,3 +108,26 @@ def test_errors_equal_those_of_the_fitted_model(spark):
     assert abs(errors.rmse[0] - near_zero) < 0.05 and errors.rmse[1] < errors.rmse[0]
     nothing = setting_errors(train, test.where("consumerId = 99"), settings)
     assert nothing == (400, 0, [None, None], None)
+
+
+@pytest.mark.parametrize("scale", CASES)
+def test_families_are_compared_in_the_purchase_s_own_segment(spark, scale):
+    field = {"userGeneralRecommendations": lambda e: 0, "userWeekDayRecommendations": lambda e: e["eventDateBlock"]["weekDay"],
+             "userTimeOfDayRecommendations": lambda e: e["eventDateBlock"]["timeOfDay"],
+             "userOrganizationRecommendations": lambda e: e["organizationId"]}
+    events = [e for e in valid(table(scale, "order_events")) if time_of(e) is not None]
+    known, products = set(), {}
+    for e in events:
+        for name, segment in field.items():
+            if time_of(e) < LAST_WEEK and segment(e) is not None:
+                known.add((name, segment(e), consumer(e)))
+                products.setdefault((name, segment(e)), set()).add(e["productId"])
+    expected = [(e["seq"], name, consumer(e), e["productId"], len(products[name, segment(e)]))
+                for e in events for name, segment in field.items()
+                if time_of(e) >= LAST_WEEK and not deleted(e) and (name, segment(e), consumer(e)) in known]
+    found = E.compare_recommendation_families(spark, sf_dir(scale)).collect()
+    assert sorted(tuple(r)[:5] for r in found) == sorted(expected)
+    by_seq = {e["seq"]: e for e in events}
+    for r in found:
+        held = r.productId in products[r.collection, field[r.collection](by_seq[r.seq])]
+        assert r.place is None and not (held and r.n_products <= 10) or held and 1 <= r.place <= 10

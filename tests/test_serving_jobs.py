@@ -9,7 +9,7 @@ from basketrank.operators.serving import complete_lists
 from basketrank.plans import serving_jobs as S
 from basketrank.schema import GENERAL_COLLECTION
 from basketrank.sources.documents import read_collection
-from plain_events import CASES, LAST_WEEK, consumer, ratings, table, time_of, top_sellers, valid
+from plain_events import CASES, LAST_WEEK, consumer, deleted, ratings, table, time_of, top_sellers, valid
 from table_checks import sf_dir
 
 
@@ -90,6 +90,27 @@ def test_solved_factors_equal_numpy(spark):
         assert np.allclose(np.linalg.solve(y.T @ y + 0.05 * len(y) * np.eye(6), y.T @ given), r.features, atol=1e-4)
 
 
+@pytest.mark.parametrize("scale", CASES)
+def test_lists_hold_only_what_is_sold_nearby(spark, scale):
+    rows = S.recommend_available_products(spark, sf_dir(scale)).collect()
+    items = {r.id: np.array(r.features, float) for r in rows if r.kind == "product"}
+    visited, sold = {}, {}
+    for e in valid(table(scale, "order_events")):
+        if e["storeLocationCity"] is not None:
+            visited.setdefault(consumer(e), set()).add(e["storeLocationCity"])
+            if not deleted(e):
+                sold.setdefault(e["storeLocationCity"], set()).add(e["productId"])
+    consumers = [r for r in rows if r.kind == "consumer"]
+    assert {r.id for r in consumers} == {consumer(e) for e in valid(table(scale, "order_events"))}
+    for r in consumers:
+        nearby = set().union(*(sold.get(c, set()) for c in visited.get(r.id, ())))
+        scores = {p: float(np.float32(items[p] @ np.array(r.features, float))) for p in nearby}
+        best = sorted(nearby, key=lambda p: (-scores[p], p))[:10]
+        listed = [e.productId for e in r.recommendations]
+        assert len(listed) == len(set(listed)) == len(best) and set(listed) <= nearby
+        assert np.allclose([e.rating for e in r.recommendations], [scores[p] for p in best], atol=1e-5)
+
+
 def test_refreshed_consumers(spark, scratch_dir):
     rows = S.refresh_active_consumers(spark, sf_dir("sf0.001"), target=scratch_dir).collect()
     items = {r.id: np.array(r.features) for r in rows if r.kind == "product"}
