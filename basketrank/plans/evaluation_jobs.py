@@ -6,12 +6,13 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from basketrank.functions.rating import is_deletion
 from basketrank.operators.conversion import lists_at_purchase, purchases
 from basketrank.operators.ratings import filter_valid, interactions, rate_transactions
 from basketrank.operators.recommend import AlsSettings, family_interactions, recommend_family
+from basketrank.operators.reranking import WEEK, candidates_at, with_chance
 from basketrank.operators.segments import segment_column
 from basketrank.operators.serving import bestsellers, products_literal
 from basketrank.operators.tuning import setting_errors
@@ -107,3 +108,21 @@ def tune_model_settings(spark: SparkSession, folder: str, since: int = LAST_WEEK
         [(s.rank, s.reg_param, errors.n_train, errors.n_test, errors.rmse[i], errors.mean_rmse, i == best)
          for i, s in enumerate(settings)],
         "rank int, regularization double, n_train bigint, n_test bigint, rmse double, mean_rmse double, best boolean")
+
+
+def two_stage_recommendations(spark: SparkSession, folder: str, at: int = LAST_WEEK) -> DataFrame:
+    """The model's 50 best products per consumer at time ``at``, ranked by the chance of a purchase.
+
+    Chances are learned from the candidates of a week earlier and the purchases up to
+    ``at``. ``bought`` tells what was bought in the week from ``at``; the log compares the
+    first ten products of both rankings.
+    """
+    events = filter_valid(read_table(spark, folder, "order_events")).where(F.col(TIME).isNotNull())
+    known, now = run_concurrently([lambda t=t: materialize(candidates_at(events, t)) for t in (at - WEEK, at)],
+                                  max_workers=2)
+    by_chance = Window.partitionBy("consumerId").orderBy(F.desc("chance"), "model_place")
+    ranked = materialize(with_chance(known, now).withColumn("place", F.row_number().over(by_chance)).select(
+        "consumerId", "productId", "model_place", "place", "chance", "bought"))
+    hits = ranked.agg(*(F.count_if(F.col("bought") & (F.col(p) <= 10)) for p in ("place", "model_place"))).first()
+    log.info("bought among the first ten: %d by chance, %d by the model's score", *hits)
+    return ranked

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketrank.operators import baskets, serving
 from basketrank.operators import recommend as M
+from basketrank.operators.explain import explain_lists
 from basketrank.operators.ratings import filter_valid, interactions, rate_transactions
 from basketrank.operators.refresh import solve_consumers
 from basketrank.operators.topk import top_k
@@ -42,6 +43,10 @@ MODEL_ROWS = ("kind string, id bigint, features array<float>, "
               "recommendations array<struct<productId:bigint,rating:float>>")
 
 
+EXPLAINED_ROWS = ("kind string, id bigint, place int, productId bigint, rating float, features array<float>, "
+                  "reasons array<struct<productId:bigint,part:double>>")
+
+
 def recommend_available_products(spark: SparkSession, folder: str) -> DataFrame:
     """The general model's factors, with lists of products sold where each consumer orders.
 
@@ -97,3 +102,22 @@ def refresh_active_consumers(spark: SparkSession, folder: str, since: int = LAST
     return items.select(F.lit("product").alias("kind"), F.col("productId").alias("id"), "features",
                         nothing.alias("recommendations")).union(
         fresh.select(F.lit("consumer"), F.col("consumerId").cast("bigint"), "features", "recommendations"))
+
+
+def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The general model's product factors, and every list entry with the reasons for it.
+
+    The reasons of an entry are the consumer's own earlier products with their parts in its
+    score, for texts like "because you ordered ...".
+    """
+    rated = rate_transactions(read_table(spark, folder, "order_events"), ["seq"], unique_order=True)
+    ratings = materialize(M.family_interactions(rated, None))
+    factors = M.fit_factors(ratings)
+    if factors is None:
+        return spark.createDataFrame([], EXPLAINED_ROWS)
+    users, items = map(materialize, factors)
+    entries = explain_lists(materialize(top_k(users, items, TOP_K)), ratings, items)
+    products = items.select(F.lit("product").alias("kind"), F.col("productId").alias("id"), "features")
+    return products.unionByName(entries.select(
+        F.lit("consumer").alias("kind"), F.col("consumerId").cast("bigint").alias("id"), "place", "productId", "rating",
+        "reasons"), allowMissingColumns=True).select("kind", "id", "place", "productId", "rating", "features", "reasons")

@@ -4,9 +4,12 @@ import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketrank.operators.conversion import lists_at_purchase
+from basketrank.operators.ratings import filter_valid
 from basketrank.operators.recommend import AlsSettings
+from basketrank.operators.reranking import SIGNALS, WEEK, candidates_at, with_chance
 from basketrank.operators.tuning import setting_errors
 from basketrank.plans import evaluation_jobs as E
 from plain_events import CASES, LAST_WEEK, consumer, deleted, ratings, table, time_of, top_sellers, valid
@@ -131,3 +134,36 @@ def test_families_are_compared_in_the_purchase_s_own_segment(spark, scale):
     for r in found:
         held = r.productId in products[r.collection, field[r.collection](by_seq[r.seq])]
         assert r.place is None and not (held and r.n_products <= 10) or held and 1 <= r.place <= 10
+
+
+@pytest.mark.parametrize("scale", CASES)
+def test_two_stage_recommendations(spark, scale):
+    events = [e for e in valid(table(scale, "order_events")) if time_of(e) is not None]
+    bought = {(consumer(e), e["productId"]) for e in events
+              if LAST_WEEK <= time_of(e) < LAST_WEEK + WEEK and not deleted(e)}
+    products = {e["productId"] for e in events if time_of(e) < LAST_WEEK}
+    by_consumer = {}
+    for r in E.two_stage_recommendations(spark, sf_dir(scale)).collect():
+        assert 0 <= r.chance <= 1 and r.bought == ((r.consumerId, r.productId) in bought) and r.productId in products
+        by_consumer.setdefault(r.consumerId, []).append(r)
+    assert set(by_consumer) == {consumer(e) for e in events if time_of(e) < LAST_WEEK}
+    for rows in by_consumer.values():
+        every = list(range(1, min(50, len(products)) + 1))
+        assert sorted(r.model_place for r in rows) == every and len({r.productId for r in rows}) == len(rows)
+        assert [r.place for r in sorted(rows, key=lambda r: (-r.chance, r.model_place))] == every
+
+
+def test_later_events_change_only_what_was_bought(spark):
+    events = filter_valid(spark.read.parquet(f"{sf_dir('sf0.001')}/order_events.parquet"))
+    past = events.where(f"eventDateBlock.epochMilli < {LAST_WEEK}")
+    every, known = (candidates_at(e, LAST_WEEK, 20).orderBy("consumerId", "productId").toPandas() for e in (events, past))
+    assert every.bought.any() and not known.bought.any()
+    assert every.drop(columns="bought").equals(known.drop(columns="bought"))
+
+
+def test_equal_chances_without_anything_to_learn_from(spark):
+    row = ", ".join(f"{i / 8} AS {s}" for i, s in enumerate(SIGNALS))
+    now = spark.sql(f"SELECT id, {row}, false AS bought FROM range(3)")
+    assert {r.chance for r in with_chance(now.limit(0), now).collect()} == {0.0}
+    assert {r.chance for r in with_chance(now, now).collect()} == {0.0}
+    assert {r.chance for r in with_chance(now.withColumn("bought", F.lit(True)), now).collect()} == {1.0}

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from basketrank.operators.baskets import ordered_together, pair_counts
+from basketrank.operators.explain import explain_lists
 from basketrank.operators.refresh import solve_consumers
 from basketrank.operators.serving import complete_lists
 from basketrank.plans import serving_jobs as S
@@ -133,3 +134,39 @@ def test_refreshed_consumers(spark, scratch_dir):
         scores = matrix @ x
         assert [e.productId for e in r.recommendations] == [ids[i] for i in np.lexsort((ids, -scores.astype(np.float32)))[:10]]
     assert read_collection(spark, scratch_dir, GENERAL_COLLECTION).count() == len(fresh)
+
+
+@pytest.mark.parametrize("scale", CASES)
+def test_reasons_add_up_to_the_score(spark, scale):
+    rows = S.explain_recommendations(spark, sf_dir(scale)).collect()
+    items = {r.id: np.array(r.features, float) for r in rows if r.kind == "product"}
+    ids, events, rated = sorted(items), sorted(valid(table(scale, "order_events")), key=lambda e: e["seq"]), {}
+    for e, rating in zip(events, ratings(events)):
+        rated.setdefault(consumer(e), []).append((e["productId"], rating))
+    entries = {}
+    for r in rows:
+        if r.kind == "consumer":
+            entries.setdefault(r.id, {})[r.place] = r
+    assert set(entries) == set(rated)
+    matrix = np.array([items[i] for i in ids])
+    for c, places in entries.items():
+        y, given = np.array([items[p] for p, _ in rated[c]]), np.array([x for _, x in rated[c]], float)
+        inverse = np.linalg.inv(y.T @ y + 0.01 * len(y) * np.eye(10))
+        assert sorted(places) == list(range(1, min(10, len(ids)) + 1))
+        best = np.sort(matrix @ inverse @ y.T @ given)[::-1]
+        for place, r in places.items():
+            parts = {}
+            for (p, rating), z in zip(rated[c], y):
+                parts[p] = parts.get(p, 0) + rating * (items[r.productId] @ inverse @ z)
+            found = {e.productId: e.part for e in r.reasons}
+            assert len(found) == len(r.reasons) and set(found) == set(parts)
+            assert all(abs(found[p] - parts[p]) < 1e-5 for p in parts)
+            assert list(found) == sorted(found, key=lambda p: (-found[p], p))
+            assert abs(sum(found.values()) - r.rating) < 1e-3 and abs(best[place - 1] - r.rating) < 1e-3
+
+
+def test_nothing_to_explain(spark):
+    lists = spark.createDataFrame([], "consumerId int, recommendations array<struct<productId:bigint,rating:float>>")
+    rated = spark.createDataFrame([(1, 2, 3)], "consumerId int, productId bigint, rating int")
+    items = spark.createDataFrame([(2, [1.0, 0.5])], "productId bigint, features array<float>")
+    assert explain_lists(lists, rated, items).collect() == explain_lists(lists, rated, items.limit(0)).collect() == []
