@@ -6,6 +6,10 @@ pivots, so two vectors meet in a list if they share at least two of them. Vector
 meet are compared exactly. The number of pivots grows with the root of the number of
 vectors, which keeps lists short. Among more pivots the nearest ones of two similar vectors
 differ more, so the number of nearest pivots grows with the logarithm of their number.
+
+Embeddings often share a direction, which says nothing about who is similar to whom. So the
+index sees vectors from their common centre. Seen from there, vectors at the threshold are less
+alike, and more nearest pivots are indexed to make up for it.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from basketrank.session import materialize
 
 ship_by_value(__name__)
 
-MOST_PIVOTS = 16384
+MOST_PIVOTS, MOST_NEAREST = 16384, 32
 
 
 def nearest_count(pivots: int) -> int:
@@ -31,17 +35,50 @@ def nearest_count(pivots: int) -> int:
     return min(max(7, round(math.log2(pivots)) - 1), pivots)
 
 
-def choose_pivots(vectors: DataFrame, width: int, count: int) -> np.ndarray:
+def apart(points: np.ndarray, most: float, wanted: int) -> np.ndarray:
+    """The first ``wanted`` unit vectors with a cosine of at most ``most`` to those before them."""
+    chosen, n = np.empty_like(points), 0
+    for point in points:
+        if n < wanted and not (chosen[:n] @ point > most).any():
+            chosen[n] = point
+            n += 1
+    return chosen[:n]
+
+
+class Pivots:
+    """Reference points around the vectors' centre, and how many nearest ones to index."""
+
+    def __init__(self, sample: np.ndarray, wanted: int, threshold: float):
+        """``sample`` has unit vectors. Near copies among them count once for the centre."""
+        sample = apart(sample, threshold, len(sample))
+        n, self.centre = len(sample), sample.mean(axis=0)
+        shared = max((n * n * self.centre @ self.centre - n) / max(n * (n - 1), 1), 0)
+        alike = (threshold - shared) / max(1 - shared, 1e-9)
+        inner = unit(sample - self.centre)
+        # Where unrelated vectors are almost links, one list for all is the only complete one.
+        self.points = apart(inner, 0.7, wanted if alike > 0.4 else 1)
+        self.near = self._enough(inner[-1000:], alike)
+
+    def _enough(self, points: np.ndarray, alike: float) -> int:
+        """The smallest number by which 98% of ``points`` meet a made-up partner at cosine ``alike``."""
+        least = nearest_count(len(self.points))
+        if len(self.points) <= least or len(points) < 3:
+            return least
+        away = np.roll(points, 1, axis=0) - np.roll(points, 2, axis=0)
+        away = unit(away - (away * points).sum(axis=1, keepdims=True) * points)
+        partners = alike * points + (1 - alike ** 2) ** 0.5 * away
+        place, other = (np.argsort(np.argsort(-(x @ self.points.T), axis=1), axis=1) for x in (points, partners))
+        # Two points meet as soon as their second common pivot is among the nearest of both.
+        second = np.partition(np.maximum(place, other), 1, axis=1)[:, 1] + 1
+        return int(min(max(least, np.quantile(second, 0.98)), MOST_NEAREST, len(self.points)))
+
+
+def choose_pivots(vectors: DataFrame, width: int, count: int, threshold: float) -> Pivots:
     """About the root of ``count`` vectors, chosen by a hash, without near copies of each other."""
     wanted = int(min(max(count ** 0.5, 48), MOST_PIVOTS))
     sample = (vectors.select("embedding", F.xxhash64("embedding").alias("h")).orderBy("h")
               .limit(2 * wanted).collect())
-    points = unit(np.array([pad(r.embedding, width) for r in sample]).reshape(-1, width))
-    chosen: list[int] = []
-    for i in range(len(points)):
-        if len(chosen) < wanted and not (points[chosen] @ points[i] > 0.7).any():
-            chosen.append(i)
-    return points[chosen]
+    return Pivots(unit(np.array([pad(r.embedding, width) for r in sample]).reshape(-1, width)), wanted, threshold)
 
 
 def pad(values, width: int) -> np.ndarray:
@@ -53,7 +90,7 @@ def pad(values, width: int) -> np.ndarray:
 def unit(points: np.ndarray) -> np.ndarray:
     """Rows of length one. Scaling by the largest component first keeps squares finite."""
     points = points / np.abs(points).max(axis=1, keepdims=True, initial=1e-300)
-    return points / np.linalg.norm(points, axis=1, keepdims=True)
+    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
 
 
 def matrix(column, width: int) -> np.ndarray:
@@ -66,14 +103,14 @@ def matrix(column, width: int) -> np.ndarray:
     return out
 
 
-def _index(pivots: np.ndarray, width: int):
-    near = nearest_count(len(pivots))
+def _index(pivots: np.ndarray, width: int, near: int | None = None, centre: np.ndarray | float = 0.0):
+    near = near or nearest_count(len(pivots))
     pairs = list(combinations(range(near), 2)) or [(0, 0)]
 
     def index(batches):
         for rows in batches:
             if rows.num_rows:
-                cosine = unit(matrix(rows.column(1), width)) @ pivots.T
+                cosine = unit(unit(matrix(rows.column(1), width)) - centre) @ pivots.T
                 # Equal cosines are told apart by the pivot's number: the sort is stable.
                 nearest = np.sort(np.argsort(-cosine, axis=1, kind="stable")[:, :near], axis=1)
                 keys = np.stack([nearest[:, a] * len(pivots) + nearest[:, b] for a, b in pairs], axis=1)
@@ -95,13 +132,13 @@ def _first_shared_pair(a: np.ndarray, b: np.ndarray, pivots: int) -> np.ndarray:
     return a[rows, first].astype(np.int64) * pivots + a[rows, second]
 
 
-def _compare(width: int, pivots: int, threshold: float):
+def _compare(width: int, pivots: int, near: int, threshold: float):
     def compare(batches):
         for table, bounds in whole_groups(batches, ["key", "left", "right"]):
             ids, copies, own = (table[c].to_numpy() for c in ("vec_id", "copies", "own"))
             key, left, right = (table[c].to_numpy() for c in ("key", "left", "right"))
             points, nearest = unit(matrix(table["embedding"], width)), matrix(
-                table["nearest"], nearest_count(pivots)).astype(np.int32)
+                table["nearest"], near).astype(np.int32)
             out = [[], [], []]
             for start, stop in zip(bounds, [*bounds[1:], table.num_rows]):
                 part = slice(start, stop)
@@ -152,15 +189,15 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, block: int = 1024)
     count, width = distinct.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
     if not count:
         return alone.withColumn("kept", F.lit(True))
-    pivots = choose_pivots(distinct, width, count)
+    pivots = choose_pivots(distinct, width, count, threshold)
     kind = vectors.schema["embedding"].dataType.simpleString()
-    indexed = distinct.mapInArrow(_index(pivots, width), f"vec_id bigint, embedding {kind}, copies bigint, "
+    indexed = distinct.mapInArrow(_index(pivots.points, width, pivots.near, pivots.centre), f"vec_id bigint, embedding {kind}, copies bigint, "
                                                          "nearest array<int>, keys array<bigint>")
     sizes = indexed.select(F.explode("keys").alias("key")).groupBy("key").agg(
         F.count(F.lit(1)).alias("n")).where("n > 1")
     listed = indexed.select("vec_id", "embedding", "copies", "nearest", F.explode("keys").alias("key"))
     found = materialize(in_block_pairs(listed, sizes, ["key"], "vec_id", block).mapInArrow(
-        _compare(width, len(pivots), threshold), "vec_id bigint, n_links bigint, reached bigint"))
+        _compare(width, len(pivots.points), pivots.near, threshold), "vec_id bigint, n_links bigint, reached bigint"))
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("_found"))
     reached = components(found.select(F.col("vec_id").alias("a"), F.col("reached").alias("b")))
     of_class = (distinct.join(counts, "vec_id", "left")
