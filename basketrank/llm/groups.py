@@ -42,7 +42,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def in_block_pairs(members: DataFrame, sizes: DataFrame, keys: Sequence[str], id_col: str,
-                   block: int) -> DataFrame:
+                   block: int, across: bool = True) -> DataFrame:
     """Deals the members of each group so that any two of them meet in a bounded set.
 
     ``sizes`` has ``keys`` and n, the number of members; groups that it does not list are
@@ -50,15 +50,35 @@ def in_block_pairs(members: DataFrame, sizes: DataFrame, keys: Sequence[str], id
     ``id_col``, and each pair of blocks (left < right; left = right for one block with
     itself) becomes a set of its own with about twice ``block`` rows. Adds left, right and
     own, the row's block; a set is not split over partitions and its rows come together.
+    Without ``across`` only members of the same block meet.
     """
     keys = list(keys)
-    blocks = F.ceil(F.col("n") / block)
-    dealt = (members.join(sizes, keys).withColumn("_blocks", blocks)
-             .withColumn("own", F.pmod(F.xxhash64(id_col), "_blocks").cast("int"))
-             .withColumn("_other", F.explode(F.sequence(F.lit(0), (F.col("_blocks") - 1).cast("int"))))
-             .withColumn("left", F.least("own", "_other")).withColumn("right", F.greatest("own", "_other"))
-             .drop("n", "_blocks", "_other"))
-    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (members.join(sizes, keys).withColumn("_blocks", F.ceil(F.col("n") / block))
+             .withColumn("own", F.pmod(F.xxhash64(id_col), "_blocks").cast("int")))
+    others = F.sequence(F.lit(0), (F.col("_blocks") - 1).cast("int")) if across else F.array("own")
+    return _in_sets(dealt, others, keys).drop("n", "_blocks")
+
+
+def in_blocks_with_apart(members: DataFrame, sizes: DataFrame, keys: Sequence[str], id_col: str,
+                         block: int) -> DataFrame:
+    """Like ``in_block_pairs``, but two members meet only if at least one has ``apart`` set.
+
+    ``sizes`` has n_apart and n, the numbers of members with and without it.
+    """
+    keys, apart = list(keys), F.ceil(F.col("n_apart") / block)
+    together = F.greatest(F.ceil(F.col("n") / block), F.lit(1))
+    number = F.xxhash64(id_col)
+    dealt = members.join(sizes, keys).withColumn("own", F.when(F.col("apart"), F.pmod(number, apart)).otherwise(
+        apart + F.pmod(number, together)).cast("int"))
+    last = F.when(F.col("apart"), apart + together).otherwise(apart) - 1
+    return _in_sets(dealt, F.sequence(F.lit(0), last.cast("int")), keys).drop("n", "n_apart")
+
+
+def _in_sets(dealt: DataFrame, others, keys: list[str]) -> DataFrame:
+    """One copy of each row for every block in ``others``, brought together by pair of blocks."""
+    dealt = (dealt.withColumn("_other", F.explode(others)).withColumn("left", F.least("own", "_other"))
+             .withColumn("right", F.greatest("own", "_other")).drop("_other"))
+    parts = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return dealt.repartition(parts, *keys, "left", "right").sortWithinPartitions(*keys, "left", "right")
 
 

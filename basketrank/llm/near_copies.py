@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketrank.functions.shipping import ship_by_value
-from basketrank.llm.groups import components, in_block_pairs, whole_groups
+from basketrank.llm.groups import components, in_block_pairs, in_blocks_with_apart, whole_groups
 from basketrank.llm.text_arrays import mix, slices, window_hashes, word_hashes, words
 from basketrank.session import materialize
 
 ship_by_value(__name__)
 
 BANDS, BAND_ROWS = 20, 6
+#: Shingles that take as much room in a set as one more document.
+ROOM = 2048
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -87,15 +89,15 @@ def _features(length: int):
             band = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (n, 1))
             for i in range(BAND_ROWS):
                 band = mix(band * np.uint64(_STEP) + signature[:, :, i])
-            sums = []
+            size, sums = np.bincount(row, minlength=n), []
             for salt in (1, 2):
                 total = np.zeros(n, np.uint64)
                 np.add.at(total, row, mix(elements + np.uint64(salt)))
-                sums.append(pa.array(total.view(np.int64), mask=np.bincount(row, minlength=n) == 0))
+                sums.append(pa.array(total.view(np.int64), mask=size == 0))
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), *sums, pa.ListArray.from_arrays(
+                [rows.column(0), *sums, pa.array(size), pa.ListArray.from_arrays(
                     np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), pa.array(band.ravel().view(np.int64)))],
-                names=["doc_id", "set_a", "set_b", "bands"])
+                names=["doc_id", "set_a", "set_b", "size", "bands"])
     return features
 
 
@@ -151,6 +153,53 @@ def _compare(length: int, threshold: float):
     return compare
 
 
+def _room():
+    """Members of a group, counted so that sets of long texts have fewer rows."""
+    return F.greatest(F.count(F.lit(1)), F.ceil(F.sum("size") / ROOM))
+
+
+def _links(docs: DataFrame, members: DataFrame, compare, block: int) -> DataFrame:
+    """Links (a, b) that join all similar texts of each candidate group.
+
+    ``members`` has id, component (the candidate group) and size. Large groups are cut into
+    blocks. Texts meet within their block first, then one text of each sub-group found so
+    meets those of other blocks. What is still apart from its group's largest sub-group
+    meets every text of the group. A large group of real near copies thus takes about as
+    much work as it has members.
+    """
+    schema, keys = "a bigint, b bigint", ["component"]
+
+    def texts(of: DataFrame) -> DataFrame:
+        return docs.join(of.withColumnRenamed("id", "doc_id"), "doc_id")
+
+    def labelled(found: DataFrame) -> DataFrame:
+        return large.join(components(found).withColumnRenamed("component", "_reached"), "id", "left").withColumn(
+            "sub", F.coalesce("_reached", "id")).drop("_reached")
+
+    sizes = materialize(members.groupBy("component").agg(_room().alias("n")))
+    links = materialize(in_block_pairs(texts(members.drop("size")), sizes, keys, "doc_id", block, across=False)
+                        .mapInArrow(compare, schema))
+    cut = sizes.where(F.col("n") > block).select("component")
+    if cut.isEmpty():
+        return links
+    large = materialize(members.join(cut, "component"))
+    first = materialize(labelled(links).where("id = sub").select("id", "component", "size"))
+    links = materialize(links.union(in_block_pairs(
+        texts(first.drop("size")), first.groupBy("component").agg(_room().alias("n")), keys, "doc_id", block)
+        .mapInArrow(compare, schema)))
+    subs = materialize(labelled(links))
+    largest = subs.groupBy("component", "sub").agg(F.count(F.lit(1)).alias("n")).groupBy("component").agg(
+        F.max_by("sub", F.struct("n", "sub")).alias("_largest"), F.count(F.lit(1)).alias("_subs")).where("_subs > 1")
+    split = materialize(subs.join(largest, "component").select(
+        "id", "component", "size", (F.col("sub") != F.col("_largest")).alias("apart")))
+    if split.isEmpty():
+        return links
+    room = lambda which: F.greatest(F.count_if(which), F.ceil(F.sum(F.when(which, F.col("size")).otherwise(0)) / ROOM))
+    sizes = split.groupBy("component").agg(room(F.col("apart")).alias("n_apart"), room(~F.col("apart")).alias("n"))
+    return links.union(in_blocks_with_apart(texts(split.drop("size")), sizes, keys, "doc_id", block)
+                       .mapInArrow(compare, schema))
+
+
 def group_near_copies(docs: DataFrame, threshold: float = 0.8, length: int = 5, block: int = 1024) -> DataFrame:
     """Groups documents whose shingles have a weighted Jaccard similarity of ``threshold`` or more.
 
@@ -162,19 +211,16 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8, length: int = 5,
     """
     docs = docs.select("doc_id", "text")
     features = materialize(docs.mapInArrow(
-        _features(length), "doc_id bigint, set_a bigint, set_b bigint, bands array<bigint>"))
+        _features(length), "doc_id bigint, set_a bigint, set_b bigint, size bigint, bands array<bigint>"))
     classes = materialize(features.where("doc_id IS NOT NULL AND set_a IS NOT NULL").groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")))
+        F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("bands").alias("bands")))
     banded = classes.select("first_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("first_id").alias("b"), F.max("first_id").alias("_last")).where(
         "b < _last")
     candidates = materialize(components(
         banded.join(shared, "band").select(F.col("first_id").alias("a"), "b")))
-    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    texts = docs.join(candidates.withColumnRenamed("id", "doc_id"), "doc_id")
-    links = in_block_pairs(texts, sizes, ["component"], "doc_id", block).mapInArrow(
-        _compare(length, threshold), "a bigint, b bigint")
-    reached = components(links).withColumnRenamed("id", "first_id")
+    members = materialize(candidates.join(classes.select(F.col("first_id").alias("id"), "size"), "id"))
+    reached = components(_links(docs, members, _compare(length, threshold), block)).withColumnRenamed("id", "first_id")
     grouped = classes.select("set_a", "set_b", "first_id").join(reached, "first_id", "left").select(
         "set_a", "set_b", F.coalesce("component", "first_id").alias("component_id"))
     return (features.select("doc_id", "set_a", "set_b").join(grouped, ["set_a", "set_b"], "left")

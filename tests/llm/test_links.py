@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 
 from basketrank.llm.groups import components
-from basketrank.llm.near_copies import dart_signatures, group_near_copies
-from basketrank.llm.vector_links import _index, link_vectors, unit
+from basketrank.llm.near_copies import _compare, _links, dart_signatures, group_near_copies
+from basketrank.llm.vector_links import Pivots, _index, link_vectors, unit
 
 
 def reached(ids, links):
@@ -117,3 +117,39 @@ def test_near_copies_equal_brute_force(spark):
     assert by_id[500].kept and by_id[501].component_id == 501
     assert by_id[None].component_id is None and by_id[None].kept
     assert group_near_copies(frame.limit(0)).collect() == []
+
+
+def test_vectors_that_share_a_direction_keep_their_links(spark):
+    rng = np.random.default_rng(9)
+    common, own = unit(rng.normal(size=(1, 64))), unit(rng.normal(size=(3000, 64)))
+    away = unit(rng.normal(size=(1000, 64)))
+    away = unit(away - (away * own[:1000]).sum(axis=1, keepdims=True) * own[:1000])
+    points = unit(0.75 ** 0.5 * common + 0.5 * np.concatenate([own, 0.65 * own[:1000] + (1 - 0.65 ** 2) ** 0.5 * away]))
+    pivots = Pivots(points[::20], 60, 0.9)
+    assert len(pivots.points) == 60 and pivots.near < 30
+    linked = points @ points.T >= 0.9
+    np.fill_diagonal(linked, False)
+    assert linked.sum() > 1500
+    frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in link_vectors(frame).collect()}
+    assert all(found[i] <= n for i, n in enumerate(linked.sum(axis=1)))
+    assert sum(found.values()) >= 0.95 * linked.sum()
+
+
+def test_large_candidate_groups_with_several_groups_inside(spark):
+    # Made-up chains of texts: neighbours are similar, ends are not, and some chains are cut.
+    rng, texts = random.Random(10), []
+    for _ in range(3):
+        words = [f"w{rng.randrange(5000)}" for _ in range(100)]
+        for step in range(40):
+            for _ in range(4 if step % 13 == 12 else 1):
+                words[rng.randrange(len(words))] = f"n{rng.randrange(10**6)}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    ids = range(len(texts))
+    label = reached(ids, [(i, j) for i in ids for j in range(i) if similarity(texts[i], texts[j]) >= 0.8])
+    members = spark.createDataFrame([(i, 0, 96) for i in ids], "id bigint, component bigint, size bigint")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for block in (5, 30, 1000):
+        found = {r.id: r.component for r in components(_links(docs, members, _compare(5, 0.8), block)).collect()}
+        assert {i: found.get(i, i) for i in ids} == label
