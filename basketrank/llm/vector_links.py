@@ -57,7 +57,8 @@ class Pivots:
         inner = unit(sample - self.centre)
         # Where unrelated vectors are almost links, one list for all is the only complete one.
         self.points = apart(inner, 0.7, wanted if alike > 0.4 else 1)
-        self.near = self._enough(inner[-1000:], alike)
+        # Pivots are their own nearest ones, so the rest of the sample tells how many are enough.
+        self.near = self._enough(inner[len(self.points):][-1000:], alike)
 
     def _enough(self, points: np.ndarray, alike: float) -> int:
         """The smallest number by which 98% of ``points`` meet a made-up partner at cosine ``alike``."""
