@@ -52,13 +52,49 @@ def in_block_pairs(members: DataFrame, sizes: DataFrame, keys: Sequence[str], id
     own, the row's block; a set is not split over partitions and its rows come together.
     """
     keys = list(keys)
-    blocks = F.ceil(F.col("n") / block)
-    dealt = (members.join(sizes, keys).withColumn("_blocks", blocks)
-             .withColumn("own", F.pmod(F.xxhash64(id_col), "_blocks").cast("int"))
-             .withColumn("_other", F.explode(F.sequence(F.lit(0), (F.col("_blocks") - 1).cast("int"))))
-             .withColumn("left", F.least("own", "_other")).withColumn("right", F.greatest("own", "_other"))
-             .drop("n", "_blocks", "_other"))
+    dealt = (members.join(sizes, keys).withColumn("_blocks", F.ceil(F.col("n") / block))
+             .withColumn("own", F.pmod(F.xxhash64(id_col), "_blocks").cast("int")))
+    return _in_sets(dealt, keys, F.col("_blocks") - 1).drop("n", "_blocks")
+
+
+def in_blocks_around_guide(members: DataFrame, sizes: DataFrame, keys: Sequence[str], id_col: str,
+                           block: int) -> DataFrame:
+    """Cuts each group into blocks of about ``block`` members, with one member, the guide, in all.
+
+    ``sizes`` has n and guide, an id of the group. Rows of a block come together, the guide
+    first. Adds own, the block; the work grows with the number of members.
+    """
+    keys, blocks = list(keys), F.ceil(F.col("n") / block)
+    guide = F.col(id_col) == F.col("guide")
+    dealt = members.join(sizes, keys).withColumn("own", F.explode(
+        F.when(guide, F.sequence(F.lit(0), (blocks - 1).cast("int")))
+        .otherwise(F.array(F.pmod(F.xxhash64(id_col), blocks).cast("int"))))).withColumn("_later", ~guide)
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(parts, *keys, "own").sortWithinPartitions(*keys, "own", "_later").drop(
+        "n", "guide", "_later")
+
+
+def in_blocks_with_apart(members: DataFrame, sizes: DataFrame, keys: Sequence[str], id_col: str,
+                         block: int) -> DataFrame:
+    """Like ``in_block_pairs``, but two members meet only if at least one has ``apart`` set.
+
+    ``sizes`` has n_apart and n, the numbers of members with and without it.
+    """
+    keys, number = list(keys), F.xxhash64(id_col)
+    dealt = (members.join(sizes, keys).withColumn("_apart", F.ceil(F.col("n_apart") / block))
+             .withColumn("_rest", F.ceil(F.col("n") / block))
+             .withColumn("own", F.when(F.col("apart"), F.pmod(number, "_apart"))
+                         .otherwise(F.col("_apart") + F.pmod(number, "_rest")).cast("int")))
+    last = F.col("_apart") + F.when(F.col("apart"), F.col("_rest")).otherwise(0) - 1
+    return _in_sets(dealt, keys, last).drop("n", "n_apart", "_apart", "_rest")
+
+
+def _in_sets(dealt: DataFrame, keys: list[str], last) -> DataFrame:
+    """A copy of each row for every block up to ``last``, brought together by pair of blocks."""
+    dealt = (dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), last.cast("int"))))
+             .withColumn("left", F.least("own", "_other")).withColumn("right", F.greatest("own", "_other"))
+             .drop("_other"))
+    parts = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return dealt.repartition(parts, *keys, "left", "right").sortWithinPartitions(*keys, "left", "right")
 
 

@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketrank.functions.shipping import ship_by_value
-from basketrank.llm.groups import components, in_block_pairs, whole_groups
+from basketrank.llm.groups import components, in_blocks_around_guide, in_blocks_with_apart, whole_groups
 from basketrank.llm.text_arrays import mix, slices, window_hashes, word_hashes, words
 from basketrank.session import materialize
 
 ship_by_value(__name__)
 
 BANDS, BAND_ROWS = 20, 6
+#: Shingles that take as much room in a set as one more document.
+ROOM = 2048
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -87,15 +89,15 @@ def _features(length: int):
             band = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (n, 1))
             for i in range(BAND_ROWS):
                 band = mix(band * np.uint64(_STEP) + signature[:, :, i])
-            sums = []
+            size, sums = np.bincount(row, minlength=n), []
             for salt in (1, 2):
                 total = np.zeros(n, np.uint64)
                 np.add.at(total, row, mix(elements + np.uint64(salt)))
-                sums.append(pa.array(total.view(np.int64), mask=np.bincount(row, minlength=n) == 0))
+                sums.append(pa.array(total.view(np.int64), mask=size == 0))
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), *sums, pa.ListArray.from_arrays(
+                [rows.column(0), *sums, pa.array(size), pa.ListArray.from_arrays(
                     np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), pa.array(band.ravel().view(np.int64)))],
-                names=["doc_id", "set_a", "set_b", "bands"])
+                names=["doc_id", "set_a", "set_b", "size", "bands"])
     return features
 
 
@@ -133,9 +135,9 @@ def links_among(row: np.ndarray, elements: np.ndarray, n: int, threshold: float)
     return reached
 
 
-def _compare(length: int, threshold: float):
+def _compare(keys: list[str], length: int, threshold: float):
     def compare(batches):
-        for table, bounds in whole_groups(batches, ["component", "left", "right"]):
+        for table, bounds in whole_groups(batches, keys):
             ids, found = table["doc_id"].to_numpy(), []
             for start, stop in zip(bounds, [*bounds[1:], table.num_rows]):
                 rows, elements, done = [], [], 0
@@ -151,6 +153,39 @@ def _compare(length: int, threshold: float):
     return compare
 
 
+def _links(docs: DataFrame, members: DataFrame, length: int, threshold: float, block: int) -> DataFrame:
+    """Links (a, b) that join all similar texts of each candidate group.
+
+    ``members`` has id, component (the candidate group), size and near, the number of texts
+    that share a band with this one. Large groups are cut into blocks, and the text with the
+    most neighbours, the guide, meets every block. Texts that do not reach it there are
+    apart: they meet all texts of their group. So a large group of real near copies takes
+    about as much work as it has members.
+    """
+    schema, keys = "a bigint, b bigint", ["component"]
+    size = F.greatest(F.lit(1), F.col("size") / ROOM)
+    sizes = materialize(members.groupBy("component").agg(
+        F.sum(size).alias("n"), F.max_by("id", F.struct("near", "id")).alias("guide")))
+
+    def texts(of: DataFrame) -> DataFrame:
+        return docs.join(of.withColumnRenamed("id", "doc_id"), "doc_id")
+
+    links = materialize(in_blocks_around_guide(texts(members.select("id", "component")), sizes, keys, "doc_id", block)
+                        .mapInArrow(_compare(["component", "own"], length, threshold), schema))
+    large = members.join(sizes.where(F.col("n") > block).drop("n"), "component")
+    reached = links.select(F.col("a").alias("id"), F.col("b").alias("guide"), F.lit(False).alias("_apart")).distinct()
+    judged = materialize(large.join(reached, ["id", "guide"], "left").select(
+        "id", "component", size.alias("size"),
+        (F.coalesce("_apart", F.lit(True)) & (F.col("id") != F.col("guide"))).alias("apart")))
+    sizes = materialize(judged.groupBy("component").agg(
+        F.sum(F.when(F.col("apart"), F.col("size")).otherwise(0)).alias("n_apart"),
+        F.sum(F.when(F.col("apart"), 0).otherwise(F.col("size"))).alias("n")).where("n_apart > 0"))
+    if sizes.isEmpty():
+        return links
+    return links.union(in_blocks_with_apart(texts(judged.drop("size")), sizes, keys, "doc_id", block)
+                       .mapInArrow(_compare(["component", "left", "right"], length, threshold), schema))
+
+
 def group_near_copies(docs: DataFrame, threshold: float = 0.8, length: int = 5, block: int = 1024) -> DataFrame:
     """Groups documents whose shingles have a weighted Jaccard similarity of ``threshold`` or more.
 
@@ -162,19 +197,18 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8, length: int = 5,
     """
     docs = docs.select("doc_id", "text")
     features = materialize(docs.mapInArrow(
-        _features(length), "doc_id bigint, set_a bigint, set_b bigint, bands array<bigint>"))
+        _features(length), "doc_id bigint, set_a bigint, set_b bigint, size bigint, bands array<bigint>"))
     classes = materialize(features.where("doc_id IS NOT NULL AND set_a IS NOT NULL").groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")))
+        F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("bands").alias("bands")))
     banded = classes.select("first_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("first_id").alias("b"), F.max("first_id").alias("_last")).where(
         "b < _last")
-    candidates = materialize(components(
-        banded.join(shared, "band").select(F.col("first_id").alias("a"), "b")))
-    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    texts = docs.join(candidates.withColumnRenamed("id", "doc_id"), "doc_id")
-    links = in_block_pairs(texts, sizes, ["component"], "doc_id", block).mapInArrow(
-        _compare(length, threshold), "a bigint, b bigint")
-    reached = components(links).withColumnRenamed("id", "first_id")
+    neighbours = materialize(banded.join(shared, "band").select(F.col("first_id").alias("a"), "b").distinct())
+    members = materialize(components(neighbours)
+                          .join(classes.select(F.col("first_id").alias("id"), "size"), "id")
+                          .join(neighbours.groupBy(F.col("b").alias("id")).agg(F.count(F.lit(1)).alias("near")), "id",
+                                "left").fillna(0, ["near"]))
+    reached = components(_links(docs, members, length, threshold, block)).withColumnRenamed("id", "first_id")
     grouped = classes.select("set_a", "set_b", "first_id").join(reached, "first_id", "left").select(
         "set_a", "set_b", F.coalesce("component", "first_id").alias("component_id"))
     return (features.select("doc_id", "set_a", "set_b").join(grouped, ["set_a", "set_b"], "left")

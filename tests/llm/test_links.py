@@ -134,3 +134,20 @@ def test_vectors_that_share_a_direction_keep_their_links(spark):
     found = {r.vec_id: r.n_links for r in link_vectors(frame).collect()}
     assert all(found[i] <= n for i, n in enumerate(linked.sum(axis=1)))
     assert sum(found.values()) >= 0.95 * linked.sum()
+
+
+def test_large_groups_of_near_copies_equal_brute_force(spark):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(3):
+        words = [f"w{rng.randrange(5000)}" for _ in range(120)]
+        for _ in range(60):  # copies of copies drift apart, so that groups hang together by chains
+            words = list(words)
+            words[rng.randrange(120)] = f"n{rng.randrange(10**6)}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if similarity(texts[i], texts[j]) >= 0.8]
+    label = reached(range(len(texts)), links)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for block in (5, 1024):
+        assert {r.doc_id: r.component_id for r in group_near_copies(frame, block=block).collect()} == label
