@@ -44,29 +44,30 @@ def double_array(entries: dict[bytes, int]):
                 ids.append(-1)
             node = children[node][byte]
         ids[node] = number
-    size = 2 * len(children) + 1024
-    base, check, value = [0] * size, [-1] * size, [-1] * size
-    check[0] = 0
+    base, check, value = [0], [0], [-1]
     # Where the search for a place begins, by number of followers: places before it were
     # tried for as many followers and are rarely worth another look.
-    begin, waiting = [1] * 257, [(0, 0)]
+    begin, waiting, leaves = [1] * 257, [(0, 0)], []
     for node, state in waiting:
         value[state] = ids[node]
         if not children[node]:
-            base[state] = size - 256  # nothing follows; its places stay empty
+            leaves.append(state)
             continue
         steps = sorted(children[node])
         at = max(begin[len(steps)] - steps[0], 1)
-        while any(check[at + b] >= 0 for b in steps):
+        while any(at + b < len(check) and check[at + b] >= 0 for b in steps):
             at += 1
         begin[len(steps)] = at + steps[0]
-        if at + 512 >= size:
-            raise ValueError("the double array is too small for these pieces")
+        more = at + 256 - len(check)
+        for column, empty in ((base, 0), (check, -1), (value, -1)):
+            column += [empty] * more
         base[state] = at
         for b in steps:
             check[at + b] = state
             waiting.append((children[node][b], at + b))
-    return tuple(np.array(x, np.int32) for x in (base, check, value))
+    for state in leaves:  # nothing follows; the places after the last one stay empty
+        base[state] = len(check)
+    return tuple(np.array(x + [empty] * 256, np.int32) for x, empty in ((base, 0), (check, -1), (value, -1)))
 
 
 class PieceModel:
