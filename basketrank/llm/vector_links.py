@@ -28,6 +28,8 @@ from basketrank.session import materialize
 ship_by_value(__name__)
 
 MOST_PIVOTS, MOST_NEAREST = 16384, 32
+#: Vectors that tell how many nearest pivots are enough.
+JUDGES = 1000
 
 
 def nearest_count(pivots: int) -> int:
@@ -58,10 +60,10 @@ class Pivots:
         # Where unrelated vectors are almost links, one list for all is the only complete one.
         self.points = apart(inner, 0.7, wanted if alike > 0.4 else 1)
         # Pivots are their own nearest ones, so the rest of the sample tells how many are enough.
-        self.near = self._enough(inner[len(self.points):][-1000:], alike)
+        self.near = self._enough(inner[len(self.points):][-JUDGES:], alike)
 
     def _enough(self, points: np.ndarray, alike: float) -> int:
-        """The smallest number by which 98% of ``points`` meet a made-up partner at cosine ``alike``."""
+        """The smallest number by which 99% of ``points`` meet a made-up partner at cosine ``alike``."""
         least = nearest_count(len(self.points))
         if len(self.points) <= least or len(points) < 3:
             return least
@@ -71,14 +73,14 @@ class Pivots:
         place, other = (np.argsort(np.argsort(-(x @ self.points.T), axis=1), axis=1) for x in (points, partners))
         # Two points meet as soon as their second common pivot is among the nearest of both.
         second = np.partition(np.maximum(place, other), 1, axis=1)[:, 1] + 1
-        return int(min(max(least, np.quantile(second, 0.98)), MOST_NEAREST, len(self.points)))
+        return int(min(max(least, np.quantile(second, 0.99)), MOST_NEAREST, len(self.points)))
 
 
 def choose_pivots(vectors: DataFrame, width: int, count: int, threshold: float) -> Pivots:
     """About the root of ``count`` vectors, chosen by a hash, without near copies of each other."""
     wanted = int(min(max(count ** 0.5, 48), MOST_PIVOTS))
     sample = (vectors.select("embedding", F.xxhash64("embedding").alias("h")).orderBy("h")
-              .limit(2 * wanted).collect())
+              .limit(wanted + max(wanted, JUDGES)).collect())
     return Pivots(unit(np.array([pad(r.embedding, width) for r in sample]).reshape(-1, width)), wanted, threshold)
 
 
@@ -192,8 +194,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, block: int = 1024)
         return alone.withColumn("kept", F.lit(True))
     pivots = choose_pivots(distinct, width, count, threshold)
     kind = vectors.schema["embedding"].dataType.simpleString()
-    indexed = distinct.mapInArrow(_index(pivots.points, width, pivots.near, pivots.centre), f"vec_id bigint, embedding {kind}, copies bigint, "
-                                                         "nearest array<int>, keys array<bigint>")
+    indexed = distinct.mapInArrow(
+        _index(pivots.points, width, pivots.near, pivots.centre),
+        f"vec_id bigint, embedding {kind}, copies bigint, nearest array<int>, keys array<bigint>")
     sizes = indexed.select(F.explode("keys").alias("key")).groupBy("key").agg(
         F.count(F.lit(1)).alias("n")).where("n > 1")
     listed = indexed.select("vec_id", "embedding", "copies", "nearest", F.explode("keys").alias("key"))
