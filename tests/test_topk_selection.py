@@ -3,7 +3,7 @@
 import numpy as np
 from hypothesis import given, settings, strategies as st
 
-from basketrank.operators.topk import best_columns
+from basketrank.operators.topk import best_columns, better_lists
 
 
 @settings(max_examples=200, deadline=None)
@@ -16,3 +16,19 @@ def test_best_columns_matches_full_sort(rows, cols, k, levels, seed):
     want = np.argsort(-scores, axis=1, kind="stable")[:, :min(k, cols)]
     assert got.shape == want.shape
     assert (got == want).all()
+
+
+@settings(max_examples=100, deadline=None)
+@given(users=st.integers(1, 5), items=st.integers(1, 60), k=st.integers(1, 9), blocks=st.integers(1, 5),
+       seed=st.integers(0, 10 ** 6))
+def test_lists_over_blocks_match_full_sort(users, items, k, blocks, seed):
+    rng = np.random.default_rng(seed)
+    scores = rng.integers(0, 6, size=(users, items)) / 3
+    lists = np.empty((users, 0), np.int64), np.empty((users, 0), np.float32)
+    for keys in np.array_split(rng.permutation(items), blocks):
+        keys = np.sort(keys)
+        if len(keys):
+            lists = better_lists(*lists, keys, scores[:, keys], k)
+    want = np.argsort(-scores, axis=1, kind="stable")[:, :min(k, items)]
+    assert (lists[0] == want).all()
+    assert (lists[1] == np.take_along_axis(scores, want, axis=1).astype(np.float32)).all()
