@@ -165,7 +165,7 @@ def rate_transactions(tx: DataFrame, order_by: Sequence[str] = ("seq",),
     With ``unique_order=True`` (the order columns identify a row, as ``seq`` or
     ``(file_path, line_no)`` do) the rating is computed on a narrow projection
     (order key, consumer, product, change type) and joined back to the whole
-    rows once, so wide rows cross the network once instead of twice.
+    rows once, so wide rows cross the network once instead of twice and are never sorted.
     """
     if not unique_order:
         return apply_rating(rate_events(tx, order_by, mode, block_width)).select(*tx.columns)
@@ -174,7 +174,8 @@ def rate_transactions(tx: DataFrame, order_by: Sequence[str] = ("seq",),
                           .alias("baseConsumer"), PRODUCT, CHANGE_TYPE)
     ratings = rate_events(narrow, order_by, mode, block_width).select(
         *order_by, F.col("rating").alias("_rating"))
-    return apply_rating(valid.join(ratings, list(order_by)), "_rating").select(*tx.columns)
+    # Looked up in a hash table of the narrow ratings, the whole rows need no sorting.
+    return apply_rating(valid.join(ratings.hint("shuffle_hash"), list(order_by)), "_rating").select(*tx.columns)
 
 
 def interactions(rated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
