@@ -21,3 +21,11 @@ def test_whole_events_are_not_sorted_to_get_their_ratings(spark):
     rated = rate_transactions(events(spark), ["seq"], unique_order=True)
     assert "ShuffledHashJoin" in rated._jdf.queryExecution().executedPlan().toString()
     assert rated.count() == 3
+
+
+def test_rated_log_is_compressed_unless_asked(spark, scratch_dir):
+    for compression, ending in (("gzip", ".json.gz"), ("none", ".json")):
+        path = f"{scratch_dir}/{compression}"
+        write_rated_log(events(spark), path, compression=compression)
+        lines = spark.read.text(newest_version(spark, path))
+        assert all(file.endswith(ending) for file in lines.inputFiles()) and lines.count() == 3
