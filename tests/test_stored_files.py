@@ -29,3 +29,10 @@ def test_rated_log_is_compressed_unless_asked(spark, scratch_dir):
         write_rated_log(events(spark), path, compression=compression)
         lines = spark.read.text(newest_version(spark, path))
         assert all(file.endswith(ending) for file in lines.inputFiles()) and lines.count() == 3
+
+
+def test_rated_log_files_stay_small(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("basketrank.sources.rated_log.FILE_LINES", 2)
+    write_rated_log(events(spark, 7).coalesce(1), f"{scratch_dir}/log")
+    lines = spark.read.text(newest_version(spark, f"{scratch_dir}/log"))
+    assert len(lines.inputFiles()) == 4 and lines.count() == 7
