@@ -18,6 +18,10 @@ from basketrank.schema import COLLECTION_TAG, COLLECTIONS, DATABASE, DOCUMENT_CO
 from basketrank.sources.versions import newest_versions, next_version
 
 
+#: Documents of one JSON file.
+FILE_DOCUMENTS = 250_000
+
+
 def collection_path(target: str, collection: str) -> str:
     return f"{target.rstrip('/')}/{DATABASE}/{collection}"
 
@@ -64,7 +68,9 @@ def write_recommendations(docs: DataFrame, collection: str, target: str,
         return run_id
     if format not in ("parquet", "json"):
         raise ValueError(f"format must be parquet, json or mongodb, not {format!r}")
-    rows.write.format(format).save(next_version(
+    # JSON names every field of every list entry, so it is compressed, in files that one task can read.
+    packed = {"compression": "gzip", "maxRecordsPerFile": FILE_DOCUMENTS} if format == "json" else {}
+    rows.write.format(format).options(**packed).save(next_version(
         docs.sparkSession, f"{collection_path(target, collection)}/run={run_id}"))
     return run_id
 

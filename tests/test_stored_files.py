@@ -36,3 +36,12 @@ def test_rated_log_files_stay_small(spark, scratch_dir, monkeypatch):
     write_rated_log(events(spark, 7).coalesce(1), f"{scratch_dir}/log")
     lines = spark.read.text(newest_version(spark, f"{scratch_dir}/log"))
     assert len(lines.inputFiles()) == 4 and lines.count() == 7
+
+
+def test_json_documents_are_compressed(spark, scratch_dir):
+    docs = spark.createDataFrame([{"collection": GENERAL_COLLECTION, "consumerId": 1, "timestamp": "t",
+                                   "recommendations": [{"productId": 2, "rating": 3.0}]}], RECOMMENDATION_SCHEMA)
+    write_recommendations(docs, GENERAL_COLLECTION, scratch_dir, "json")
+    stored = read_collection(spark, scratch_dir, GENERAL_COLLECTION, "json")
+    assert all(file.endswith(".json.gz") for file in stored.inputFiles())
+    assert stored.first().recommendations[0].productId == 2
