@@ -279,7 +279,7 @@ def align_tokens(docs: DataFrame, pair_path: str, piece_path: str) -> DataFrame:
         blocks = _blocks(a.read(), b.read())
     aligned = materialize(docs.select("doc_id", "text").mapInArrow(
         blocks, f"block bigint, documents array<struct<{DOCUMENT.replace(' ', ': ').replace(',:', ',')}>>, "
-                "pairs array<bigint>, n_documents array<int>, place array<int>, times array<int>"))
+                "pairs array<bigint>, n_documents array<int>, place array<int>, times array<int>"), large_rows=True)
     counts = (aligned.select(F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("n_documents").alias("n"))))
               .groupBy("pair").agg(F.sum("n").alias("count")))
     # An id has at most as many pairs as the other tokenizer has ids.

@@ -17,6 +17,14 @@ def events(spark, n=3):
     return spark.createDataFrame(rows, TRANSACTION_SCHEMA).withColumn("seq", F.col("eventId").cast("bigint"))
 
 
+def test_large_rows_are_stored_in_small_groups(spark):
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(400_000)), lambda i: F.xxhash64(i, "id"))
+    stored = materialize(spark.range(0, 20, 1, 1).select("id", numbers.alias("x")), large_rows=True)
+    file = pq.ParquetFile(stored.inputFiles()[0].removeprefix("file://"))
+    assert max(file.metadata.row_group(i).num_rows for i in range(file.num_row_groups)) <= 6
+    assert stored.agg(F.sum(F.size("x"))).first()[0] == 20 * 400_000
+
+
 def test_whole_events_are_not_sorted_to_get_their_ratings(spark):
     rated = rate_transactions(events(spark), ["seq"], unique_order=True)
     assert "ShuffledHashJoin" in rated._jdf.queryExecution().executedPlan().toString()
