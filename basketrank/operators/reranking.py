@@ -29,10 +29,6 @@ def candidates_at(events: DataFrame, at: int, n: int = 50) -> DataFrame:
     """
     time = F.col("eventDateBlock.epochMilli")
     history = events.where(time < at)
-    lists = recommend_family(rate_transactions(history, ["seq"], unique_order=True), None, n)
-    listed = lists.select("consumerId", F.posexplode("recommendations").alias("_at", "_entry")).select(
-        "consumerId", "_entry.productId", (F.col("_at") + 1).alias("model_place"),
-        F.col("_entry.rating").cast("double").alias("rating"), (1 / (F.col("_at") + 1)).alias("nearness"))
     kept = events.where(~is_deletion()).select(
         F.col("baseConsumer.consumerId").alias("consumerId"), "productId", time.alias("time"))
     past = kept.where(F.col("time") < at)
@@ -42,11 +38,19 @@ def candidates_at(events: DataFrame, at: int, n: int = 50) -> DataFrame:
         return past.groupBy(*keys).agg(F.log1p(F.count(F.lit(1))).alias(name),
                                        F.log1p(F.count_if(lately)).alias(f"{name}_lately"))
 
-    bought = kept.where((F.col("time") >= at) & (F.col("time") < at + WEEK)).select(
-        "consumerId", "productId", F.lit(True).alias("bought")).distinct()
+    lists = recommend_family(rate_transactions(history, ["seq"], unique_order=True), None, n)
+    # There are n candidates per list, so what is known of a consumer joins the lists, and what is
+    # known of a pair joins the candidates at once.
+    lists = lists.join(counts(["consumerId"], "active"), "consumerId", "left")
+    listed = lists.select("consumerId", "active", "active_lately", F.posexplode("recommendations").alias("_at", "_entry")).select(
+        "consumerId", "active", "active_lately", "_entry.productId", (F.col("_at") + 1).alias("model_place"),
+        F.col("_entry.rating").cast("double").alias("rating"), (1 / (F.col("_at") + 1)).alias("nearness"))
     pair = ["consumerId", "productId"]
-    return (listed.join(counts(pair, "own"), pair, "left").join(counts(["productId"], "sold"), "productId", "left")
-            .join(counts(["consumerId"], "active"), "consumerId", "left").join(bought, pair, "left")
+    before = F.col("time") < at
+    pairs = kept.where(F.col("time") < at + WEEK).groupBy(*pair).agg(
+        F.log1p(F.count_if(before)).alias("own"), F.log1p(F.count_if(before & lately)).alias("own_lately"),
+        F.bool_or(~before).alias("bought"))
+    return (listed.join(pairs, pair, "left").join(counts(["productId"], "sold"), "productId", "left")
             .select(*pair, "model_place", *(F.coalesce(s, F.lit(0.0)).alias(s) for s in SIGNALS),
                     F.coalesce("bought", F.lit(False)).alias("bought")))
 
