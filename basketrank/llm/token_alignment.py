@@ -33,6 +33,8 @@ ship_by_value(__name__)
 
 #: Id pairs are numbers: the first id times this, plus the second id.
 IDS = 1 << 31
+#: Bytes of text that are aligned at once, unless one text has more.
+PART_BYTES = 1 << 18
 DOCUMENT = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
             "n_pairs int")
 
@@ -205,6 +207,29 @@ def group_digests(a_ids, a_group, b_ids, b_group, text_of_group, n_texts: int) -
 _WRITTEN: list[str] = []
 
 
+def linked_texts(texts: list[str | None], a, b):
+    """The tokens and links of ``texts``.
+
+    Returns the columns n_a, n_b, n_groups, n_links and groups_sha256 of the texts, and then
+    (text number, id pair, links) of every id pair that a text links, by text and pair.
+    """
+    (a_ids, a_text), (b_ids, b_text) = aligned_tokens(texts, a, b)
+    a_group, b_group = group_numbers(overlaps(a[1].size[a_ids], b[1].size[b_ids]), len(b_ids))
+    text_of_group = a_text[np.searchsorted(a_group, np.arange(a_group[-1] + 1 if len(a_group) else 0))]
+    group, pair, times = linked_ids(a_ids, a_group, b_ids, b_group)
+    text = text_of_group[group]
+    order = np.lexsort((pair, text))
+    text, pair, times = text[order], pair[order], times[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (pair[1:] != pair[:-1])
+    start = np.flatnonzero(new)
+    times = np.add.reduceat(times, start) if len(start) else times
+    text, pair = text[start], pair[start]
+    count = lambda of, weights=None: np.bincount(of, weights, len(texts)).astype(np.int64)
+    digests = np.array(group_digests(a_ids, a_group, b_ids, b_group, text_of_group, len(texts)), object)
+    return (count(a_text), count(b_text), count(text_of_group), count(text, times), digests), (text, pair, times)
+
+
 def _blocks(pair_file: str, piece_file: bytes):
     loaded: list = []
 
@@ -213,26 +238,18 @@ def _blocks(pair_file: str, piece_file: bytes):
             loaded.extend((byte_pairs(pair_file), pieces(piece_file)))
         number = TaskContext.get().partitionId() << 32
         for rows, _, _ in slices(batches):
-            n, number = rows.num_rows, number + 1
-            (a_ids, a_text), (b_ids, b_text) = aligned_tokens(rows.column(1).to_pylist(), *loaded)
-            links = overlaps(loaded[0][1].size[a_ids], loaded[1][1].size[b_ids])
-            a_group, b_group = group_numbers(links, len(b_ids))
-            text_of_group = a_text[np.searchsorted(a_group, np.arange(a_group[-1] + 1 if len(a_group) else 0))]
-            group, pair, times = linked_ids(a_ids, a_group, b_ids, b_group)
-            text = text_of_group[group]
-            order = np.lexsort((pair, text))
-            text, pair, times = text[order], pair[order], times[order]
-            new = np.ones(len(text), bool)
-            new[1:] = (text[1:] != text[:-1]) | (pair[1:] != pair[:-1])
-            start = np.flatnonzero(new)
-            times = np.add.reduceat(times, start) if len(start) else times
-            text = text[start]
-            pairs, place = np.unique(pair[start], return_inverse=True)
-            count = lambda of, weights=None: pa.array(np.bincount(of, weights, n).astype(np.int64))
+            number, done, columns, links = number + 1, 0, [], []
+            # Bytes and tokens take many times the memory of their texts, so few texts are aligned at once.
+            for part, _, _ in slices([rows], max_bytes=PART_BYTES):
+                found, (text, pair, times) = linked_texts(part.column(1).to_pylist(), *loaded)
+                columns.append(found)
+                links.append((text + done, pair, times))
+                done += part.num_rows
+            text, pair, times = map(np.concatenate, zip(*links))
+            pairs, place = np.unique(pair, return_inverse=True)
             documents = pa.StructArray.from_arrays(
-                [rows.column(0).cast(pa.int64()), count(a_text), count(b_text), count(text_of_group), count(text, times),
-                 pa.array(group_digests(a_ids, a_group, b_ids, b_group, text_of_group, n)),
-                 count(text).cast(pa.int32())],
+                [rows.column(0).cast(pa.int64()), *(pa.array(np.concatenate(c)) for c in zip(*columns)),
+                 pa.array(np.bincount(text, minlength=done).astype(np.int32))],
                 names=[c.split()[0] for c in DOCUMENT.split(", ")])
             whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             yield pa.RecordBatch.from_arrays(
