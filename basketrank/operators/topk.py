@@ -59,6 +59,11 @@ def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     return np.take_along_axis(cols, order, axis=1)
 
 
+def lowest(rated: np.ndarray) -> np.ndarray:
+    """The scores from which on an item can reach each list; one may be rounded up to the float32 above it."""
+    return np.nextafter(rated[:, -1], np.float32(-np.inf)).astype(np.float64)
+
+
 def better_lists(items: np.ndarray, rated: np.ndarray, item_keys: np.ndarray, scores: np.ndarray, k: int):
     """The lists ``items`` with their scores ``rated``, best first, after new items with ``scores`` came.
 
@@ -71,8 +76,7 @@ def better_lists(items: np.ndarray, rated: np.ndarray, item_keys: np.ndarray, sc
         rated = np.hstack([rated, np.take_along_axis(scores, columns, axis=1)])
         first = np.lexsort((items, -rated), axis=1)[:, :k]
         return np.take_along_axis(items, first, axis=1), np.take_along_axis(rated, first, axis=1)
-    # A score may still be rounded up to the float32 above it.
-    least = np.nextafter(rated[:, -1], np.float32(-np.inf)).astype(np.float64)
+    least = lowest(rated)
     row, column = np.divmod(np.flatnonzero(scores >= least[:, None]), scores.shape[1])
     rows, n = np.unique(row, return_counts=True)
     owner = np.concatenate([np.repeat(rows, k), row])
@@ -95,20 +99,33 @@ class _Group:
         if self.best is None:
             self.keys, self.features = np.concatenate(self.keys), np.concatenate(self.features)
             self.best = np.empty((len(self.keys), 0), np.int64), np.empty((len(self.keys), 0), np.float32)
-        order = np.argsort(item_keys, kind="stable")
+            self.length = np.linalg.norm(self.features, axis=1)
+        # No score exceeds the product of both vectors' lengths. Once lists are full, only products
+        # long enough to reach a list's last entry are scored, for consumers of similar need together.
+        length, users = np.linalg.norm(features, axis=1), np.arange(len(self.keys))
+        near = np.full(len(users), len(item_keys))
+        if self.best[0].shape[1] < k:
+            order = np.argsort(item_keys, kind="stable")
+        else:
+            order = np.argsort(-length, kind="stable")
+            needed = lowest(self.best[1]) / np.maximum(self.length, 1e-300)
+            users = np.argsort(needed, kind="stable")
+            near = np.searchsorted(-length[order] * (1 + 1e-9), -needed[users], "right")
         item_keys, features = item_keys[order], features[order].T
         # Each step takes as many products as came before it, so few of them reach the lists.
         edges, found = [0], []
         while edges[-1] < len(item_keys):
             edges.append(min(len(item_keys), edges[-1] + max(4 * k, self.seen + edges[-1])))
         self.seen += len(item_keys)
-        for start in range(0, len(self.keys), STEP_USERS):
-            part = slice(start, start + STEP_USERS)
-            scores, best = self.features[part] @ features, tuple(x[part] for x in self.best)
+        for start in range(0, len(users), STEP_USERS):
+            part, n = users[start:start + STEP_USERS], near[start]
+            scores, best = self.features[part] @ features[:, :n], tuple(x[part] for x in self.best)
             for a, b in zip(edges, edges[1:]):
-                best = better_lists(*best, item_keys[a:b], scores[:, a:b], k)
+                if a < n:
+                    best = better_lists(*best, item_keys[a:min(b, n)], scores[:, a:b], k)
             found.append(best)
-        self.best = tuple(map(np.concatenate, zip(*found)))
+        back = np.argsort(users)
+        self.best = tuple(np.concatenate(x)[back] for x in zip(*found))
 
     def lists(self, user_type: pa.DataType, item_type: pa.DataType) -> list[pa.Array]:
         items, scores = self.best

@@ -3,6 +3,7 @@
 import numpy as np
 from hypothesis import given, settings, strategies as st
 
+from basketrank.operators import topk
 from basketrank.operators.topk import best_columns, better_lists
 
 
@@ -32,3 +33,21 @@ def test_lists_over_blocks_match_full_sort(users, items, k, blocks, seed):
     want = np.argsort(-scores, axis=1, kind="stable")[:, :min(k, items)]
     assert (lists[0] == want).all()
     assert (lists[1] == np.take_along_axis(scores, want, axis=1).astype(np.float32)).all()
+
+
+def test_products_too_short_for_full_lists_are_not_scored(monkeypatch):
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(700, 6)), rng.normal(size=(9000, 6)) * rng.random((9000, 1)) ** 3
+    items[:50] = items[50:100]  # equal scores
+    keys, seen, whole = rng.permutation(9000), [], topk.better_lists
+    monkeypatch.setattr(topk, "better_lists", lambda a, b, new, *rest: seen.append(len(a) * len(new)) or whole(a, b, new, *rest))
+    group = topk._Group([])
+    group.keys.append(np.arange(700))
+    group.features.append(users)
+    for start in range(0, 9000, 1000):
+        group.score(keys[start:start + 1000], items[start:start + 1000], 5)
+    scores = (users @ items.T).astype(np.float32)
+    best = np.lexsort((np.broadcast_to(keys, scores.shape), -scores), axis=1)[:, :5]
+    assert (group.best[0] == keys[best]).all()
+    assert (group.best[1] == np.take_along_axis(scores, best, axis=1)).all()
+    assert sum(seen) < scores.size / 2
