@@ -1,8 +1,10 @@
 """Lenient JSON parsing of order-event lines and the reasons lines are set aside."""
 
+import re
+
 import pytest
 
-from basketrank.sources.transactions import (RejectedLinesError, parse_transactions,
+from basketrank.sources.transactions import (RejectedLinesError, classify_lines, parse_transactions,
                                              quarantine)
 
 # Made-up log lines, one per input form the parser must accept or reject.
@@ -84,3 +86,20 @@ def test_fail_mode_raises(spark):
     with pytest.raises(RejectedLinesError):
         parse_transactions(_lines(spark, ['{"eventId":"a"}', "[1]"]), on_error="fail")
     assert parse_transactions(_lines(spark, ['{"eventId":"a"}']), on_error="fail").count() == 1
+
+
+def test_generated_parsing_code_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    lines = spark.range(1).selectExpr("'a' AS file_path", "id AS line_no", "string(id) AS line")
+    classify_lines(lines).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # longer methods are interpreted on every line
+
+
+def test_every_spelling_of_a_whole_number(spark):
+    good = {"7": 7, '"7"': 7, "7.0": 7, '" 7 "': 7, '"+7"': 7, '"007"': 7, "7e2": 700, "-7": -7, '"-0"': 0,
+            "2147483647": 2147483647, "-2147483648": -2147483648, "null": 0}
+    bad = ["7.5", "2147483648", "-2147483649", '""', '"x"', "true", "1e30"]
+    lines = _lines(spark, [f'{{"orderId":{text}}}' for text in [*good, *bad]])  # made up for the test
+    found = classify_lines(lines).orderBy("line_no").collect()
+    assert [(r.orderId, r._reason) for r in found[:len(good)]] == [(n, None) for n in good.values()]
+    assert [r._reason for r in found[len(good):]] == ["bad integer"] * len(bad)
