@@ -30,6 +30,8 @@ ship_by_value(__name__)
 TASK_SCORES, MOST_TASKS = 1 << 29, 1000
 #: Consumers of one task, to bound its memory, and of one matrix product.
 MOST_USERS, STEP_USERS = 1 << 17, 256
+#: Consumers or products that a task copies to the scoring tasks, every copy counted.
+COPIED_KEYS = 1 << 19
 
 
 def _flat(col: pa.ListArray, features: pa.ListArray):
@@ -193,13 +195,18 @@ def task_shares(sizes: DataFrame, seg: list[str], task_scores: int) -> tuple[Dat
 
 def _dealt(rows: DataFrame, shares: DataFrame, seg: list[str], key: str, own: str, other: str, size: int,
            item: bool) -> DataFrame:
-    """Blocks of at most about ``size`` rows, each copied to every task that needs it."""
+    """Blocks of at most about ``size`` rows, each copied to every task that needs it.
+
+    There are more copies than rows, and ever more with growing segments. So the blocks are
+    spread over as many tasks as their copies need, about ``COPIED_KEYS`` in each.
+    """
     count = "_ni" if item else "_nu"
     blocks = F.col(own) * F.ceil(F.col(count) / (F.col(own) * size))
+    copies = shares.agg(F.sum(F.col(count) * F.col(other))).first()[0] or 0
     packed = (rows.join(shares, seg).withColumn("_block", F.pmod(F.xxhash64(key), blocks))
-              .groupBy(*seg, "_block")
-              .agg(F.collect_list(F.struct(F.col(key).cast("bigint").alias("key"), "features")).alias("members"))
-              .join(shares, seg))
+              .repartition(math.ceil(copies / COPIED_KEYS) or 1, "_task", "_block")
+              .groupBy(*shares.columns, "_block")
+              .agg(F.collect_list(F.struct(F.col(key).cast("bigint").alias("key"), "features")).alias("members")))
     mine, theirs = F.pmod("_block", own), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))
     # Copied as two flat arrays, which take half the bytes of an array of structs.
     packed = packed.withColumn("keys", F.col("members.key")).withColumn("features", F.flatten("members.features"))

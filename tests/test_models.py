@@ -79,6 +79,19 @@ def test_tasks_follow_the_number_of_scores(spark):
     assert partitions == -(-sum(r._nu * r._ni for r in rows.values()) // (1 << 25))
 
 
+def test_tasks_that_copy_factors_follow_the_number_of_copies(spark, monkeypatch):
+    from basketrank.operators import topk
+    monkeypatch.setattr(topk, "COPIED_KEYS", 500, raising=False)
+    sizes = spark.createDataFrame([(0, 2000, 600)], "seg int, _nu bigint, _ni bigint")
+    shares, _, _ = topk.task_shares(sizes, ["seg"], 1 << 16)
+    items = spark.range(600).select(F.lit(0).alias("seg"), F.col("id").alias("productId"),
+                                    F.array(F.lit(1.0).cast("float")).alias("features"))
+    copies = topk._dealt(items, shares, ["seg"], "productId", "_items", "_users", 10, True)
+    per_task = [r.n for r in copies.groupBy(F.spark_partition_id()).agg(F.sum(F.size("keys")).alias("n")).collect()]
+    assert sum(per_task) == 600 * shares.first()._users > 5000
+    assert max(per_task) < 5 * 500
+
+
 def test_segment_models_stay_inside_their_segment(spark):
     inter = _interactions(spark)
     recs = M.recommend(inter, ["seg"], k=10, settings=M.AlsSettings(user_blocks=2,
