@@ -77,8 +77,10 @@ def run_month(lines: DataFrame, root: str, yymm: str = MONTH, run_ts: str | None
         if _stage_done(spark, root, stage):
             log.info("stage %s already finished", stage)
         elif stage == "concat":
-            compact_month_logs(lines, f"{root}/{yymm}.log")
-            lines.write.parquet(next_version(spark, f"{root}/{yymm}.lines"))
+            stored = next_version(spark, f"{root}/{yymm}.lines")
+            lines.write.parquet(stored)
+            # Sorting reads its input twice, the first time only the columns it sorts by.
+            compact_month_logs(spark.read.parquet(stored), f"{root}/{yymm}.log")
             _mark(spark, root, stage)
         else:
             parse_and_rate(spark.read.parquet(newest_version(spark, f"{root}/{yymm}.lines")),

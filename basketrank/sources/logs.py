@@ -42,7 +42,8 @@ def is_selected(yymm: str, path: str = "file_path"):
 
 
 def strip_cr(line: str = "line"):
-    return F.regexp_replace(F.col(line), "\r$", "")
+    # Most lines hold no CR, and looking for one costs far less than the expression.
+    return F.when(F.contains(F.col(line), F.lit("\r")), F.regexp_replace(F.col(line), "\r$", "")).otherwise(F.col(line))
 
 
 def select_month_lines(lines: DataFrame, yymm: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from basketrank.plans.log_jobs import month_lines
 from basketrank.plans.monthly import run_month
 from basketrank.schema import DOCUMENT_IDENTITY
+from basketrank.sources.versions import newest_version
 from table_checks import sf_dir
 
 
@@ -22,3 +23,19 @@ def test_resume_publishes_each_document_once(spark, scratch_dir):
     assert done.count() == again.count()
     rated = spark.read.json(f"{scratch_dir}/2401ratings/ratings")
     assert rated.count() > 0 and "seq" not in rated.columns
+
+
+def test_log_lines_are_read_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    lines = spark.range(200).select(F.lit("Logs/v1/2024/01/01/a.log").alias("file_path"), F.col("id").alias("line_no"),
+                                    counted(F.col("id").cast("string")).alias("line"))
+    run_month(lines, scratch_dir, stop_after="concat")
+    assert read.value == 200
+    text = spark.read.text(newest_version(spark, f"{scratch_dir}/2401.log"))
+    assert sorted(int(r.value) for r in text.collect()) == list(range(200))
